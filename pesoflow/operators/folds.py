@@ -1,0 +1,268 @@
+"""Ordered folds: decisions that depend on everything decided before them.
+
+A fold runs per key over rows in order: the rows are hash-partitioned on the key, sorted within
+each partition, and streamed through `mapInPandas`, which carries the key's state (a balance, a
+reserved amount) across Arrow batches. Nothing is collected per key, so a key holding a large share
+of the rows costs time in one task but not memory.
+
+When decisions couple keys (a transfer's credit can fund a later debit of another account; an
+accepted request turns later requests with its idempotency key into replays), the fold is iterated
+to a fixed point: each round refolds every key using the previous round's verdicts for the other
+keys. A verdict depends only on earlier rows, so after round k the first k rows in the global
+order are certainly right, the fixed point is unique, and it equals the serial replay. Rounds are
+checkpointed to the session's reliable checkpoint folder so a lost executor recomputes one round,
+not the whole history; a round limit turns a pathological chain into an error instead of a hang.
+
+Money inside folds is integer cents (decimal(19,2) fits in a 64-bit integer).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pesoflow.functions.text import MONEY
+from pesoflow.session import checkpoint_root
+
+MAX_ROUNDS = 500
+
+# The fold functions travel to the Python workers by value, so executors need no installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def to_cents(c: Column) -> Column:
+    return (c * 100).cast("bigint")
+
+
+def from_cents(c: Column) -> Column:
+    return (c.cast("decimal(20,0)") / 100).cast(MONEY)
+
+
+def _ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# ------------------------------------------------------------------ balance fold
+
+_LEDGER_OUT = "op_id bigint, leg int, applied boolean, balance_after bigint"
+
+
+def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Legs of one partition, sorted by (account, order). leg 0 debits when funds allow, leg 1 credits."""
+    current = None
+    balance = 0
+    for pdf in batches:
+        accts = pdf["account_id"].tolist()
+        legs = pdf["leg"].tolist()
+        amounts = pdf["amount_c"].tolist()
+        openings = pdf["opening_c"].tolist()
+        applied = [False] * len(accts)
+        after = [0] * len(accts)
+        for i, acct in enumerate(accts):
+            if acct != current:
+                current = acct
+                balance = openings[i]
+            if legs[i] == 0:
+                if balance >= amounts[i]:
+                    balance -= amounts[i]
+                    applied[i] = True
+            else:
+                balance += amounts[i]
+                applied[i] = True
+            after[i] = balance
+        yield pd.DataFrame(
+            {"op_id": pdf["op_id"], "leg": pdf["leg"], "applied": applied, "balance_after": after}
+        )
+
+
+def fold_legs(legs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Run the balance fold over legs (account_id, leg, op_id, amount_c, opening_c, *order)."""
+    return _ordered(legs, ["account_id"], [*order, "leg"]).mapInPandas(_ledger_fold, _LEDGER_OUT)
+
+
+def settle_in_order(
+    ops: DataFrame, accounts: DataFrame, order: Sequence[str], max_rounds: int = MAX_ROUNDS
+) -> tuple[DataFrame, DataFrame, int]:
+    """Decide debits and transfers in `order` against shared running balances.
+
+    `ops`: op_id (unique bigint), kind ('T' transfer or 'W' withdrawal), src, dst (null for 'W'),
+    amount, static_reason (null when the static checks pass), and the `order` columns.
+    `accounts`: account_id, balance (opening; rows with a null balance are never debited or credited).
+
+    Returns (ops with applied, reason, src_after, dst_after; final balances per account touched by an
+    applied op as account_id, balance; rounds used). A debit is applied when the account's balance at
+    that point is at least the amount; otherwise the reason is SALDO_INSUFICIENTE.
+    """
+    opening = accounts.where(F.col("balance").isNotNull()).select(
+        "account_id", to_cents(F.col("balance")).alias("opening_c")
+    )
+    valid = ops.where(F.col("static_reason").isNull())
+    base = valid.select("op_id", "kind", "src", "dst", to_cents(F.col("amount")).alias("amount_c"), *order)
+    debit = base.join(opening.withColumnRenamed("account_id", "src"), "src").select(
+        F.col("src").alias("account_id"), F.lit(0).alias("leg"), "op_id", "amount_c", "opening_c", *order
+    )
+    credit = base.where(F.col("kind") == "T").join(opening.withColumnRenamed("account_id", "dst"), "dst").select(
+        F.col("dst").alias("account_id"), F.lit(1).alias("leg"), "op_id", "amount_c", "opening_c", *order
+    )
+    debit = _checkpoint(debit)
+    credit = _checkpoint(credit)
+    verdict = _checkpoint(debit.select("op_id", F.lit(True).alias("applied")))
+    rounds = 0
+    folded = None
+    while True:
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError(f"ledger did not settle within {max_rounds} rounds")
+        live_credit = credit.join(verdict.where("applied").select("op_id"), "op_id", "left_semi")
+        folded = _checkpoint(fold_legs(debit.unionByName(live_credit), order))
+        new = folded.where(F.col("leg") == 0).select("op_id", "applied")
+        changed = new.alias("n").join(verdict.alias("o"), "op_id").where(F.col("n.applied") != F.col("o.applied")).count()
+        verdict = new
+        if changed == 0:
+            break
+    src_side = folded.where(F.col("leg") == 0).select("op_id", "applied", F.col("balance_after").alias("_src_c"))
+    dst_side = folded.where(F.col("leg") == 1).select("op_id", F.col("balance_after").alias("_dst_c"))
+    decided = ops.join(src_side, "op_id", "left").join(dst_side, "op_id", "left")
+    applied = F.coalesce(F.col("applied"), F.lit(False))
+    out = decided.select(
+        *ops.columns,
+        applied.alias("applied"),
+        F.when(F.col("static_reason").isNotNull(), F.col("static_reason"))
+        .when(~applied, F.lit("SALDO_INSUFICIENTE")).alias("reason"),
+        from_cents(F.col("_src_c")).alias("src_after"),
+        F.when(applied, from_cents(F.col("_dst_c"))).alias("dst_after"),
+    )
+    # Last balance of every account with at least one leg that moved money.
+    moved = folded.where("applied").join(
+        debit.unionByName(credit).select("op_id", "leg", "account_id", *order), ["op_id", "leg"]
+    )
+    final = moved.groupBy("account_id").agg(
+        from_cents(F.max_by(F.col("balance_after"), F.struct(*order, "leg"))).alias("balance")
+    )
+    return out, final, rounds
+
+
+# --------------------------------------------------------------- withdrawal fold
+
+_WITHDRAWAL_OUT = "seq bigint, outcome string, balance_after bigint"
+
+
+def _withdrawal_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Requests of one partition sorted by (account, ts, seq). Tracks the balance and, when sessions
+    are checked, the sessions closed by an authorised withdrawal (pruned once past their expiry)."""
+    current = None
+    balance = None
+    closed: dict[str, int] = {}
+    for pdf in batches:
+        accts = pdf["account_id"].tolist()
+        seqs = pdf["seq"].tolist()
+        static = pdf["static_reason"].tolist()
+        amounts = pdf["amount_c"].tolist()
+        openings = pdf["opening_c"].tolist()
+        sessions = pdf["session_id"].tolist()
+        checks = pdf["check_session"].tolist()
+        expiries = pdf["expires_us"].tolist()
+        now = pdf["ts_us"].tolist()
+        outcome = [None] * len(accts)
+        after = [None] * len(accts)
+        for i, acct in enumerate(accts):
+            if acct != current:
+                current = acct
+                balance = openings[i]
+                closed = {}
+            if checks[i] and sessions[i] in closed:
+                outcome[i] = "SESION_CERRADA"
+                continue
+            if isinstance(static[i], str):
+                outcome[i] = static[i]
+                continue
+            if balance >= amounts[i]:
+                balance -= amounts[i]
+                outcome[i] = "AUTORIZADO"
+                if checks[i]:
+                    closed[sessions[i]] = expiries[i]
+                    if len(closed) > 4096:
+                        closed = {s: e for s, e in closed.items() if e >= now[i]}
+            else:
+                outcome[i] = "SALDO_INSUFICIENTE"
+            after[i] = balance
+        yield pd.DataFrame({"seq": seqs, "outcome": outcome, "balance_after": pd.array(after, dtype="Int64")})
+
+
+def fold_withdrawals(requests: DataFrame) -> DataFrame:
+    """Decide withdrawals per account in (ts, seq) order.
+
+    `requests`: seq, account_id, ts, amount, opening (balance or null), static_reason (reason that
+    applies before the balance check, or null), session_id, check_session, expires_at.
+    Returns seq, outcome, balance_after (decimal; set for AUTORIZADO and SALDO_INSUFICIENTE).
+    """
+    prepared = requests.select(
+        "seq", "account_id", "static_reason", "session_id",
+        F.coalesce(F.col("check_session"), F.lit(False)).alias("check_session"),
+        F.coalesce(to_cents(F.col("amount")), F.lit(0)).alias("amount_c"),
+        F.coalesce(to_cents(F.col("opening")), F.lit(0)).alias("opening_c"),
+        F.unix_micros(F.col("ts")).alias("ts_us"),
+        F.coalesce(F.unix_micros(F.col("expires_at")), F.lit(0)).alias("expires_us"),
+        "ts",
+    )
+    folded = _ordered(prepared, ["account_id"], ["ts", "seq"]).drop("ts").mapInPandas(_withdrawal_fold, _WITHDRAWAL_OUT)
+    return folded.select("seq", "outcome", from_cents(F.col("balance_after")).alias("balance_after"))
+
+
+# ---------------------------------------------------------------------- cap fold
+
+_CAP_OUT = "seq bigint, accepted boolean, reserved_after bigint"
+
+
+def _cap_fold(cap_c: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        reserved = 0
+        for pdf in batches:
+            origins = pdf["origin"].tolist()
+            days = pdf["cap_day"].tolist()
+            amounts = pdf["amount_c"].tolist()
+            holds = pdf["holds"].tolist()
+            accepted = [False] * len(origins)
+            after = [0] * len(origins)
+            for i in range(len(origins)):
+                key = (origins[i], days[i])
+                if key != current:
+                    current = key
+                    reserved = 0
+                if amounts[i] <= cap_c - reserved:
+                    accepted[i] = True
+                    if holds[i]:
+                        reserved += amounts[i]
+                after[i] = reserved
+            yield pd.DataFrame({"seq": pdf["seq"], "accepted": accepted, "reserved_after": after})
+
+    return fold
+
+
+def fold_caps(eligible: DataFrame, cap: str) -> DataFrame:
+    """Greedy daily cap per (origin, cap_day) in (ts, seq) order: accept when the amount fits what is
+    left, reserving it when `holds` (a request later rejected at settlement frees its amount at once).
+
+    `eligible`: seq, ts, origin, cap_day, amount, holds. Returns seq, accepted, reserved_after (decimal).
+    """
+    cap_c = int(round(float(cap) * 100))
+    prepared = eligible.select(
+        "seq", "ts", "origin",
+        F.datediff(F.col("cap_day"), F.lit("1970-01-01").cast("date")).alias("cap_day"),
+        to_cents(F.col("amount")).alias("amount_c"), F.coalesce(F.col("holds"), F.lit(True)).alias("holds"),
+    )
+    folded = _ordered(prepared, ["origin", "cap_day"], ["ts", "seq"]).drop("ts").mapInPandas(_cap_fold(cap_c), _CAP_OUT)
+    return folded.select("seq", "accepted", from_cents(F.col("reserved_after")).alias("reserved_after"))
