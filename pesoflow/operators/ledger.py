@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesoflow.operators import folds as FO
-from pesoflow.operators.events import REQUESTED
+from pesoflow.operators.events import APPLIED, REJECTED, REQUESTED, TOPICS
 
 NOTE_SIZE = 10000
 ATM_CEILING = 200000
@@ -334,13 +334,12 @@ def settlement_ops(first: DataFrame, accounts: DataFrame, order: list[str]) -> D
     return ops.withColumn("static_reason", static).drop("settle_static")
 
 
-def settle_transfers(events: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Settle Requested events in order of first delivery against carried-forward balances.
+def settle_first(first: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Settle first deliveries of Requested events in seq order against carried-forward balances.
 
     Returns (event_id, transfer_id, applied, reason, origin_balance, destination_balance, plus origin,
     destination, amount and seq; final balances of accounts that moved; rounds).
     """
-    first = requested_events(events)
     ops = settlement_ops(first.withColumn("op_id", F.col("seq")), accounts, ["seq"])
     decided, final, rounds = FO.settle_in_order(ops, accounts.select("account_id", "balance"), ["seq"])
     out = decided.select(
@@ -352,6 +351,35 @@ def settle_transfers(events: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
     return out, final, rounds
 
 
+def settle_transfers(events: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Settle decoded Requested events: first delivery per event id, in order of that delivery."""
+    return settle_first(requested_events(events), accounts)
+
+
+def result_events(settlements: DataFrame, processor: str = "pesoflow-ledger") -> DataFrame:
+    """Applied or Rejected messages for settlements; the event id is derived from the cause."""
+    applied = F.col("applied")
+    kind = F.when(applied, F.lit(APPLIED)).otherwise(F.lit(REJECTED))
+    h = F.sha2(F.concat_ws("|", kind, F.col("event_id")), 256)
+    event_id = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                           F.substring(h, 17, 4), F.substring(h, 21, 12))
+    payload = F.when(applied, F.to_json(F.struct(
+        event_id.alias("eventoId"), F.col("transfer_id").alias("transferenciaId"),
+        F.col("event_id").alias("causaEventoId"), F.col("origin").alias("cuentaOrigen"),
+        F.col("destination").alias("cuentaDestino"), F.col("amount").alias("monto"),
+        F.col("origin_balance").alias("saldoOrigen"), F.col("destination_balance").alias("saldoDestino"),
+        F.lit(processor).alias("procesadoPor"),
+    ))).otherwise(F.to_json(F.struct(
+        event_id.alias("eventoId"), F.col("transfer_id").alias("transferenciaId"),
+        F.col("event_id").alias("causaEventoId"), F.col("reason").alias("motivo"),
+        F.lit(processor).alias("procesadoPor"),
+    )))
+    topic = F.when(applied, F.lit(TOPICS[APPLIED])).otherwise(F.lit(TOPICS[REJECTED]))
+    return settlements.select(
+        event_id.alias("event_id"), topic.alias("topic"), kind.alias("type"), "transfer_id", payload.alias("payload")
+    )
+
+
 def balances_after(accounts: DataFrame, final: DataFrame) -> DataFrame:
     """Accounts with balances replaced by the final ones where money moved."""
     f = final.select("account_id", F.col("balance").alias("_final"))

@@ -13,9 +13,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(input_path(data_dir, name))
+
+
+def read_input_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same table read as a file stream: a folder of Parquet files, or one file picked out of
+    its folder by name. New files dropped into the folder become later micro-batches."""
+    path = input_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fs, hpath = _fs(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,12 +89,16 @@ class TableStore:
 
         The next number skips any folder an earlier failed attempt left without its commit marker.
         """
+        return self.spark.read.parquet(self.publish_path(name, df, partition_by))
+
+    def publish_path(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write `df` as the next version of `name` and return the folder written."""
         target = self._next_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        return target
 
     def publish_uncommitted(self, name: str, df: DataFrame) -> None:
         """Write the next version's files without the commit marker, as a writer that dies before
