@@ -120,3 +120,20 @@ def run_outbox_publish(store: TableStore, outbox: DataFrame) -> DataFrame:
 def outbox_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "outbox-publish"))
     return run_outbox_publish(store, read_input(spark, data_dir, OUTBOX))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+TRANSFER_BACKLOG_SQL = """
+SELECT (SELECT count(*) FILTER (WHERE published_at IS NOT NULL) FROM outbox_events) AS published,
+       (SELECT count(*) FILTER (WHERE published_at IS NULL) FROM outbox_events) AS unpublished,
+       (SELECT count(*) FILTER (WHERE state = 'PENDIENTE') FROM transfer_records) AS pending,
+       (SELECT count(*) FILTER (WHERE state = 'COMPLETADA') FROM transfer_records) AS completed,
+       (SELECT count(*) FILTER (WHERE state = 'RECHAZADA') FROM transfer_records) AS rejected
+"""
+
+PENDING_OUTBOX_SQL = """
+SELECT row_number() OVER (ORDER BY created_at, event_id)::INTEGER AS position,
+       event_id, topic, type, transfer_id, created_at, attempts
+FROM outbox_events WHERE published_at IS NULL ORDER BY created_at, event_id LIMIT 100
+"""

@@ -139,3 +139,80 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = checked_feeds(spark, data_dir)
     rows = checked["transactions"].unionByName(checked["accounts"]).unionByName(checked["movements"])
     return Q.reject_log(rows)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states a query's result in plain SQL over the input tables registered as views
+# under their own names; the test suite compares the Spark query with it.
+
+_SQL_TRIM = "' ' || chr(9)"
+_SQL_INT = "'[+-]?[0-9]+'"
+_SQL_DEC = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+
+
+def _sql_date(cell: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({cell}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({cell}, '%Y-%m-%d')::DATE "
+        f"WHEN regexp_full_match({cell}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime({cell}, '%Y/%m/%d')::DATE "
+        f"WHEN regexp_full_match({cell}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN try_strptime({cell}, '%d-%m-%Y')::DATE "
+        f"WHEN regexp_full_match({cell}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime({cell}, '%d/%m/%Y')::DATE END"
+    )
+
+
+def _sql_long(cell: str) -> str:
+    return f"CASE WHEN regexp_full_match({cell}, {_SQL_INT}) THEN try_cast({cell} AS BIGINT) END"
+
+
+def _sql_exact(cell: str) -> str:
+    return f"CASE WHEN regexp_full_match({cell}, {_SQL_DEC}) THEN try_cast({cell} AS DECIMAL(38,10)) END"
+
+
+def _sql_plain_cells(table: str, n: int) -> str:
+    cells = ", ".join(f"nullif(trim(c[{i + 1}], {_SQL_TRIM}), '') AS c{i}" for i in range(n))
+    return (
+        f"SELECT file_name, line_no, {cells} FROM (SELECT file_name, line_no, string_split(line, ',') AS c "
+        f"FROM {table} WHERE line_no <> 1 AND trim(line, {_SQL_TRIM}) <> '') WHERE len(c) >= {n}"
+    )
+
+
+LENIENT_TRANSACTION_ROWS_SQL = f"""
+SELECT file_name, line_no, id, date, round(amount_exact, 2)::DECIMAL(19,2) AS amount,
+       CASE WHEN t IN ('debito', 'credito') THEN t ELSE 'desconocido' END AS type
+FROM (SELECT file_name, line_no, {_sql_long('c0')} AS id, {_sql_date('c1')} AS date,
+             {_sql_exact('c2')} AS amount_exact, lower(coalesce(c3, '')) AS t
+      FROM ({_sql_plain_cells('txn_lines', 4)}))
+WHERE id IS NOT NULL AND date IS NOT NULL AND amount_exact IS NOT NULL AND amount_exact > 0
+"""
+
+LENIENT_TRANSACTIONS_SQL = f"""
+SELECT id, date, amount, type FROM ({LENIENT_TRANSACTION_ROWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+LENIENT_ACCOUNTS_SQL = f"""
+SELECT account_id, name, balance, age, account_type, balance AS final_balance
+FROM (SELECT file_name, line_no, {_sql_long('c0')} AS account_id, c1 AS name,
+             round({_sql_exact('c2')}, 2)::DECIMAL(19,2) AS balance,
+             CASE WHEN regexp_full_match(c3, {_SQL_INT}) AND try_cast(c3 AS INTEGER) BETWEEN 0 AND 120
+                  THEN try_cast(c3 AS INTEGER) END AS age,
+             CASE WHEN lower(coalesce(c4, '')) IN ('ahorro', 'prestamo') THEN lower(c4) ELSE 'desconocido' END AS account_type
+      FROM ({_sql_plain_cells('account_lines', 5)}))
+WHERE account_id IS NOT NULL AND balance IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+LENIENT_MOVEMENTS_SQL = f"""
+SELECT file_name, line_no, account_id, date, type, amount, description, false AS zero_amount
+FROM (SELECT file_name, line_no, {_sql_long('c0')} AS account_id, {_sql_date('c1')} AS date,
+             coalesce(c2, '') AS type, round({_sql_exact('c3')}, 2)::DECIMAL(19,2) AS amount, c4 AS description
+      FROM ({_sql_plain_cells('movement_lines', 5)}))
+WHERE account_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL
+"""
+
+REPAIR_FEED_DATES_SQL = f"""
+SELECT raw, {_sql_date('raw')} AS date
+FROM (SELECT DISTINCT trim(c[2], {_SQL_TRIM}) AS raw
+      FROM (SELECT string_split(line, ',') AS c FROM txn_lines WHERE line_no <> 1
+            UNION ALL SELECT string_split(line, ',') AS c FROM movement_lines WHERE line_no <> 1)
+      WHERE len(c) >= 2)
+"""

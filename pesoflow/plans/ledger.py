@@ -186,3 +186,20 @@ def run_transfer_saga(store: TableStore, requests: DataFrame, accounts: DataFram
 def transfer_saga_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "saga"))
     return run_transfer_saga(store, _read(spark, data_dir, TRANSFERS), _read(spark, data_dir, ACCOUNTS))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+SCREEN_WITHDRAWALS_SQL = """
+SELECT seq, CASE WHEN amount IS NULL OR amount <= 0 THEN 'MONTO_INVALIDO'
+                 WHEN amount % 10000 <> 0 THEN 'MONTO_NO_DISPENSABLE'
+                 WHEN amount > 200000 THEN 'SOBRE_TOPE' ELSE 'OK' END AS outcome
+FROM withdrawal_requests
+"""
+
+SCREEN_TRANSFERS_SQL = """
+SELECT DISTINCT seq, CASE WHEN amount IS NULL OR amount <= 0 THEN 'MONTO_INVALIDO'
+                          WHEN origin IS NULL OR destination IS NULL THEN 'CUENTA_REQUERIDA'
+                          WHEN origin = destination THEN 'MISMA_CUENTA' ELSE 'OK' END AS outcome
+FROM transfer_requests
+"""

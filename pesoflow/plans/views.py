@@ -64,3 +64,57 @@ def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.transactions_page(P.lenient_transactions(spark, data_dir), "2024-01-01", "2024-12-31", page=0, size=25)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_MOVEMENTS = f"({P.LENIENT_MOVEMENTS_SQL})"
+_TRANSACTIONS = f"({P.LENIENT_TRANSACTIONS_SQL})"
+
+ACCOUNT_PROFILES_SQL = f"""
+SELECT a.account_id, a.holder_name, a.balance,
+       coalesce(m.n, 0)::BIGINT AS movement_count,
+       coalesce(m.dep, 0)::DECIMAL(19,2) AS deposit_total,
+       coalesce(m.wd, 0)::DECIMAL(19,2) AS withdrawal_total,
+       coalesce(round(m.total / m.n, 2), 0)::DECIMAL(19,2) AS mean_amount
+FROM bank_accounts a LEFT JOIN (
+    SELECT account_id, count(*) AS n,
+           sum(CASE WHEN lower(trim(type, ' ' || chr(9))) = 'deposito' THEN coalesce(amount, 0) ELSE 0 END) AS dep,
+           sum(CASE WHEN lower(trim(type, ' ' || chr(9))) = 'retiro' THEN coalesce(amount, 0) ELSE 0 END) AS wd,
+           sum(coalesce(amount, 0)) AS total
+    FROM {_MOVEMENTS} GROUP BY account_id) m ON a.account_id = m.account_id
+"""
+
+MOVEMENT_HISTORY_SQL = f"""
+SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY date, file_name, line_no) AS ordinal,
+       date, type, amount, description
+FROM {_MOVEMENTS} WHERE account_id IN (SELECT account_id FROM bank_accounts)
+"""
+
+RECENT_MOVEMENTS_SQL = f"""
+SELECT account_id, rank::INTEGER AS rank, date, type, amount, description FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY date DESC NULLS LAST, file_name, line_no) AS rank
+    FROM {_MOVEMENTS}) WHERE rank <= 5
+"""
+
+ENTITLED_ACCOUNTS_SQL = """
+SELECT g.principal, a.account_id, a.balance
+FROM access_grants g JOIN bank_accounts a ON g.account_id = a.account_id
+"""
+
+TABLE_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM bank_accounts) AS accounts, (SELECT count(*) FROM {_TRANSACTIONS}) AS transactions
+"""
+
+LATEST_TRANSACTIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY date DESC, id)::INTEGER AS position, id, date, amount, type
+FROM {_TRANSACTIONS} ORDER BY date DESC, id LIMIT 5
+"""
+
+TRANSACTIONS_PAGE_SQL = f"""
+WITH r AS (SELECT * FROM {_TRANSACTIONS} WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+     t AS (SELECT count(*) AS total_rows, ceil(count(*) / 25)::BIGINT AS total_pages FROM r)
+SELECT p.position, p.id, p.date, p.amount, p.type, t.total_rows, t.total_pages, (1 < t.total_pages) AS has_next
+FROM (SELECT row_number() OVER (ORDER BY date DESC, id) AS position, * FROM r) p, t
+WHERE p.position BETWEEN 1 AND 25
+"""
