@@ -12,6 +12,7 @@ ever, as the audit rules require, by joining against the committed log.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class BatchCommits:
         self.spark = spark
         self.store = TableStore(spark, root)
         self._pending: dict[str, list[str]] = {}
+        self._batch = -1
 
     def last(self) -> tuple[int, dict[str, list[str]]]:
         """Batch id of the last commit (-1 when none) and the files of each table in it."""
@@ -51,16 +53,23 @@ class BatchCommits:
                 tables.setdefault(r["table"], []).append(r["path"])
         return batch, tables
 
+    def _load(self, paths: list[str] | None) -> DataFrame | None:
+        if not paths:
+            return None
+        if "/segment=" in paths[0]:
+            base = paths[0].rsplit("/segment=", 1)[0]
+            return self.spark.read.option("basePath", base).parquet(*paths).drop("segment")
+        return self.spark.read.parquet(*paths)
+
     def read(self, table: str) -> DataFrame | None:
-        paths = self.last()[1].get(table)
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._load(self.last()[1].get(table))
 
     def current(self, table: str) -> DataFrame | None:
         """The table as this batch has left it so far (committed files plus this batch's writes)."""
-        paths = self._pending.get(table)
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._load(self._pending.get(table))
 
-    def begin(self) -> None:
+    def begin(self, batch_id: int) -> None:
+        self._batch = batch_id
         self._pending = dict(self.last()[1])
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
@@ -69,9 +78,15 @@ class BatchCommits:
         return self.spark.read.parquet(path)
 
     def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = self.store.publish_path(table, df, partition_by)
+        """Write `df` as a new segment of an append-only table; segments of uncommitted attempts
+        stay invisible because only committed segment folders are read."""
+        path = f"{self.store.root}/{table}/segment={self._batch:012d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self._pending[table] = [*self._pending.get(table, []), path]
-        return self.spark.read.parquet(path)
+        return self._load([path])
 
     def commit(self, batch_id: int) -> None:
         rows = [(batch_id, t, p) for t, paths in self._pending.items() for p in paths] or [(batch_id, "", None)]
@@ -93,7 +108,7 @@ def _once(commits: BatchCommits, work: Callable[[DataFrame, int], None]) -> Call
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= commits.last()[0]:
             return
-        commits.begin()
+        commits.begin(batch_id)
         work(batch, batch_id)
         commits.commit(batch_id)
 
