@@ -11,7 +11,6 @@ reads, and an attempt that dies midway leaves no visible version.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,25 +41,22 @@ def _stage_and_gate(
     store: TableStore, step: str, parsed: DataFrame, tolerance: float, max_rejects: int | None,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Stage parsed rows, publish metrics and reject log only if the gate passes; return staged rows."""
+    """Stage parsed rows; count outcomes (a handful of numbers reach the driver) and gate; only when
+    the gate passes publish the reject log (fully quoted CSV) and the metrics. Returns staged rows."""
+    spark = parsed.sparkSession
     staged = store.publish(f"staging_{step}", parsed)
     checked = Q.checked(step, staged)
-    metrics = Q.load_metrics([Q.step_metrics(step, checked)])
-    metrics_rows = store.publish(f"staging_metrics_{step}", metrics)
-    Q.enforce_gate(Q.quality_gate(metrics_rows, tolerance, max_rejects))
+    counted = Q.load_metrics([Q.step_metrics(step, checked)]).collect()
+    metrics = spark.createDataFrame(counted, Q.METRICS_SCHEMA)
+    Q.enforce_gate(Q.quality_gate(metrics, tolerance, max_rejects))
     _stop_if(stop_after, "gate")
-    log = store.publish(f"reject_log_{step}", Q.reject_log(checked))
-    Q.write_reject_log(log, f"{store.root}/reject_log_{step}_csv/{_stamp()}")
+    store.publish_csv(f"reject_log_{step}", Q.reject_log(checked))
     _stop_if(stop_after, "reject_log")
-    store.publish(f"load_metrics_{step}", metrics_rows)
+    store.publish(f"load_metrics_{step}", metrics)
     _stop_if(stop_after, "metrics")
     return staged
 
 
-def _stamp() -> str:
-    return uuid.uuid4().hex[:12]
-
-
 # ----------------------------------------------------------------- transactions
 
 
@@ -176,7 +172,7 @@ def run_annual(
     )
     movements = store.publish("movements", kept)
     statements = store.publish("statements", A.annual_statements(movements))
-    A.write_report(A.statement_report(statements), f"{store.root}/statement_report/{_stamp()}")
+    A.write_report(A.statement_report(statements), store._next_path("statement_report"))
     return statements
 
 

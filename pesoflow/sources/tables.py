@@ -100,6 +100,21 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    def publish_csv(self, name: str, df: DataFrame) -> str:
+        """Write `df` as the next version of `name` in fully quoted CSV (inner quotes doubled)."""
+        target = self._next_path(name)
+        (df.write.mode("errorifexists").option("header", True).option("quoteAll", True)
+           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(target))
+        return target
+
+    def read_csv(self, name: str, schema: str) -> DataFrame | None:
+        versions = self._versions(name)
+        if not versions:
+            return None
+        return (self.spark.read.schema(schema).option("header", True).option("escape", '"')
+                .option("multiLine", True).csv(self.version_path(name, versions[-1])))
+
     def publish_uncommitted(self, name: str, df: DataFrame) -> None:
         """Write the next version's files without the commit marker, as a writer that dies before
         committing would; readers keep seeing the previous version."""

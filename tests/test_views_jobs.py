@@ -84,7 +84,7 @@ def test_gate_failure_publishes_nothing(spark):
     lines = feed_lines(spark, {"f.csv": ["id,fecha,monto,tipo"] + [f"{i},2024-01-01,5,malo" for i in range(9)] + ["9,2024-01-01,5,debito"]})
     with pytest.raises(J.Q.QualityGateFailed):
         J.run_daily_transactions(store, lines, tolerance=0.10)
-    assert store.read("transactions") is None and store.read("reject_log_transactions") is None
+    assert store.read("transactions") is None and not store.exists("reject_log_transactions")
 
 
 def test_relaunch_after_partial_attempts_equals_a_clean_run(spark):
@@ -96,7 +96,8 @@ def test_relaunch_after_partial_attempts_equals_a_clean_run(spark):
     plan = {1: "reject_log", 2: "accounts_partial"}
     got = rows_of(J.relaunch(lambda n: J.run_interest(store, lines, stop_after=plan.get(n))))
     assert got == expected
-    assert rows_of(store.read("reject_log_accounts")) == rows_of(clean.read("reject_log_accounts"))
+    schema = J.Q.REJECT_LOG_SCHEMA
+    assert rows_of(store.read_csv("reject_log_accounts", schema)) == rows_of(clean.read_csv("reject_log_accounts", schema))
     assert rows_of(store.read("load_metrics_accounts")) == rows_of(clean.read("load_metrics_accounts"))
 
 
