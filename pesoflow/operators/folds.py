@@ -18,7 +18,9 @@ Money inside folds is integer cents (decimal(19,2) fits in a 64-bit integer).
 
 from __future__ import annotations
 
+import itertools
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -45,18 +47,38 @@ def from_cents(c: Column) -> Column:
 
 
 def _ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    """Every row of a key in one partition, sorted by `order` within the key.
+
+    The shuffle is on a bucket computed from the keys, not on the keys themselves: the planner may
+    drop a repartition on columns a child already claims to be partitioned by (a union of two joins
+    on the key does), and a fold must never see one key split over two partitions.
+    """
+    tagged = df.withColumn("_fold_bucket", F.xxhash64(*keys))
+    # No fixed partition count: adaptive execution may merge small partitions (whole partitions
+    # only, so a key is never split), and large inputs keep the full shuffle width.
+    return tagged.repartition(*keys, "_fold_bucket").sortWithinPartitions(*keys, *order).drop("_fold_bucket")
+
+
+_RUN = uuid.uuid4().hex[:12]
+_SERIAL = itertools.count()
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` once as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage like `checkpoint()`, but computes the plan once (an eager RDD checkpoint
+    of an unpersisted frame runs it twice: one job to count, one to write) and keeps the
+    intermediate columnar.
+    """
+    root = checkpoint_root(df.sparkSession)
+    path = f"{root.rstrip('/')}/pesoflow-folds-{_RUN}/{next(_SERIAL):06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # ------------------------------------------------------------------ balance fold
 
-_LEDGER_OUT = "op_id bigint, leg int, applied boolean, balance_after bigint"
+_LEDGER_OUT = "account_id bigint, op_id bigint, leg int, applied boolean, balance_after bigint"
 
 
 def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,7 +105,8 @@ def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 applied[i] = True
             after[i] = balance
         yield pd.DataFrame(
-            {"op_id": pdf["op_id"], "leg": pdf["leg"], "applied": applied, "balance_after": after}
+            {"account_id": pdf["account_id"], "op_id": pdf["op_id"], "leg": pdf["leg"],
+             "applied": applied, "balance_after": after}
         )
 
 
@@ -108,30 +131,42 @@ def settle_in_order(
     opening = accounts.where(F.col("balance").isNotNull()).select(
         "account_id", to_cents(F.col("balance")).alias("opening_c")
     )
+    ops = _checkpoint(ops)
     valid = ops.where(F.col("static_reason").isNull())
     base = valid.select("op_id", "kind", "src", "dst", to_cents(F.col("amount")).alias("amount_c"), *order)
-    debit = base.join(opening.withColumnRenamed("account_id", "src"), "src").select(
-        F.col("src").alias("account_id"), F.lit(0).alias("leg"), "op_id", "amount_c", "opening_c", *order
+    src_open = opening.select(F.col("account_id").alias("src"), F.col("opening_c").alias("_src_open"))
+    dst_open = opening.select(F.col("account_id").alias("dst"), F.col("opening_c").alias("_dst_open"))
+    staged = _checkpoint(base.join(src_open, "src", "left").join(dst_open, "dst", "left"))
+    debit = staged.where(F.col("_src_open").isNotNull()).select(
+        F.col("src").alias("account_id"), F.lit(0).alias("leg"), "op_id", "amount_c",
+        F.col("_src_open").alias("opening_c"), *order,
     )
-    credit = base.where(F.col("kind") == "T").join(opening.withColumnRenamed("account_id", "dst"), "dst").select(
-        F.col("dst").alias("account_id"), F.lit(1).alias("leg"), "op_id", "amount_c", "opening_c", *order
+    credit = staged.where((F.col("kind") == "T") & F.col("_dst_open").isNotNull()).select(
+        F.col("dst").alias("account_id"), F.lit(1).alias("leg"), "op_id", "amount_c",
+        F.col("_dst_open").alias("opening_c"), *order,
     )
-    debit = _checkpoint(debit)
-    credit = _checkpoint(credit)
-    verdict = _checkpoint(debit.select("op_id", F.lit(True).alias("applied")))
-    rounds = 0
-    folded = None
-    while True:
+    # Round 1 folds every account assuming every credit arrives; later rounds refold only the
+    # accounts receiving a credit whose debit verdict just changed, and keep everyone else's legs.
+    folded = _checkpoint(fold_legs(debit.unionByName(credit), order))
+    changed = folded.where((F.col("leg") == 0) & ~F.col("applied")).select("op_id").persist()
+    rounds = 1
+    while changed.count() > 0:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"ledger did not settle within {max_rounds} rounds")
+        affected = credit.join(changed, "op_id", "left_semi").select("account_id").distinct()
+        verdict = folded.where(F.col("leg") == 0).select("op_id", "applied")
         live_credit = credit.join(verdict.where("applied").select("op_id"), "op_id", "left_semi")
-        folded = _checkpoint(fold_legs(debit.unionByName(live_credit), order))
-        new = folded.where(F.col("leg") == 0).select("op_id", "applied")
-        changed = new.alias("n").join(verdict.alias("o"), "op_id").where(F.col("n.applied") != F.col("o.applied")).count()
-        verdict = new
-        if changed == 0:
-            break
+        legs = debit.unionByName(live_credit).join(affected, "account_id", "left_semi")
+        refolded = _checkpoint(fold_legs(legs, order))
+        before = verdict.withColumnRenamed("applied", "_before")
+        changed.unpersist()
+        changed = (
+            refolded.where(F.col("leg") == 0).join(before, "op_id")
+            .where(F.col("applied") != F.col("_before")).select("op_id").persist()
+        )
+        folded = _checkpoint(folded.join(affected, "account_id", "left_anti").unionByName(refolded))
+    changed.unpersist()
     src_side = folded.where(F.col("leg") == 0).select("op_id", "applied", F.col("balance_after").alias("_src_c"))
     dst_side = folded.where(F.col("leg") == 1).select("op_id", F.col("balance_after").alias("_dst_c"))
     decided = ops.join(src_side, "op_id", "left").join(dst_side, "op_id", "left")
@@ -146,7 +181,7 @@ def settle_in_order(
     )
     # Last balance of every account with at least one leg that moved money.
     moved = folded.where("applied").join(
-        debit.unionByName(credit).select("op_id", "leg", "account_id", *order), ["op_id", "leg"]
+        debit.unionByName(credit).select("op_id", "leg", *order), ["op_id", "leg"]
     )
     final = moved.groupBy("account_id").agg(
         from_cents(F.max_by(F.col("balance_after"), F.struct(*order, "leg"))).alias("balance")
