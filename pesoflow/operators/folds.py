@@ -270,13 +270,14 @@ def _cap_fold(cap_c: int):
             days = pdf["cap_day"].tolist()
             amounts = pdf["amount_c"].tolist()
             holds = pdf["holds"].tolist()
+            starts = pdf["reserved0_c"].tolist()
             accepted = [False] * len(origins)
             after = [0] * len(origins)
             for i in range(len(origins)):
                 key = (origins[i], days[i])
                 if key != current:
                     current = key
-                    reserved = 0
+                    reserved = starts[i]
                 if amounts[i] <= cap_c - reserved:
                     accepted[i] = True
                     if holds[i]:
@@ -291,13 +292,16 @@ def fold_caps(eligible: DataFrame, cap: str) -> DataFrame:
     """Greedy daily cap per (origin, cap_day) in (ts, seq) order: accept when the amount fits what is
     left, reserving it when `holds` (a request later rejected at settlement frees its amount at once).
 
-    `eligible`: seq, ts, origin, cap_day, amount, holds. Returns seq, accepted, reserved_after (decimal).
+    `eligible`: seq, ts, origin, cap_day, amount, holds and optionally reserved0 (already reserved for
+    that origin and day before these rows). Returns seq, accepted, reserved_after (decimal).
     """
     cap_c = int(round(float(cap) * 100))
     prepared = eligible.select(
         "seq", "ts", "origin",
         F.datediff(F.col("cap_day"), F.lit("1970-01-01").cast("date")).alias("cap_day"),
         to_cents(F.col("amount")).alias("amount_c"), F.coalesce(F.col("holds"), F.lit(True)).alias("holds"),
+        F.coalesce(to_cents(F.col("reserved0")), F.lit(0)).alias("reserved0_c") if "reserved0" in eligible.columns
+        else F.lit(0).cast("bigint").alias("reserved0_c"),
     )
     folded = _ordered(prepared, ["origin", "cap_day"], ["ts", "seq"]).drop("ts").mapInPandas(_cap_fold(cap_c), _CAP_OUT)
     return folded.select("seq", "accepted", from_cents(F.col("reserved_after")).alias("reserved_after"))

@@ -158,14 +158,24 @@ def prepared_requests(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def replays(req: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Requests whose key (exact, non-null) belongs to an earlier accepted request: seq, original_seq."""
+def replays(req: DataFrame, accepted: DataFrame, prior_keys: DataFrame | None = None) -> DataFrame:
+    """Requests whose key (exact, non-null) belongs to an earlier accepted request: seq, original_seq.
+
+    `prior_keys` (idempotency_key, original_seq) holds keys accepted before these requests, e.g. in
+    earlier micro-batches; every request carrying one of them is a replay of that original.
+    """
     keyed = req.where(F.col("idempotency_key").isNotNull())
     firsts = keyed.join(accepted.select("seq"), "seq", "left_semi").groupBy("idempotency_key").agg(
         F.min(F.struct("ts", "seq")).alias("_first")
     )
     later = keyed.join(firsts, "idempotency_key").where(F.struct("ts", "seq") > F.col("_first"))
-    return later.select("seq", F.col("_first.seq").alias("original_seq"))
+    found = later.select("seq", F.col("_first.seq").alias("original_seq"))
+    if prior_keys is None:
+        return found
+    earlier = keyed.join(
+        prior_keys.select("idempotency_key", F.col("original_seq").alias("_orig")), "idempotency_key"
+    ).select("seq", F.col("_orig").alias("original_seq"))
+    return found.join(earlier.select("seq"), "seq", "left_anti").unionByName(earlier)
 
 
 def _changed(new: DataFrame, old: DataFrame, cols: list[str]) -> int:
@@ -195,13 +205,18 @@ def _settlement_static(ops: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def run_saga(
     requests: DataFrame, accounts: DataFrame | None, cap: str = DAILY_CAP, zone: str = LOCAL_ZONE,
-    max_rounds: int = FO.MAX_ROUNDS,
-) -> tuple[DataFrame, int]:
+    max_rounds: int = FO.MAX_ROUNDS, prior_keys: DataFrame | None = None,
+    prior_reserved: DataFrame | None = None,
+) -> tuple[DataFrame, int, DataFrame | None]:
     """Admission (replays, screening, daily cap) and, when `accounts` is given, immediate settlement
     with cap compensation, decided together as one fixed point over the request order.
 
+    State left by earlier requests can be carried in: `accounts` balances, `prior_keys`
+    (idempotency_key, original_seq) and `prior_reserved` (origin, cap_day, reserved).
+
     Returns (one row per seq: seq, origin, admission, original_seq, cap_day, reserved_after,
-    applied, settle_reason, src_after, dst_after; rounds used).
+    applied, settle_reason, src_after, dst_after; rounds used; final balances of accounts that
+    moved money, or None without accounts).
     """
     spark = requests.sparkSession
     req = FO._checkpoint(prepared_requests(requests, zone))
@@ -230,11 +245,18 @@ def run_saga(
         if rounds > max_rounds:
             raise RuntimeError(f"transfer admission did not settle within {max_rounds} rounds")
         accepted_prev = state.where("accepted").select("seq")
-        rep = replays(req, accepted_prev)
+        rep = replays(req, accepted_prev, prior_keys)
         eligible = req.where(F.col("screen") == "OK").join(rep, "seq", "left_anti").join(
             state.select("seq", F.col("applied").alias("holds")), "seq", "left"
         )
-        capped = FO.fold_caps(eligible.select("seq", "ts", "origin", "cap_day", "amount", "holds"), cap)
+        if prior_reserved is not None:
+            eligible = eligible.join(
+                prior_reserved.select("origin", "cap_day", F.col("reserved").alias("reserved0")),
+                ["origin", "cap_day"], "left",
+            )
+        else:
+            eligible = eligible.withColumn("reserved0", F.lit(None).cast("decimal(19,2)"))
+        capped = FO.fold_caps(eligible.select("seq", "ts", "origin", "cap_day", "amount", "holds", "reserved0"), cap)
         accepted_now = capped.where("accepted").select("seq")
         if accounts is None:
             new_state = capped.select("seq", "accepted", F.lit(True).alias("applied"))
@@ -253,7 +275,7 @@ def run_saga(
         state = new_state
         if changed == 0:
             break
-    rep = FO._checkpoint(replays(req, state.where("accepted").select("seq")))
+    rep = FO._checkpoint(replays(req, state.where("accepted").select("seq"), prior_keys))
     capped_final = FO._checkpoint(capped)
     out = req.join(rep, "seq", "left").join(capped_final, "seq", "left")
     admission = (
@@ -269,7 +291,7 @@ def run_saga(
         F.when(F.col("admission").isin("ACEPTADA", "CUPO_EXCEDIDO"), F.col("reserved_after")).alias("reserved_after"),
     ]
     if accounts is None:
-        return out.select(*cols), rounds
+        return out.select(*cols), rounds, None
     legs = debit_all.join(state.where("accepted").select(F.col("seq").alias("op_id")), "op_id", "left_semi").unionByName(
         credit_all.join(state.where("applied").select(F.col("seq").alias("op_id")), "op_id", "left_semi"))
     folded = FO._checkpoint(FO.fold_legs(legs, ["ts", "seq"]))
@@ -279,27 +301,36 @@ def run_saga(
     full = out.join(settle, "seq", "left").join(src_side, "seq", "left").join(dst_side, "seq", "left")
     applied = (F.col("admission") == "ACEPTADA") & F.col("settle_static").isNull() & F.coalesce(F.col("_dok"), F.lit(False))
     settle_reason = F.when(F.col("admission") == "ACEPTADA", F.when(~applied, F.coalesce(F.col("settle_static"), F.lit("SALDO_INSUFICIENTE"))))
+    moved = folded.where("applied").join(legs.select("op_id", "leg", "ts", "seq"), ["op_id", "leg"])
+    final = moved.groupBy("account_id").agg(
+        FO.from_cents(F.max_by(F.col("balance_after"), F.struct("ts", "seq", "leg"))).alias("balance")
+    )
     return full.select(
         *cols, applied.alias("applied"), settle_reason.alias("settle_reason"),
         F.when(applied, FO.from_cents(F.col("_src_c"))).alias("src_after"),
         F.when(applied, FO.from_cents(F.col("_dst_c"))).alias("dst_after"),
-    ), rounds
+    ), rounds, final
 
 
 def admit_transfers(requests: DataFrame, cap: str = DAILY_CAP, zone: str = LOCAL_ZONE) -> DataFrame:
     """Admission only: replay by key, static screen, then the per-origin local-day cap (no freeing)."""
-    out, _ = run_saga(requests, None, cap, zone)
+    out, _, _ = run_saga(requests, None, cap, zone)
     return out
 
 
-def saga_outcomes(decided: DataFrame) -> DataFrame:
-    """Final state per request: accepted ones by their settlement, replays by their original."""
+def saga_outcomes(decided: DataFrame, prior_keys: DataFrame | None = None) -> DataFrame:
+    """Final state per request: accepted ones by their settlement, replays by their original
+    (looked up in `prior_keys` (original_seq, final_state, reason) when decided earlier)."""
     own = decided.select(
         "seq",
         F.when(F.col("admission") == "ACEPTADA", F.when(F.col("applied"), F.lit("COMPLETADA")).otherwise(F.lit("RECHAZADA"))).alias("_state"),
         F.col("settle_reason").alias("_reason"),
     )
     orig = own.select(F.col("seq").alias("original_seq"), F.col("_state").alias("_o_state"), F.col("_reason").alias("_o_reason"))
+    if prior_keys is not None:
+        orig = orig.unionByName(prior_keys.select(
+            "original_seq", F.col("final_state").alias("_o_state"), F.col("reason").alias("_o_reason")
+        ))
     j = decided.join(own, "seq").join(orig, "original_seq", "left")
     return j.select(
         "seq", "admission",
@@ -380,6 +411,24 @@ def result_events(settlements: DataFrame, processor: str = "pesoflow-ledger") ->
     )
 
 
+def accepted_keys(decided: DataFrame) -> DataFrame:
+    """Keys of accepted requests with the request that owns each and its final state."""
+    acc = saga_outcomes(decided).join(decided.select("seq", "ts", "idempotency_key"), "seq").where(
+        (F.col("admission") == "ACEPTADA") & F.col("idempotency_key").isNotNull()
+    )
+    return acc.groupBy("idempotency_key").agg(
+        F.min_by(F.struct(F.col("seq").alias("original_seq"), "final_state", "reason"), F.struct("ts", "seq")).alias("_k")
+    ).select("idempotency_key", "_k.*")
+
+
+def reserved_by_day(decided: DataFrame, prior_reserved: DataFrame | None = None) -> DataFrame:
+    """Cap reserved per (origin, cap_day) by accepted transfers that settled, plus what was reserved before."""
+    held = decided.where((F.col("admission") == "ACEPTADA") & F.col("applied")).select("origin", "cap_day", F.col("amount").alias("reserved"))
+    if prior_reserved is not None:
+        held = held.unionByName(prior_reserved.select("origin", "cap_day", "reserved"))
+    return held.groupBy("origin", "cap_day").agg(F.sum("reserved").cast("decimal(19,2)").alias("reserved"))
+
+
 def balances_after(accounts: DataFrame, final: DataFrame) -> DataFrame:
     """Accounts with balances replaced by the final ones where money moved."""
     f = final.select("account_id", F.col("balance").alias("_final"))

@@ -176,10 +176,12 @@ def ledger_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_transfer_saga(store: TableStore, requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The whole saga; publishes transfers, cap usage, balances, events and the audit log."""
-    decided, _ = L.run_saga(requests, accounts)
+    decided, _, final = L.run_saga(requests, accounts)
     decided = store.publish("saga_decisions", decided)
     outcomes = L.saga_outcomes(decided)
     store.publish("saga_outcomes", outcomes)
+    store.publish("accounts", L.balances_after(accounts, final))
+    store.publish("cap_usage", L.reserved_by_day(decided))
     return outcomes
 
 

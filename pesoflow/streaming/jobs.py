@@ -230,20 +230,26 @@ def settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saga_batch(commits: BatchCommits, batch: DataFrame, accounts: DataFrame) -> None:
-    """Add the batch's new requests to the request history and decide them.
+    """Decide the batch's new requests against the state left by earlier batches: the balance
+    snapshot, the cap reserved per origin and day, and the idempotency keys already accepted.
 
-    The saga is re-decided over the whole history, and only the new requests' decisions are
-    appended: a decision depends only on earlier requests, so earlier ones never change.
+    Requests are expected in (ts, seq) order across batches; a decision is never revised.
     """
     fresh = L.distinct_requests(batch)
-    history = commits.read("requests")
-    if history is not None:
-        fresh = fresh.join(history.select("seq"), "seq", "left_anti")
-    segment = commits.append("requests", fresh)
-    everything = segment if history is None else history.unionByName(segment)
-    decided, _ = L.run_saga(everything, accounts)
-    outcomes = L.saga_outcomes(decided).join(segment.select("seq"), "seq", "left_semi")
-    commits.append("outcomes", outcomes)
+    decided_before = commits.read("outcomes")
+    if decided_before is not None:
+        fresh = fresh.join(decided_before.select("seq"), "seq", "left_anti")
+    balances = commits.read("balances")
+    if balances is None:
+        balances = accounts.select("account_id", "balance")
+    keys = commits.read("accepted_keys")
+    reserved = commits.read("reserved")
+    decided, _, final = L.run_saga(fresh, balances, prior_keys=keys, prior_reserved=reserved)
+    decided = commits.append("decisions", decided)
+    commits.append("outcomes", L.saga_outcomes(decided, keys))
+    commits.append("accepted_keys", L.accepted_keys(decided))
+    commits.replace("reserved", L.reserved_by_day(decided, reserved))
+    commits.replace("balances", L.balances_after(balances, final))
 
 
 def transfer_saga_stream(spark: SparkSession, data_dir: str) -> DataFrame:

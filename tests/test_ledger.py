@@ -242,7 +242,7 @@ def test_saga_equals_serial_replay(spark):
         balances = {a: rng.choice([None, 0, 100000, 400000, 900000]) for a in range(1, 6)}
         rows = random_requests(rng, 120)
         expected = serial_saga(balances, rows)
-        decided, _ = L.run_saga(requests_df(spark, rows), accounts_df(spark, balances))
+        decided, _, _ = L.run_saga(requests_df(spark, rows), accounts_df(spark, balances))
         got = {r["seq"]: r for r in L.saga_outcomes(decided).collect()}
         for seq, e in expected.items():
             g = got[seq]
@@ -298,3 +298,27 @@ def test_rejection_frees_the_request_day(spark):
     assert caps["day"] == dt.date(2024, 1, 1) and caps["released"] == money(100) and caps["closed_count"] == 2
     usage = E.cap_usage(closed).collect()[0]
     assert usage["reserved"] == money(50) and usage["available"] == money(499950)
+
+
+def test_saga_stream_in_batches_equals_the_batch_saga(spark, tmp_path):
+    from pesoflow.streaming import jobs as SJ
+
+    rng = random.Random(21)
+    balances = {a: rng.choice([None, 0, 100000, 400000, 900000]) for a in range(1, 6)}
+    rows = sorted(random_requests(rng, 90), key=lambda r: (r[1], r[0]))
+    requests = requests_df(spark, rows + rows[:3])
+    accounts = accounts_df(spark, balances)
+    feed = tmp_path / "feed"
+    for i, part in enumerate((rows[:30] + rows[:3], rows[30:60], rows[60:])):
+        requests_df(spark, part).coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
+        staged = [f for f in (tmp_path / f"stage{i}").iterdir() if f.suffix == ".parquet"]
+        feed.mkdir(exist_ok=True)
+        staged[0].rename(feed / f"part-{i}.parquet")
+    source = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(str(feed))
+    commits = SJ.BatchCommits(spark, str(tmp_path / "state"))
+    SJ.run_to_end(source, SJ._once(commits, lambda b, _: SJ.saga_batch(commits, b, accounts)), str(tmp_path / "ckpt"))
+    assert commits.last()[0] == 2
+    streamed = {r["seq"]: tuple(r) for r in commits.read("outcomes").select("seq", "admission", "final_state", "reason").collect()}
+    decided, _, _ = L.run_saga(requests, accounts)
+    batch = {r["seq"]: tuple(r) for r in L.saga_outcomes(decided).collect()}
+    assert streamed == batch
