@@ -145,16 +145,27 @@ def settle_in_order(
         F.col("dst").alias("account_id"), F.lit(1).alias("leg"), "op_id", "amount_c",
         F.col("_dst_open").alias("opening_c"), *order,
     )
+    # An account whose opening balance covers all of its debits never refuses one, so its verdicts
+    # cannot change: it leaves the rounds and is refolded once at the end, for its balances only.
+    # Busy, well-funded accounts (payroll, corporate) therefore never hold a round back.
+    at_risk = (
+        debit.groupBy("account_id").agg(F.sum("amount_c").alias("_out"), F.max("opening_c").alias("_open"))
+        .where(F.col("_out") > F.col("_open")).select("account_id").persist()
+    )
     # Round 1 folds every account assuming every credit arrives; later rounds refold only the
-    # accounts receiving a credit whose debit verdict just changed, and keep everyone else's legs.
+    # at-risk accounts receiving a credit whose debit verdict just changed.
     folded = _checkpoint(fold_legs(debit.unionByName(credit), order))
     changed = folded.where((F.col("leg") == 0) & ~F.col("applied")).select("op_id").persist()
+    funded_touched = None
     rounds = 1
     while changed.count() > 0:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"ledger did not settle within {max_rounds} rounds")
-        affected = credit.join(changed, "op_id", "left_semi").select("account_id").distinct()
+        receivers = credit.join(changed, "op_id", "left_semi").select("account_id").distinct()
+        touched = receivers.join(at_risk, "account_id", "left_anti")
+        funded_touched = touched if funded_touched is None else funded_touched.unionByName(touched)
+        affected = receivers.join(at_risk, "account_id", "left_semi")
         verdict = folded.where(F.col("leg") == 0).select("op_id", "applied")
         live_credit = credit.join(verdict.where("applied").select("op_id"), "op_id", "left_semi")
         legs = debit.unionByName(live_credit).join(affected, "account_id", "left_semi")
@@ -166,7 +177,15 @@ def settle_in_order(
             .where(F.col("applied") != F.col("_before")).select("op_id").persist()
         )
         folded = _checkpoint(folded.join(affected, "account_id", "left_anti").unionByName(refolded))
+    if funded_touched is not None:
+        funded_touched = funded_touched.distinct()
+        verdict = folded.where(F.col("leg") == 0).select("op_id", "applied")
+        live_credit = credit.join(verdict.where("applied").select("op_id"), "op_id", "left_semi")
+        legs = debit.unionByName(live_credit).join(funded_touched, "account_id", "left_semi")
+        refolded = fold_legs(legs, order)
+        folded = _checkpoint(folded.join(funded_touched, "account_id", "left_anti").unionByName(refolded))
     changed.unpersist()
+    at_risk.unpersist()
     src_side = folded.where(F.col("leg") == 0).select("op_id", "applied", F.col("balance_after").alias("_src_c"))
     dst_side = folded.where(F.col("leg") == 1).select("op_id", F.col("balance_after").alias("_dst_c"))
     decided = ops.join(src_side, "op_id", "left").join(dst_side, "op_id", "left")
