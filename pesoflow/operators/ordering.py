@@ -21,7 +21,11 @@ _LOW_BITS = (1 << 33) - 1
 
 def _sorted_with_ids(df: DataFrame, order: Sequence) -> DataFrame:
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    # An RDD checkpoint keeps partition boundaries and row order, which the ids below rely on;
+    # persisting first makes the eager checkpoint compute the sort once instead of twice.
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).persist()
+    ranged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     mid = F.monotonically_increasing_id()
     return ranged.withColumn("_mid", mid).select(
         "*", F.shiftright(F.col("_mid"), 33).alias("_pid"), (F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).alias("_local")
