@@ -155,3 +155,44 @@ def test_reject_log_content(spark):
     log = {r["line_no"]: r for r in Q.reject_log(Q.checked("transactions", C.parse_transactions(lines))).collect()}
     assert log[2]["stage"] == "process" and log[2]["content"] == "1,2024-01-01,5,malo "
     assert log[3]["stage"] == "read" and log[3]["reason"] == "ID"
+
+
+def test_statement_report_layout(spark):
+    from decimal import Decimal as D
+
+    statements = spark.createDataFrame(
+        [(1000075, 2024, D("100.00"), D("-30.00"), D("0.00"), D("70.00"), 2, 0),
+         (12, 2023, D("123456789012.50"), D("0.00"), D("-5.25"), D("123456789007.25"), 3, 1)],
+        "account_id bigint, year int, deposit_total decimal(19,2), withdrawal_total decimal(19,2), "
+        "purchase_total decimal(19,2), net_sum decimal(19,2), movement_count bigint, zero_count bigint",
+    )
+    lines = [r["text"] for r in A.statement_report(statements).orderBy("line_no").collect()]
+    assert lines[0] == "INFORME DE ESTADOS DE CUENTA ANUALES"
+    assert lines[1] == "=" * 110 and lines[3] == "-" * 110 and lines[-2] == "-" * 110
+    assert lines[2].startswith("CUENTA     ANIO   ") and lines[2].endswith("    MOVS    EN CERO")
+    assert lines[4] == "12         2023   123456789012.50           0.00          -5.25 123456789007.25        3          1"
+    assert lines[5].startswith("1000075    2024           100.00         -30.00")
+    assert lines[-1] == "TOTAL GENERAL -> saldo neto 123456789077.25 sobre 5 movimientos"
+
+
+def test_encoded_events_carry_stable_ids(spark):
+    import json
+
+    from pesoflow.operators import events as E
+
+    records = spark.createDataFrame(
+        [("t1", 1, 2, Decimal("100.00"), "RECHAZADA", "SALDO_INSUFICIENTE", dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 11)),
+         ("t2", 1, 3, Decimal("5.00"), "PENDIENTE", None, dt.datetime(2024, 1, 2, 10), dt.datetime(2024, 1, 2, 10))],
+        "transfer_id string, origin bigint, destination bigint, amount decimal(19,2), state string, reason string, "
+        "created_at timestamp, updated_at timestamp",
+    )
+    first = {(r["transfer_id"], r["type"]): r for r in E.encode_events(records).collect()}
+    again = {(r["transfer_id"], r["type"]): r["event_id"] for r in E.encode_events(records).collect()}
+    assert set(first) == {("t1", E.REQUESTED), ("t1", E.CLOSED), ("t2", E.REQUESTED)}
+    assert {k: v["event_id"] for k, v in first.items()} == again
+    closed = json.loads(first[("t1", E.CLOSED)]["payload"])
+    assert closed["eventoId"] == first[("t1", E.CLOSED)]["event_id"]
+    assert closed["estadoFinal"] == "RECHAZADA" and closed["cupoLiberado"] == 100.0
+    assert closed["ocurridoEn"] == "2024-01-01T11:00:00.000000Z"
+    requested = json.loads(first[("t2", E.REQUESTED)]["payload"])
+    assert requested["cuentaDestino"] == 3 and requested["monto"] == 5.0
