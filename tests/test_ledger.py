@@ -322,3 +322,90 @@ def test_saga_stream_in_batches_equals_the_batch_saga(spark, tmp_path):
     decided, _, _ = L.run_saga(requests, accounts)
     batch = {r["seq"]: tuple(r) for r in L.saga_outcomes(decided).collect()}
     assert streamed == batch
+
+
+def test_withdrawals_and_transfers_share_balances_in_time_order(spark):
+    """Withdrawals and settlements on one running balance per account, against a serial replay."""
+    from pesoflow.operators import folds as FO
+
+    rng = random.Random(3)
+    balances = {a: rng.choice([None, 0, 50, 100, 300]) for a in range(1, 7)}
+    ops = []
+    for i in range(160):
+        t = T0 + dt.timedelta(minutes=rng.randrange(200))
+        if rng.random() < 0.4:
+            ops.append((2 * i, "W", rng.choice([1, 2, 3, 4, 5, 6, 99]), None, rng.choice([None, 0, 10, 30, 60]), t, 0, i))
+        else:
+            ops.append((2 * i + 1, "T", rng.choice([1, 2, 3, 4, 5, 6]), rng.choice([1, 2, 3, 4, 5, 6, 99]),
+                        rng.choice([10, 30, 60, 120]), t, 1, i))
+
+    def static(kind, src, dst, amount):
+        if amount is None or amount <= 0:
+            return "MONTO_INVALIDO"
+        if kind == "W":
+            return "CUENTA_INEXISTENTE" if src not in balances else ("SIN_SALDO" if balances[src] is None else None)
+        if src == dst:
+            return "MISMA_CUENTA"
+        if dst not in balances:
+            return "DESTINO_INEXISTENTE"
+        return "SIN_SALDO" if balances[src] is None or balances[dst] is None else None
+
+    bal = dict(balances)
+    expected = {}
+    for op_id, kind, src, dst, amount, t, kr, seq in sorted(ops, key=lambda o: (o[5], o[6], o[7])):
+        reason = static(kind, src, dst, amount)
+        if reason is None and bal[src] < amount:
+            reason = "SALDO_INSUFICIENTE"
+        if reason is None:
+            bal[src] -= amount
+            if kind == "T":
+                bal[dst] += amount
+        expected[op_id] = reason
+    rows = [(o, k, s, d, money(a), static(k, s, d, a), t, kr, q) for o, k, s, d, a, t, kr, q in ops]
+    frame = spark.createDataFrame(
+        rows, "op_id bigint, kind string, src bigint, dst bigint, amount decimal(19,2), static_reason string, "
+              "t timestamp, kr int, seq bigint")
+    decided, final, _ = FO.settle_in_order(frame, accounts_df(spark, balances), ["t", "kr", "seq"])
+    assert {r["op_id"]: r["reason"] for r in decided.collect()} == expected
+    for r in final.collect():
+        assert r["balance"] == money(bal[r["account_id"]])
+
+
+def test_atm_job_equals_serial_replay(spark):
+    rng = random.Random(9)
+    balances = {a: rng.choice([None, 0, 30000, 100000, 250000]) for a in range(1, 5)}
+    sessions = [(f"s{i}", rng.choice([1, 2, 3, 4, 9]), f"ATM-{i % 3}", T0 + dt.timedelta(seconds=30 * i)) for i in range(12)]
+    by_id = {s[0]: s for s in sessions}
+    requests = []
+    for i in range(120):
+        sid = rng.choice([None, "nope"] + [s[0] for s in sessions])
+        opened = by_id[sid][3] if sid in by_id else T0
+        ts = opened + dt.timedelta(seconds=rng.choice([-5, 0, 30, 119, 120, 121, 300]))
+        term = by_id[sid][2] if sid in by_id and rng.random() < 0.85 else "ATM-x"
+        requests.append((i, ts, rng.choice([1, 2, 3, 4]), money(rng.choice([None, 0, 10000, 15000, 20000, 60000, 210000])), sid, term))
+
+    bal, closed, expected = dict(balances), set(), {}
+    for seq, ts, _acct, amount, sid, term in sorted(requests, key=lambda r: (r[1], r[0])):
+        s = by_id.get(sid)
+        if s is None or s[2] != term or ts < s[3] or ts > s[3] + dt.timedelta(seconds=120) or sid in closed:
+            expected[seq] = "SESION_INVALIDA"
+        elif amount is None or amount <= 0:
+            expected[seq] = "MONTO_INVALIDO"
+        elif amount % 10000 != 0:
+            expected[seq] = "MONTO_NO_DISPENSABLE"
+        elif amount > 200000:
+            expected[seq] = "SOBRE_TOPE"
+        elif s[1] not in bal:
+            expected[seq] = "CUENTA_INEXISTENTE"
+        elif bal[s[1]] is None:
+            expected[seq] = "SIN_SALDO"
+        elif bal[s[1]] < amount:
+            expected[seq] = "SALDO_INSUFICIENTE"
+        else:
+            bal[s[1]] -= amount
+            closed.add(sid)
+            expected[seq] = "AUTORIZADO"
+    req = spark.createDataFrame(requests, "seq bigint, ts timestamp, account_id bigint, amount decimal(19,2), session_id string, terminal string")
+    ses = spark.createDataFrame(sessions, "session_id string, account_id bigint, terminal string, opened_at timestamp")
+    got = {r["seq"]: r["outcome"] for r in L.atm_withdrawals(req, ses, accounts_df(spark, balances)).collect()}
+    assert got == expected
