@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pesoflow.operators.events import APPLIED, CLOSED, EVENT_TYPES, REJECTED, REQUESTED, STEPS
+from pesoflow.operators.events import APPLIED, CLOSED, EVENT_TYPES, REJECTED, REQUESTED, STEPS, with_payload_fields
 
 LOG_COLUMNS = ["event_id", "seq", "type", "topic", "step", "transfer_id", "payload", "occurred_at", "received_at"]
 
@@ -55,8 +55,8 @@ def transfer_timeline(log: DataFrame) -> DataFrame:
 
 
 def _payload_fields(log: DataFrame) -> DataFrame:
-    fields = "monto decimal(19,2), procesadoPor string, motivo string, estadoFinal string, cupoLiberado decimal(19,2)"
-    return log.withColumn("_f", F.from_json(F.col("payload"), fields))
+    fields = {"monto": "number", "procesadoPor": "text", "motivo": "text", "estadoFinal": "text", "cupoLiberado": "number"}
+    return with_payload_fields(log, "_f", fields)
 
 
 def state_of(type_col: F.Column, final_state: F.Column) -> F.Column:

@@ -28,13 +28,35 @@ TOPICS = {
 }
 DAILY_CAP = "500000.00"
 
-# Payload fields of all four events (Spanish names as on the wire).
-PAYLOAD_SCHEMA = (
-    "eventoId string, transferenciaId string, ocurridoEn string, cuentaOrigen bigint, "
-    "cuentaDestino bigint, monto decimal(19,2), causaEventoId string, saldoOrigen decimal(19,2), "
-    "saldoDestino decimal(19,2), procesadoPor string, motivo string, estadoFinal string, "
-    "cupoLiberado decimal(19,2)"
-)
+# Payload fields of all four events (Spanish names as on the wire) and the JSON kind each must have.
+PAYLOAD_FIELDS = {
+    "eventoId": "text", "transferenciaId": "text", "ocurridoEn": "text", "cuentaOrigen": "integer",
+    "cuentaDestino": "integer", "monto": "number", "causaEventoId": "text", "saldoOrigen": "number",
+    "saldoDestino": "number", "procesadoPor": "text", "motivo": "text", "estadoFinal": "text",
+    "cupoLiberado": "number",
+}
+_INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+
+
+def payload_field(parsed: F.Column, name: str, kind: str) -> F.Column:
+    """One payload field read from a parsed JSON value (`try_parse_json`); null when absent, null,
+    or of another JSON kind (a number where text is expected, quoted digits where a number is)."""
+    path = f"$.{name}"
+    found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    if kind == "text":
+        return F.when(found == "STRING", F.try_variant_get(parsed, path, "string"))
+    if kind == "integer":
+        return F.when(found.isin(_INTEGER_KINDS), F.try_variant_get(parsed, path, "bigint"))
+    numeric = found.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | found.startswith("DECIMAL")
+    return F.when(numeric, F.round(F.try_variant_get(parsed, path, "decimal(38,10)"), 2).try_cast(MONEY))
+
+
+def with_payload_fields(df: DataFrame, alias: str, fields: dict[str, str] = PAYLOAD_FIELDS) -> DataFrame:
+    """Adds `alias`, a struct of the named payload fields each checked for its JSON kind. The payload
+    is parsed once per row into a staged column, which the field extractions then read."""
+    staged = df.withColumn("_parsed", F.try_parse_json(F.col("payload")))
+    fields_col = F.struct(*[payload_field(F.col("_parsed"), n, k).alias(n) for n, k in fields.items()])
+    return staged.withColumn(alias, fields_col).drop("_parsed")
 # Which decoded fields belong to which event type.
 _FIELDS = {
     "origin": ("cuentaOrigen", [REQUESTED, APPLIED]),
@@ -57,8 +79,10 @@ EVENT_COLUMNS = [
 
 def classify(messages: DataFrame) -> DataFrame:
     """Adds `_p` (parsed payload) and `cause`: null when the message decodes, else why it does not."""
-    is_object = F.col("payload").rlike(r"^\s*\{") & F.try_parse_json(F.col("payload")).isNotNull()
-    parsed = messages.withColumn("_p", F.from_json(F.col("payload"), PAYLOAD_SCHEMA)).withColumn("_obj", is_object)
+    staged = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
+    is_object = F.col("payload").rlike(r"^\s*\{") & F.col("_v").isNotNull()
+    fields = F.struct(*[payload_field(F.col("_v"), n, k).alias(n) for n, k in PAYLOAD_FIELDS.items()])
+    parsed = staged.withColumn("_obj", is_object).withColumn("_p", fields).drop("_v")
     event_id = F.col("_p.eventoId")
     cause = (
         F.when(~F.coalesce(F.col("type").isin(EVENT_TYPES), F.lit(False)), F.lit("TIPO_DESCONOCIDO"))
