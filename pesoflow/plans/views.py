@@ -118,3 +118,64 @@ SELECT p.position, p.id, p.date, p.amount, p.type, t.total_rows, t.total_pages,
 FROM (SELECT row_number() OVER (ORDER BY date DESC, id) AS position, * FROM r) p, t
 WHERE p.position BETWEEN 1 AND 25
 """
+
+_PESOS = "replace(format('{:,}', abs(round({x}, 0))::BIGINT), ',', '.')"
+
+
+def _sql_pesos(x: str) -> str:
+    body = _PESOS.replace("{x}", x)
+    return f"'$' || CASE WHEN round({x}, 0) < 0 THEN '-' ELSE '' END || {body}"
+
+
+TRANSACTION_DETAIL_SQL = f"""
+SELECT id, date, amount, {_sql_pesos('amount')} AS amount_text, type,
+       amount > 2500 AS anomaly, type = 'desconocido' AS unknown_type
+FROM {_TRANSACTIONS}
+"""
+
+_RECENT = f"""
+(SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY date DESC NULLS LAST, file_name, line_no) AS rank,
+        date, type, amount, description FROM {_MOVEMENTS})
+"""
+
+ACCOUNT_SUMMARY_SQL = f"""
+SELECT a.account_id, a.balance, 'CLP' AS currency,
+       coalesce(r.items, []) AS last_movements
+FROM bank_accounts a LEFT JOIN (
+    SELECT account_id, list({{'date': date, 'amount': amount, 'type': type}} ORDER BY rank) AS items
+    FROM {_RECENT} WHERE rank <= 5 GROUP BY account_id) r ON a.account_id = r.account_id
+"""
+
+ACCOUNT_YEAR_STATEMENT_SQL = f"""
+SELECT a.account_id, a.holder_name, 2024 AS year,
+       coalesce(m.dep, 0)::DECIMAL(19,2) AS deposit_total, coalesce(m.wd, 0)::DECIMAL(19,2) AS withdrawal_total,
+       coalesce(m.pur, 0)::DECIMAL(19,2) AS purchase_total,
+       (coalesce(m.dep, 0) - coalesce(m.wd, 0) - coalesce(m.pur, 0))::DECIMAL(19,2) AS net,
+       coalesce(m.n, 0)::BIGINT AS movement_count, coalesce(m.items, []) AS movements
+FROM bank_accounts a LEFT JOIN (
+    SELECT account_id,
+           sum(CASE WHEN lower(trim(type, ' ' || chr(9))) = 'deposito' THEN amount ELSE 0 END) AS dep,
+           sum(CASE WHEN lower(trim(type, ' ' || chr(9))) = 'retiro' THEN amount ELSE 0 END) AS wd,
+           sum(CASE WHEN lower(trim(type, ' ' || chr(9))) = 'compra' THEN amount ELSE 0 END) AS pur,
+           count(*) AS n,
+           list({{'date': date, 'type': type, 'amount': amount, 'description': description}}
+                ORDER BY date, file_name, line_no) AS items
+    FROM {_MOVEMENTS} WHERE year(date) = 2024 GROUP BY account_id) m ON a.account_id = m.account_id
+"""
+
+ACCOUNT_DETAIL_SQL = f"""
+SELECT a.account_id, a.holder_name, a.account_type, a.balance,
+       CASE WHEN a.balance IS NULL THEN '-' ELSE {_sql_pesos('a.balance')} END AS balance_text,
+       a.age,
+       CASE WHEN a.age IS NULL THEN 'sin informacion' WHEN a.age < 30 THEN 'joven'
+            WHEN a.age < 60 THEN 'adulto' ELSE 'senior' END AS segment,
+       p.movement_count, p.deposit_total, p.withdrawal_total, p.mean_amount,
+       CASE WHEN a.account_type = 'desconocido' THEN 'TIPO_NO_CLASIFICADO'
+            WHEN a.age IS NULL THEN 'EDAD_AUSENTE' END AS note,
+       coalesce(r.items, []) AS recent
+FROM bank_accounts a
+JOIN ({ACCOUNT_PROFILES_SQL}) p ON a.account_id = p.account_id
+LEFT JOIN (
+    SELECT account_id, list({{'date': date, 'type': type, 'amount': amount, 'description': description}} ORDER BY rank) AS items
+    FROM {_RECENT} WHERE rank <= 5 GROUP BY account_id) r ON a.account_id = r.account_id
+"""

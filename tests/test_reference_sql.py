@@ -26,6 +26,10 @@ CASES = {
     "table_counts": (VW.table_counts, VW.TABLE_COUNTS_SQL),
     "latest_transactions": (VW.latest_transactions, VW.LATEST_TRANSACTIONS_SQL),
     "transactions_page": (VW.transactions_page, VW.TRANSACTIONS_PAGE_SQL),
+    "transaction_detail": (VW.transaction_detail, VW.TRANSACTION_DETAIL_SQL),
+    "account_summary": (VW.account_summary, VW.ACCOUNT_SUMMARY_SQL),
+    "account_year_statement": (VW.account_year_statement, VW.ACCOUNT_YEAR_STATEMENT_SQL),
+    "account_detail": (VW.account_detail, VW.ACCOUNT_DETAIL_SQL),
     "screen_withdrawals": (LG.screen_withdrawals, LG.SCREEN_WITHDRAWALS_SQL),
     "screen_transfers": (LG.screen_transfers, LG.SCREEN_TRANSFERS_SQL),
     "transfer_backlog": (EV.transfer_backlog, EV.TRANSFER_BACKLOG_SQL),
