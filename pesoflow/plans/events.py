@@ -137,3 +137,31 @@ SELECT row_number() OVER (ORDER BY created_at, event_id)::INTEGER AS position,
        event_id, topic, type, transfer_id, created_at, attempts
 FROM outbox_events WHERE published_at IS NULL ORDER BY created_at, event_id LIMIT 100
 """
+
+# Settlement results that decode: a known type, a JSON object payload and a non-empty text eventoId.
+_RESULTS_SQL = """
+SELECT seq, type, json_extract_string(payload, '$.eventoId') AS event_id,
+       CASE WHEN json_type(payload, '$.transferenciaId') = 'VARCHAR' THEN json_extract_string(payload, '$.transferenciaId') END AS transfer_id,
+       CASE WHEN json_type(payload, '$.motivo') = 'VARCHAR' THEN json_extract_string(payload, '$.motivo') END AS reason
+FROM bus_messages
+WHERE type IN ('TransferenciaAplicada', 'TransferenciaRechazada') AND json_valid(payload)
+  AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.eventoId') = 'VARCHAR'
+  AND json_extract_string(payload, '$.eventoId') <> ''
+"""
+
+CLOSE_TRANSFERS_SQL = f"""
+WITH first AS (
+    SELECT transfer_id, type, reason, event_id FROM ({_RESULTS_SQL})
+    WHERE transfer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transfer_id ORDER BY seq) = 1)
+SELECT r.transfer_id,
+       CASE WHEN r.state = 'PENDIENTE' AND f.type IS NOT NULL
+            THEN CASE WHEN f.type = 'TransferenciaAplicada' THEN 'COMPLETADA' ELSE 'RECHAZADA' END
+            ELSE r.state END AS state,
+       CASE WHEN r.state = 'PENDIENTE' AND f.type IS NOT NULL
+            THEN CASE WHEN f.type = 'TransferenciaAplicada' THEN NULL ELSE f.reason END
+            ELSE r.reason END AS reason,
+       CASE WHEN r.state = 'PENDIENTE' AND f.type IS NOT NULL THEN f.event_id END AS closing_event_id,
+       (r.state = 'PENDIENTE' AND f.type IS NOT NULL) AS changed
+FROM transfer_records r LEFT JOIN first f ON r.transfer_id = f.transfer_id
+"""

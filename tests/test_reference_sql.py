@@ -34,6 +34,7 @@ CASES = {
     "screen_transfers": (LG.screen_transfers, LG.SCREEN_TRANSFERS_SQL),
     "transfer_backlog": (EV.transfer_backlog, EV.TRANSFER_BACKLOG_SQL),
     "pending_outbox": (EV.pending_outbox, EV.PENDING_OUTBOX_SQL),
+    "close_transfers": (EV.close_transfers, EV.CLOSE_TRANSFERS_SQL),
 }
 
 
