@@ -165,3 +165,20 @@ SELECT r.transfer_id,
        (r.state = 'PENDIENTE' AND f.type IS NOT NULL) AS changed
 FROM transfer_records r LEFT JOIN first f ON r.transfer_id = f.transfer_id
 """
+
+CAP_USAGE_SQL = f"""
+SELECT c.origin, c.requested_on AS day, 500000.00::DECIMAL(19,2) AS cap,
+       coalesce(sum(CASE WHEN k.state <> 'RECHAZADA' THEN c.amount ELSE 0 END), 0)::DECIMAL(19,2) AS reserved,
+       (500000.00 - coalesce(sum(CASE WHEN k.state <> 'RECHAZADA' THEN c.amount ELSE 0 END), 0))::DECIMAL(19,2) AS available
+FROM transfer_records c JOIN ({CLOSE_TRANSFERS_SQL}) k ON c.transfer_id = k.transfer_id
+GROUP BY c.origin, c.requested_on
+"""
+
+RELEASE_CAPS_SQL = f"""
+SELECT c.origin, c.requested_on AS day,
+       sum(CASE WHEN k.state = 'RECHAZADA' THEN c.amount ELSE 0 END)::DECIMAL(19,2) AS released,
+       count(*) AS closed_count
+FROM transfer_records c JOIN ({CLOSE_TRANSFERS_SQL}) k ON c.transfer_id = k.transfer_id
+WHERE k.changed
+GROUP BY c.origin, c.requested_on
+"""

@@ -35,6 +35,8 @@ CASES = {
     "transfer_backlog": (EV.transfer_backlog, EV.TRANSFER_BACKLOG_SQL),
     "pending_outbox": (EV.pending_outbox, EV.PENDING_OUTBOX_SQL),
     "close_transfers": (EV.close_transfers, EV.CLOSE_TRANSFERS_SQL),
+    "cap_usage": (EV.cap_usage, EV.CAP_USAGE_SQL),
+    "release_caps": (EV.release_caps, EV.RELEASE_CAPS_SQL),
 }
 
 
