@@ -182,3 +182,36 @@ FROM transfer_records c JOIN ({CLOSE_TRANSFERS_SQL}) k ON c.transfer_id = k.tran
 WHERE k.changed
 GROUP BY c.origin, c.requested_on
 """
+
+# Every message that decodes (any of the four known types).
+_DECODED_SQL = """
+SELECT seq, type, json_extract_string(payload, '$.eventoId') AS event_id,
+       CASE WHEN json_type(payload, '$.procesadoPor') = 'VARCHAR' THEN json_extract_string(payload, '$.procesadoPor') END AS processed_by
+FROM bus_messages
+WHERE type IN ('TransferenciaSolicitada', 'TransferenciaAplicada', 'TransferenciaRechazada', 'TransferenciaCerrada')
+  AND json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.eventoId') = 'VARCHAR'
+  AND json_extract_string(payload, '$.eventoId') <> ''
+"""
+
+SETTLEMENT_STATS_SQL = f"""
+WITH e AS (
+    SELECT processed_by, event_id, arg_min(type, seq) AS type, count(*) AS n
+    FROM ({_DECODED_SQL}) WHERE type IN ('TransferenciaAplicada', 'TransferenciaRechazada')
+    GROUP BY 1, 2)
+SELECT processed_by,
+       count(*) FILTER (WHERE type = 'TransferenciaAplicada') AS applied,
+       count(*) FILTER (WHERE type = 'TransferenciaRechazada') AS rejected,
+       sum(n - 1)::BIGINT AS duplicates,
+       (count(*) + sum(n - 1))::BIGINT AS total
+FROM e GROUP BY processed_by
+"""
+
+EVENT_COUNTS_SQL = f"""
+WITH first AS (SELECT event_id, arg_min(type, seq) AS type FROM ({_DECODED_SQL}) GROUP BY event_id)
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE type = 'TransferenciaSolicitada') AS requested,
+       count(*) FILTER (WHERE type = 'TransferenciaAplicada') AS applied,
+       count(*) FILTER (WHERE type = 'TransferenciaRechazada') AS rejected,
+       count(*) FILTER (WHERE type = 'TransferenciaCerrada') AS closed
+FROM first
+"""

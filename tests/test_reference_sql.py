@@ -37,6 +37,8 @@ CASES = {
     "close_transfers": (EV.close_transfers, EV.CLOSE_TRANSFERS_SQL),
     "cap_usage": (EV.cap_usage, EV.CAP_USAGE_SQL),
     "release_caps": (EV.release_caps, EV.RELEASE_CAPS_SQL),
+    "settlement_stats": (EV.settlement_stats, EV.SETTLEMENT_STATS_SQL),
+    "event_counts": (EV.event_counts, EV.EVENT_COUNTS_SQL),
 }
 
 
