@@ -215,3 +215,25 @@ SELECT count(*) AS total,
        count(*) FILTER (WHERE type = 'TransferenciaCerrada') AS closed
 FROM first
 """
+
+AUDIT_LOG_SQL = """
+SELECT event_id, seq, type, topic,
+       CASE WHEN type = 'TransferenciaSolicitada' THEN 1 WHEN type = 'TransferenciaCerrada' THEN 3 ELSE 2 END AS step,
+       transfer_id, payload, coalesce(occurred, received_at) AS occurred_at, received_at
+FROM (
+    SELECT seq, type, topic, payload, received_at, json_extract_string(payload, '$.eventoId') AS event_id,
+           CASE WHEN json_type(payload, '$.transferenciaId') = 'VARCHAR' THEN json_extract_string(payload, '$.transferenciaId') END AS transfer_id,
+           CASE WHEN json_type(payload, '$.ocurridoEn') = 'VARCHAR' THEN try_cast(json_extract_string(payload, '$.ocurridoEn') AS TIMESTAMPTZ) END AS occurred
+    FROM bus_messages
+    WHERE type IN ('TransferenciaSolicitada', 'TransferenciaAplicada', 'TransferenciaRechazada', 'TransferenciaCerrada')
+      AND json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.eventoId') = 'VARCHAR'
+      AND json_extract_string(payload, '$.eventoId') <> ''
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq) = 1)
+"""
+
+TRANSFER_TIMELINE_SQL = f"""
+SELECT transfer_id,
+       row_number() OVER (PARTITION BY transfer_id ORDER BY occurred_at, step, received_at, seq)::INTEGER AS ordinal,
+       event_id, type, step, occurred_at, received_at, payload
+FROM ({AUDIT_LOG_SQL}) WHERE transfer_id IS NOT NULL
+"""

@@ -39,6 +39,8 @@ CASES = {
     "release_caps": (EV.release_caps, EV.RELEASE_CAPS_SQL),
     "settlement_stats": (EV.settlement_stats, EV.SETTLEMENT_STATS_SQL),
     "event_counts": (EV.event_counts, EV.EVENT_COUNTS_SQL),
+    "audit_log": (EV.audit_log, EV.AUDIT_LOG_SQL),
+    "transfer_timeline": (EV.transfer_timeline, EV.TRANSFER_TIMELINE_SQL),
 }
 
 
