@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pesoflow.operators import audit as AU
 from pesoflow.operators import events as E
 from pesoflow.operators import ledger as L
+from pesoflow.plans import events as EV
 from pesoflow.session import new_run_dir
 from pesoflow.sources.tables import TableStore, read_input, read_input_stream
 
@@ -259,3 +260,13 @@ def transfer_saga_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_input_stream(spark, data_dir, TRANSFERS)
     run_to_end(source, _once(commits, lambda b, _: saga_batch(commits, b, accounts)), f"{root}/checkpoint")
     return commits.read("outcomes").select("seq", "admission", "final_state", "reason")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Once the whole bus has been consumed, the streamed results equal their batch forms.
+
+AUDIT_LOG_STREAM_SQL = f"""
+SELECT event_id, seq, type, topic, transfer_id, payload, occurred_at, received_at FROM ({EV.AUDIT_LOG_SQL})
+"""
+
+SETTLEMENT_STATS_STREAM_SQL = EV.SETTLEMENT_STATS_SQL

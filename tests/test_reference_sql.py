@@ -11,6 +11,7 @@ from pesoflow.plans import events as EV
 from pesoflow.plans import feeds as FD
 from pesoflow.plans import ledger as LG
 from pesoflow.plans import views as VW
+from pesoflow.streaming import jobs as SJ
 
 from conftest import normalize
 
@@ -41,6 +42,8 @@ CASES = {
     "event_counts": (EV.event_counts, EV.EVENT_COUNTS_SQL),
     "audit_log": (EV.audit_log, EV.AUDIT_LOG_SQL),
     "transfer_timeline": (EV.transfer_timeline, EV.TRANSFER_TIMELINE_SQL),
+    "audit_log_stream": (SJ.audit_log_stream, SJ.AUDIT_LOG_STREAM_SQL),
+    "settlement_stats_stream": (SJ.settlement_stats_stream, SJ.SETTLEMENT_STATS_STREAM_SQL),
 }
 
 
