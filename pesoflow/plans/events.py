@@ -237,3 +237,21 @@ SELECT transfer_id,
        event_id, type, step, occurred_at, received_at, payload
 FROM ({AUDIT_LOG_SQL}) WHERE transfer_id IS NOT NULL
 """
+
+RECONCILE_STATES_SQL = f"""
+WITH last AS (
+    SELECT transfer_id, type, payload FROM ({AUDIT_LOG_SQL}) WHERE transfer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transfer_id ORDER BY occurred_at DESC, step DESC, received_at DESC, seq DESC) = 1),
+logged AS (
+    SELECT transfer_id,
+           CASE WHEN type = 'TransferenciaCerrada'
+                THEN coalesce(CASE WHEN json_type(payload, '$.estadoFinal') = 'VARCHAR'
+                                   THEN json_extract_string(payload, '$.estadoFinal') END, 'DESCONOCIDO')
+                ELSE 'PENDIENTE' END AS log_state
+    FROM last)
+SELECT coalesce(r.transfer_id, l.transfer_id) AS transfer_id, r.state AS stored_state, l.log_state,
+       CASE WHEN l.transfer_id IS NULL THEN 'SOLO_ALMACENADA' WHEN r.transfer_id IS NULL THEN 'SOLO_EN_LOG'
+            ELSE 'ESTADO_DISTINTO' END AS issue
+FROM transfer_records r FULL OUTER JOIN logged l ON r.transfer_id = l.transfer_id
+WHERE l.transfer_id IS NULL OR r.transfer_id IS NULL OR r.state IS DISTINCT FROM l.log_state
+"""
