@@ -255,3 +255,32 @@ SELECT coalesce(r.transfer_id, l.transfer_id) AS transfer_id, r.state AS stored_
 FROM transfer_records r FULL OUTER JOIN logged l ON r.transfer_id = l.transfer_id
 WHERE l.transfer_id IS NULL OR r.transfer_id IS NULL OR r.state IS DISTINCT FROM l.log_state
 """
+
+RECONSTRUCT_STATE_SQL = f"""
+WITH f AS (
+    SELECT transfer_id, type, occurred_at, step, received_at, seq,
+           CASE WHEN json_type(payload, '$.monto') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN round(json_extract(payload, '$.monto')::DECIMAL(38,10), 2)::DECIMAL(19,2) END AS monto,
+           CASE WHEN json_type(payload, '$.procesadoPor') = 'VARCHAR' THEN json_extract_string(payload, '$.procesadoPor') END AS processor,
+           CASE WHEN json_type(payload, '$.motivo') = 'VARCHAR' THEN json_extract_string(payload, '$.motivo') END AS motivo,
+           CASE WHEN json_type(payload, '$.estadoFinal') = 'VARCHAR' THEN json_extract_string(payload, '$.estadoFinal') END AS final_state,
+           CASE WHEN json_type(payload, '$.cupoLiberado') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN json_extract(payload, '$.cupoLiberado')::DOUBLE END AS released,
+           row_number() OVER (PARTITION BY transfer_id ORDER BY occurred_at DESC, step DESC, received_at DESC, seq DESC) AS back,
+           row_number() OVER (PARTITION BY transfer_id, type IN ('TransferenciaAplicada', 'TransferenciaRechazada'), type
+                              ORDER BY occurred_at DESC, step DESC, received_at DESC, seq DESC) AS back_of_type,
+           row_number() OVER (PARTITION BY transfer_id, type IN ('TransferenciaAplicada', 'TransferenciaRechazada')
+                              ORDER BY occurred_at DESC, step DESC, received_at DESC, seq DESC) AS back_of_result
+    FROM ({AUDIT_LOG_SQL}) WHERE transfer_id IS NOT NULL)
+SELECT transfer_id,
+       max(CASE WHEN back = 1 THEN CASE type WHEN 'TransferenciaSolicitada' THEN 'PENDIENTE'
+                                             WHEN 'TransferenciaAplicada' THEN 'APLICADA_EN_CUENTAS'
+                                             WHEN 'TransferenciaRechazada' THEN 'RECHAZADA_EN_CUENTAS'
+                                             ELSE coalesce(final_state, 'DESCONOCIDO') END END) AS state,
+       max(CASE WHEN type = 'TransferenciaSolicitada' AND back_of_type = 1 THEN monto END) AS amount,
+       max(CASE WHEN type IN ('TransferenciaAplicada', 'TransferenciaRechazada') AND back_of_result = 1 THEN processor END) AS processed_by,
+       max(CASE WHEN type = 'TransferenciaRechazada' AND back_of_type = 1 THEN motivo END) AS reason,
+       coalesce(bool_or(type = 'TransferenciaCerrada' AND released > 0), false) AS compensated,
+       list(type ORDER BY occurred_at, step, received_at, seq) AS steps
+FROM f GROUP BY transfer_id
+"""

@@ -270,3 +270,5 @@ SELECT event_id, seq, type, topic, transfer_id, payload, occurred_at, received_a
 """
 
 SETTLEMENT_STATS_STREAM_SQL = EV.SETTLEMENT_STATS_SQL
+
+RECONSTRUCT_STATE_STREAM_SQL = EV.RECONSTRUCT_STATE_SQL

@@ -43,8 +43,10 @@ CASES = {
     "audit_log": (EV.audit_log, EV.AUDIT_LOG_SQL),
     "transfer_timeline": (EV.transfer_timeline, EV.TRANSFER_TIMELINE_SQL),
     "reconcile_states": (EV.reconcile_states, EV.RECONCILE_STATES_SQL),
+    "reconstruct_state": (EV.reconstruct_state, EV.RECONSTRUCT_STATE_SQL),
     "audit_log_stream": (SJ.audit_log_stream, SJ.AUDIT_LOG_STREAM_SQL),
     "settlement_stats_stream": (SJ.settlement_stats_stream, SJ.SETTLEMENT_STATS_STREAM_SQL),
+    "reconstruct_state_stream": (SJ.reconstruct_state_stream, SJ.RECONSTRUCT_STATE_STREAM_SQL),
 }
 
 
