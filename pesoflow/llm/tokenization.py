@@ -7,6 +7,7 @@ encoding of the whole text. A text with spacing for which that isn't certain is
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -16,6 +17,14 @@ import numpy as np
 CACHE_WORDS = 400_000
 
 
+#: A word with any punctuation after it but an apostrophe: two units for the tokenizers used here.
+_PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Byte-level vocabularies write a byte as the character with its number if that is visible in Latin-1, and
+#: the other bytes, in order, as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class IrregularSpacing(Exception):
     """The text can't be cut at its spaces."""
 
@@ -81,14 +90,27 @@ class IdEncoder:
         if spacing not in ("dropped", "leading"):
             raise ValueError(f"unknown spacing {spacing!r}")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.spacing, self.dtype = spacing, np.dtype(dtype)
-        self.bare = WordCache(self.whole, any_word=spacing == "dropped")
-        self.spaced = WordCache(lambda word: self.whole(" " + word))
+        self.bare = WordCache(self.word, any_word=spacing == "dropped")
+        self.spaced = WordCache(lambda word: self.word(word, " "))
         self.line_end = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def word(self, word: str, lead: str = "") -> bytes:
+        """The ids of one word, by the tokenizer's model alone if no other step of it can matter."""
+        plain = _PLAIN.fullmatch(word)
+        if plain and self.tokenizer.normalizer:
+            plain = _PLAIN.fullmatch(self.tokenizer.normalizer.normalize_str(word))
+        if not plain or not plain[1].isalpha():
+            return self.whole(lead + word)
+        units = [(lead + plain[1]).encode().decode("latin-1").translate(_BYTE_CHARS)]
+        if plain[2]:
+            units.append(plain[2])
+        return np.array([t.id for unit in units for t in self.model.tokenize(unit)], self.dtype).tobytes()
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
