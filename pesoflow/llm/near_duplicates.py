@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesoflow.llm.components import connected_components
-from pesoflow.llm.staging import staged
+from pesoflow.llm.staging import sized, staged
 from pesoflow.llm.wordcodes import BASE, U64, in_batches, mixed, occurrences, runs
 
 #: Sketches of a document, and the shingles that each one samples. Two documents with a similarity of 0.8
 #: agree in one sketch with a probability of about 0.41, so in none of 24 with one of 3 in a million.
 SKETCHES, SAMPLED = 24, 4
 
+#: Orders by which buckets choose their hubs.
+HUBS = 6
+
 
 def shingles(codes: np.ndarray, words: int) -> np.ndarray:
     """A document's shingles of `words` words in text order, repeated ones numbered; a shorter
@@ -85,11 +88,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     A class holds the documents that links connect; two documents are linked if the shingles of
     `words` words that an alignment matches are at least `similarity` of all shingles of both.
 
-    Documents with the same words count as one text from the start. Texts that agree in a sketch are
-    candidates. Each is first aligned with one hub of its bucket; then, where a bucket's texts are
-    still in several classes, members outside the bucket's largest class are aligned with all members
-    of other classes. So no link between classes is lost, and a large group of copies costs a number
-    of alignments in proportion to its size.
+    Documents with the same words count as one text from the start. Texts that agree in a sketch share a
+    bucket, and each is aligned with its bucket's hub. Buckets take their hubs by `HUBS` different
+    orders, so a text in a large group meets several hubs, while the alignments grow with the number of
+    texts and not with its square. In a bucket of two the hub is one of the two, so no pair is left out.
 
     Texts without words are alike if they are equal but for white space; a null text is empty. A row
     without doc_id takes part, but a class of only such rows has a null class_id. Repeated rows are
@@ -137,38 +139,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = staged(rows.mapInArrow(sign, "doc_id long, mark long, keys array<long>"), "sketches")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) that an alignment confirms."""
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
-        texts = staged(rows.mapInArrow(word_codes, "mark long, codes binary").join(needed, "mark", "left_semi")
-                       .dropDuplicates(["mark"]), "candidate-texts")
-        side = lambda name: texts.select(F.col("mark").alias(name), F.col("codes").alias(f"codes_{name}"))
-        return staged(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "codes_a", "codes_b")
-                      .mapInArrow(align, "a long, b long"), "near-links")
-
     member = signed.select("mark", F.explode("keys").alias("key")).distinct()
-    hubs = member.groupBy("key").agg(F.min("mark").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = staged(member.join(hubs, "key"), "buckets")
-    first = staged(buckets.where("mark <> hub").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct(),
-                   "hub-pairs")
-    links = linked(first)
+    order = F.xxhash64("mark", F.pmod("key", F.lit(HUBS)))
+    hubs = (member.groupBy("key").agg(F.min_by("mark", order).alias("hub"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
+    pairs = staged(member.join(hubs, "key").where("mark <> hub")
+                   .select(F.least("hub", "mark").alias("a"), F.greatest("hub", "mark").alias("b")).distinct(), "hub-pairs")
+    needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct(), "candidates")
+    texts = staged(rows.mapInArrow(word_codes, "mark long, codes binary").join(sized(needed), "mark", "left_semi")
+                   .dropDuplicates(["mark"]), "candidate-texts")
+    side = lambda name: texts.select(F.col("mark").alias(name), F.col("codes").alias(f"codes_{name}"))
+    links = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "codes_a", "codes_b")
+             .mapInArrow(align, "a long, b long"))
     found = connected_components(links, "a", "b")
-
-    placed = (buckets.join(found, buckets["mark"] == found["node"], "left")
-              .select("key", "mark", F.coalesce("component", "mark").alias("component")))
-    largest = (placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                   F.count("*").alias("classes")).where("classes > 1").drop("classes"))
-    mixed_buckets = placed.join(largest, "key")
-    outside = mixed_buckets.where("component <> largest").select("key", F.col("mark").alias("x"), F.col("component").alias("own"))
-    across = (outside.join(mixed_buckets.select("key", "mark", "component"), "key").where("own <> component")
-              .select(F.least("x", "mark").alias("a"), F.greatest("x", "mark").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    across = staged(across, "cross-pairs")
-    if not across.isEmpty():
-        links = links.unionByName(linked(across))
-        found = connected_components(links, "a", "b")
-
     of_row = (signed.select("doc_id", "mark").join(found, F.col("mark") == F.col("node"), "left")
               .select("doc_id", F.coalesce("component", "mark").alias("component")))
     classes = of_row.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Mapping
 from functools import lru_cache
 
 import numpy as np
 
 #: Words an encoder remembers before it starts afresh, about 200 bytes each.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 
 #: A word with any punctuation after it but an apostrophe: two units for the tokenizers used here.
@@ -92,6 +93,9 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.spacing, self.dtype = spacing, np.dtype(dtype)
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.byte_lead = {"": "", " ": " ".translate(_BYTE_CHARS)}
+        self.marks: dict[str, list[int]] = {}
         self.bare = WordCache(self.word, any_word=spacing == "dropped")
         self.spaced = WordCache(lambda word: self.word(word, " "))
         self.line_end = self.whole("\n")
@@ -101,15 +105,21 @@ class IdEncoder:
 
     def word(self, word: str, lead: str = "") -> bytes:
         """The ids of one word, by the tokenizer's model alone if no other step of it can matter."""
+        if word.isascii() and word.isalpha():
+            unit = self.byte_lead[lead] + (word.lower() if self.lowers else word)
+            return array(self.dtype.char, [t.id for t in self.model.tokenize(unit)]).tobytes()
         plain = _PLAIN.fullmatch(word)
         if plain and self.tokenizer.normalizer:
             plain = _PLAIN.fullmatch(self.tokenizer.normalizer.normalize_str(word))
         if not plain or not plain[1].isalpha():
             return self.whole(lead + word)
-        units = [(lead + plain[1]).encode().decode("latin-1").translate(_BYTE_CHARS)]
+        unit = (lead + plain[1]).encode().decode("latin-1").translate(_BYTE_CHARS)
+        ids = [t.id for t in self.model.tokenize(unit)]
         if plain[2]:
-            units.append(plain[2])
-        return np.array([t.id for unit in units for t in self.model.tokenize(unit)], self.dtype).tobytes()
+            if plain[2] not in self.marks:
+                self.marks[plain[2]] = [t.id for t in self.model.tokenize(plain[2])]
+            ids += self.marks[plain[2]]
+        return array(self.dtype.char, ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
