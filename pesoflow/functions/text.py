@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 # Scale used to keep a feed amount exactly as written until the rules have looked at it;
 # money columns are narrowed to decimal(19,2) only on output.
-EXACT = "decimal(38,10)"
+EXACT = "decimal(38,18)"
 MONEY = "decimal(19,2)"
 
 _DECIMAL_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _INTEGER_RE = r"^[+-]?[0-9]+$"
-# A comma is a separator when an even number of double quotes follows it to the end of the line,
-# i.e. when it is not inside a quoted cell.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that separates cells while a line is being split.
+_SEPARATOR = "\x01"
 _YMD_RE = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})$"
 _DMY_RE = r"^([0-9]{2})([-/])([0-9]{2})\2([0-9]{4})$"
 
@@ -34,13 +33,16 @@ def blank_to_null(c: Column) -> Column:
 
 
 def split_quoted(line: Column) -> Column:
-    """Cells of a CSV line split at commas outside double quotes.
+    """Cells of a CSV line split at commas outside double quotes, that is after an even number of them.
 
     Each cell is trimmed, loses one pair of enclosing quotes (a doubled quote inside is one quote)
     and is trimmed again; empty gives null. The per-cell work runs in `transform` lambdas so the
     split is evaluated once per line.
     """
-    trimmed = F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), trim_ws)
+    marked = F.array_join(F.transform(
+        F.split(line, '"', -1),
+        lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _SEPARATOR)).otherwise(part)), '"')
+    trimmed = F.transform(F.split(marked, _SEPARATOR, -1), trim_ws)
     return F.transform(trimmed, _unquote_trimmed)
 
 

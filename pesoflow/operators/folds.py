@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from pesoflow.functions.text import MONEY
 from pesoflow.session import checkpoint_root
 
-MAX_ROUNDS = 500
-
 # The fold functions travel to the Python workers by value, so executors need no installed copy
 # of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -116,7 +114,7 @@ def fold_legs(legs: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def settle_in_order(
-    ops: DataFrame, accounts: DataFrame, order: Sequence[str], max_rounds: int = MAX_ROUNDS
+    ops: DataFrame, accounts: DataFrame, order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, int]:
     """Decide debits and transfers in `order` against shared running balances.
 
@@ -160,8 +158,6 @@ def settle_in_order(
     rounds = 1
     while changed.count() > 0:
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"ledger did not settle within {max_rounds} rounds")
         receivers = credit.join(changed, "op_id", "left_semi").select("account_id").distinct()
         touched = receivers.join(at_risk, "account_id", "left_anti")
         funded_touched = touched if funded_touched is None else funded_touched.unionByName(touched)

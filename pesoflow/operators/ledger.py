@@ -205,7 +205,7 @@ def _settlement_static(ops: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def run_saga(
     requests: DataFrame, accounts: DataFrame | None, cap: str = DAILY_CAP, zone: str = LOCAL_ZONE,
-    max_rounds: int = FO.MAX_ROUNDS, prior_keys: DataFrame | None = None,
+    prior_keys: DataFrame | None = None,
     prior_reserved: DataFrame | None = None,
 ) -> tuple[DataFrame, int, DataFrame | None]:
     """Admission (replays, screening, daily cap) and, when `accounts` is given, immediate settlement
@@ -242,8 +242,6 @@ def run_saga(
     rounds = 0
     while True:
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"transfer admission did not settle within {max_rounds} rounds")
         accepted_prev = state.where("accepted").select("seq")
         rep = replays(req, accepted_prev, prior_keys)
         eligible = req.where(F.col("screen") == "OK").join(rep, "seq", "left_anti").join(

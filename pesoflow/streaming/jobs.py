@@ -80,7 +80,10 @@ class BatchCommits:
 
     def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write `df` as a new segment of an append-only table; segments of uncommitted attempts
-        stay invisible because only committed segment folders are read."""
+        stay invisible because only committed segment folders are read. Without rows there is no file
+        to read a schema from, so no segment is written."""
+        if df.isEmpty():
+            return df
         path = f"{self.store.root}/{table}/segment={self._batch:012d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:

@@ -50,6 +50,25 @@ def test_quoted_cells_cell_count_and_first_failure(spark):
     assert out[6]["id"] is None and out[6]["date"] is None
 
 
+def test_lines_with_very_many_quotes_and_commas(spark):
+    doubled, commas = '""' * 5000, "," * 20000
+    lines = feed_lines(spark, {"m.csv": [
+        "cuenta_id,fecha,transaccion,monto,descripcion", f'1,2024-01-05,compra,5,"{doubled}"', f'2,2024-01-05,compra,5,"{commas}"',
+        '3,2024-01-05,compra,5,tubo 5" largo', f"4,2024-01-05,compra,5{commas}", ' 5 ,"2024-01-05" , compra,"5","a ""b"", c" ',
+        "6,2024-01-05,compra,0.00000000001,",
+    ]})
+    out = by_line(C.parse_movements(lines))
+    assert out[2]["description"] == '"' * 5000 and out[3]["description"] == commas
+    assert out[4]["description"] == 'tubo 5" largo' and out[5]["reason"] == "CELDAS"
+    assert out[6]["read_ok"] and out[6]["description"] == 'a "b", c'
+    assert out[7]["read_ok"] and out[7]["description"] is None
+
+
+def test_an_amount_below_any_cent_is_still_positive(spark):
+    lines = feed_lines(spark, {"a.csv": [TXN_HEADER, "1,2024-01-01,0.00000000001,debito"]})
+    assert by_line(C.validate_transactions(C.parse_transactions(lines)))[2]["outcome"] == "kept"
+
+
 def test_strict_split_agrees_with_a_plain_csv_reader(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/movement_lines.parquet")
     parsed = C.parse_movements(lines).where("read_ok").select("line", "description").collect()
