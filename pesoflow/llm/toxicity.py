@@ -84,9 +84,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
             for first, n, text, codes in restored_features(batch.column("text").to_pylist(), restorer):
-                pairs = np.unique(np.rec.fromarrays([codes, text]))
-                code, at, times = np.unique(pairs.f0, return_inverse=True, return_counts=True)
-                positive = np.bincount(at, toxic[first + pairs.f1], minlength=len(code)).astype(np.int64)
+                order = np.lexsort((text, codes))
+                text, codes = text[order], codes[order]
+                new = np.ones(len(codes), bool)
+                new[1:] = (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])
+                code, at, times = np.unique(codes[new], return_inverse=True, return_counts=True)
+                positive = np.bincount(at, toxic[first + text[new]], minlength=len(code)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(positive), pa.array(times)],
                                                  ["code", "positive", "n"])
 
@@ -104,11 +107,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
             toxic = batch.column("toxic").to_pylist()
             for first, n, text, codes in restored_features(batch.column("text").to_pylist(), restorer):
                 text, at = known(features, text, codes)
-                held = [np.unique(at[text == i]) for i in range(n)]
+                width = max(1, len(features))
+                pairs = np.unique(text * width + at)
+                held = np.split(pairs % width, np.searchsorted(pairs // width, np.arange(1, n)))
                 yield pa.RecordBatch.from_arrays([pa.array(toxic[first:first + n], pa.int32()), pa.array(held, pa.list_(pa.int64()))],
                                                  ["toxic", "held"])
 
-    seen = sample.mapInArrow(present, "toxic int, held array<long>").orderBy("toxic", "held").collect()
+    seen = sorted(sample.mapInArrow(present, "toxic int, held array<long>").collect())
     x = np.zeros((len(seen), len(features)), np.float32)
     for row, r in zip(x, seen):
         row[r.held] = 1
