@@ -77,6 +77,10 @@ EVENT_COLUMNS = [
 ]
 
 
+#: A full date and time with its offset; anything less would depend on the day or the session's time zone.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Adds `_p` (parsed payload) and `cause`: null when the message decodes, else why it does not."""
     staged = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
@@ -98,7 +102,7 @@ def decoded_columns(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         "seq", "type",
         F.col("_p.eventoId").alias("event_id"),
         F.col("_p.transferenciaId").alias("transfer_id"),
-        F.col("_p.ocurridoEn").try_cast("timestamp").alias("occurred_at"),
+        F.when(F.col("_p.ocurridoEn").rlike(ISO_INSTANT), F.col("_p.ocurridoEn").try_cast("timestamp")).alias("occurred_at"),
     ]
     for name, (wire, types) in _FIELDS.items():
         cols.append(F.when(t.isin(types), F.col(f"_p.{wire}")).alias(name))

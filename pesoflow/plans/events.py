@@ -25,27 +25,41 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.dead_letters(read_input(spark, data_dir, MESSAGES))
+    """Messages that can't be consumed, put into a quarantine table."""
+    store = TableStore(spark, new_run_dir(spark, "dead-letters"))
+    return store.append_new("quarantine", E.dead_letters(read_input(spark, data_dir, MESSAGES)), "seq")
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.encode_events(read_input(spark, data_dir, RECORDS))
+    """Outbound messages of all stored transfers, put into a table that takes each event id once."""
+    store = TableStore(spark, new_run_dir(spark, "outbound-events"))
+    return store.append_new("outbound", E.encode_events(read_input(spark, data_dir, RECORDS)), "event_id")
 
 
-def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.audit_log(events(spark, data_dir))
 
 
+def append_audit_log(store: TableStore, log: DataFrame) -> DataFrame:
+    """Append the events that the stored log lacks, in one folder per event date; returns the whole log."""
+    dated = log.withColumn("event_date", F.to_date("occurred_at"))
+    return store.append_new("audit_log", dated, "event_id", partition_by=("event_date",)).select(*log.columns)
+
+
+def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return append_audit_log(TableStore(spark, new_run_dir(spark, "audit-log")), logged_events(spark, data_dir))
+
+
 def transfer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AU.transfer_timeline(audit_log(spark, data_dir))
+    return AU.transfer_timeline(logged_events(spark, data_dir))
 
 
 def reconstruct_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AU.reconstruct_state(audit_log(spark, data_dir))
+    return AU.reconstruct_state(logged_events(spark, data_dir))
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AU.event_counts(audit_log(spark, data_dir))
+    return AU.event_counts(logged_events(spark, data_dir))
 
 
 def reconcile_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +70,24 @@ def closed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.close_transfers(read_input(spark, data_dir, RECORDS), events(spark, data_dir))
 
 
+def run_close_transfers(store: TableStore, records: DataFrame, results: DataFrame) -> DataFrame:
+    """Close the stored transfers, or `records` on the first run, and queue a Closed event per change.
+
+    Events are queued before the transfers change and each event id is taken once, so a run that dies
+    between the two writes is completed by the next one.
+    """
+    stored = store.read("transfers")
+    closed = store.publish("closing", E.close_transfers(records if stored is None else stored, results))
+    latest = closed.withColumn("updated_at", F.greatest("updated_at", "closed_at"))
+    queued = E.encode_events(latest.where("changed")).where(F.col("type") == E.CLOSED)
+    store.append_new("closed_events", queued, "event_id")
+    store.publish("transfers", latest.select(*records.columns))
+    return closed.select("transfer_id", "state", "reason", "closing_event_id", "changed")
+
+
 def close_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closed_transfers(spark, data_dir).select("transfer_id", "state", "reason", "closing_event_id", "changed")
+    store = TableStore(spark, new_run_dir(spark, "close-transfers"))
+    return run_close_transfers(store, read_input(spark, data_dir, RECORDS), events(spark, data_dir))
 
 
 def release_caps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +132,8 @@ def run_outbox_publish(store: TableStore, outbox: DataFrame) -> DataFrame:
         pending.select("event_id", "topic", "type", "transfer_id", "payload", "created_at"),
     )
     outbound = batch.drop("created_at") if sent is None else sent.unionByName(batch.drop("created_at"))
-    store.publish("outbound", outbound)
-    marked = current.join(batch.select("event_id", F.lit(True).alias("_sent")), "event_id", "left").select(
+    outbound = store.publish("outbound", outbound)
+    marked = current.join(outbound.select("event_id", F.lit(True).alias("_sent")), "event_id", "left").select(
         *[
             F.when(F.col("_sent") & F.col("published_at").isNull(), F.current_timestamp()).otherwise(F.col("published_at")).alias(c)
             if c == "published_at"

@@ -1,7 +1,7 @@
 """Named queries over the three raw feeds: strict parsing, rules, lenient loads, metrics, gate, rejects.
 
-Each query takes the Spark session and the folder holding the input tables and returns a lazy
-DataFrame with the query's columns.
+Each query takes the Spark session and the folder holding the input tables and returns a DataFrame
+with the query's columns.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pesoflow.operators import analytics as A
 from pesoflow.operators import cleansing as C
 from pesoflow.operators import quality as Q
-from pesoflow.sources.tables import latest_per_key, read_input
+from pesoflow.session import new_run_dir
+from pesoflow.sources.tables import TableStore, latest_per_key, read_input
 
 TXN_LINES = "txn_lines"
 ACCOUNT_LINES = "account_lines"
@@ -136,9 +137,13 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects of all three strict loads, also written as fully quoted CSV."""
+    store = TableStore(spark, new_run_dir(spark, "reject-log"))
     checked = checked_feeds(spark, data_dir)
     rows = checked["transactions"].unionByName(checked["accounts"]).unionByName(checked["movements"])
-    return Q.reject_log(rows)
+    log = store.publish("rejects", Q.reject_log(rows))
+    store.publish_csv("reject_log", log)
+    return log
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pesoflow.operators import analytics as S
 from pesoflow.plans import feeds as P
+from pesoflow.session import new_run_dir
+from pesoflow.sources.tables import TableStore
 
 
 def annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +19,11 @@ def statement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.statement_report(annual_statements(spark, data_dir))
+    """The lines of the annual report, also written as one text file."""
+    store = TableStore(spark, new_run_dir(spark, "statement-report"))
+    report = store.publish("report_lines", S.statement_report(annual_statements(spark, data_dir)))
+    S.write_report(report, f"{store.root}/statement_report")
+    return report
 
 
 def accrue_interest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,24 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    def append_new(self, name: str, rows: DataFrame, key: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append the rows whose `key` the table doesn't hold yet and return the whole table.
+
+        Stored files are never rewritten, and a rerun, also one after a write that died, adds only what
+        is missing. `key` must be unique within `rows`.
+        """
+        path = f"{self.root}/{name}/appended"
+        schema = rows.schema
+        fs, folder = _fs(self.spark, path)
+        if fs.exists(folder):
+            stored = self.spark.read.schema(schema).parquet(path)
+            rows = rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+        if partition_by:
+            rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        else:
+            rows.write.mode("append").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
     def publish_csv(self, name: str, df: DataFrame) -> str:
         """Write `df` as the next version of `name` in fully quoted CSV (inner quotes doubled)."""
         target = self._next_path(name)
