@@ -20,6 +20,9 @@ CACHE_WORDS = 1_000_000
 
 #: A word with any punctuation after it but an apostrophe: two units for the tokenizers used here.
 _PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Latin letters that keep to one character in lower case, and a word of them with such punctuation.
+_LATIN = "".join(c for c in map(chr, range(65, 0x250)) if c.isalpha() and len(c.lower()) == 1 and c not in "ªº")
+_LATIN_WORD = re.compile(f"([{_LATIN}]+)([!-&(-/:-@\\[-^`{{-~]*)").fullmatch
 #: Byte-level vocabularies write a byte as the character with its number if that is visible in Latin-1, and
 #: the other bytes, in order, as the characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -93,9 +96,13 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.spacing, self.dtype = spacing, np.dtype(dtype)
-        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        normalizer = self.tokenizer.normalizer
+        letters = normalizer.normalize_str(_LATIN) if normalizer else _LATIN
+        self.lowers = letters != _LATIN
+        #: Whether the normalizer does no more to Latin letters than put them in lower case.
+        self.keeps_latin = letters in (_LATIN, _LATIN.lower())
         self.byte_lead = {"": "", " ": " ".translate(_BYTE_CHARS)}
-        self.marks: dict[str, list[int]] = {}
+        self.marks = WordCache(self.unit, any_word=True)
         self.bare = WordCache(self.word, any_word=spacing == "dropped")
         self.spaced = WordCache(lambda word: self.word(word, " "))
         self.line_end = self.whole("\n")
@@ -103,23 +110,28 @@ class IdEncoder:
     def whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def unit(self, word: str, lead: str = "") -> bytes:
+        """The ids of letters or marks that the tokenizer's model always sees as one unit."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array(self.dtype.char, [t.id for t in self.model.tokenize(self.byte_lead[lead] + word)]).tobytes()
+
     def word(self, word: str, lead: str = "") -> bytes:
         """The ids of one word, by the tokenizer's model alone if no other step of it can matter."""
-        if word.isascii() and word.isalpha():
-            unit = self.byte_lead[lead] + (word.lower() if self.lowers else word)
-            return array(self.dtype.char, [t.id for t in self.model.tokenize(unit)]).tobytes()
+        latin = _LATIN_WORD(word) if self.keeps_latin else None
+        if latin:
+            stem, marks = latin.groups()
+            small = stem.lower() if self.lowers else stem
+            if small is word or small == word:
+                return self.unit(word, lead)
+            ids = (self.spaced if lead else self.bare)[small]
+            return ids + self.marks[marks] if marks else ids
         plain = _PLAIN.fullmatch(word)
         if plain and self.tokenizer.normalizer:
             plain = _PLAIN.fullmatch(self.tokenizer.normalizer.normalize_str(word))
         if not plain or not plain[1].isalpha():
             return self.whole(lead + word)
-        unit = (lead + plain[1]).encode().decode("latin-1").translate(_BYTE_CHARS)
-        ids = [t.id for t in self.model.tokenize(unit)]
-        if plain[2]:
-            if plain[2] not in self.marks:
-                self.marks[plain[2]] = [t.id for t in self.model.tokenize(plain[2])]
-            ids += self.marks[plain[2]]
-        return array(self.dtype.char, ids).tobytes()
+        return self.unit(plain[1], lead) + (self.marks[plain[2]] if plain[2] else b"")
 
     def encode(self, text: str) -> bytes:
         if not text:
