@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from pesoflow.llm.components import connected_components
 from pesoflow.llm.staging import staged
 
-#: Vectors that the cells are fitted on, the most cells, and the vectors that a cell should hold.
-FITTED_ROWS, MOST_CELLS, CELL_ROWS = 20_000, 4_096, 2_000
-#: Vectors of a cell that meet in one task at a time.
-BLOCK_ROWS = 1_000
+#: Vectors that the cells are fitted on, the most cells, and the vectors of one label that a cell should hold.
+FITTED_ROWS, MOST_CELLS, CELL_ROWS = 20_000, 4_096, 4_000
+#: Vectors of a cell and label that meet in one task at a time, and those of them multiplied at once.
+BLOCK_ROWS, SLICE_ROWS = 4_000, 250
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -64,13 +65,13 @@ def near_vectors(table: DataFrame, cosine: float = 0.93) -> DataFrame:
                           and forall(embedding, x -> x is not null and abs(x) < double('infinity'))""")
     distinct = staged(sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("low"), F.count("*").alias("weight"))
                       .withColumn("width", F.size("embedding")), "distinct-vectors")
-    total = distinct.count()
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     fitted = distinct.orderBy(F.xxhash64("low", "label")).limit(FITTED_ROWS).select("embedding", "width").toArrow()
     centres: dict[int, np.ndarray] = {}
     for width in set(fitted.column("width").to_pylist()):
         _, vectors = unit_rows(fitted.column("embedding"), width)
         if len(vectors):
-            cells = min(MOST_CELLS, math.ceil(total / CELL_ROWS), len(vectors))
+            cells = min(MOST_CELLS, math.ceil(largest / CELL_ROWS), len(vectors))
             centres[width] = spherical_kmeans(vectors, cells)
     shared = table.sparkSession.sparkContext.broadcast(centres)
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
@@ -104,14 +105,19 @@ def near_vectors(table: DataFrame, cosine: float = 0.93) -> DataFrame:
     meetings = (blocked.where("home").select(*payload, F.col("own").alias("x"), F.col("met").alias("y"), F.lit(True).alias("host"))
                 .unionByName(blocked.select(*payload, F.col("met").alias("x"), F.col("own").alias("y"), F.lit(False).alias("host"))))
 
-    def compare(group: pa.Table) -> pa.Table:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
         host, low, weight = (group.column(c).to_numpy() for c in ("host", "low", "weight"))
         vectors = np.frombuffer(b"".join(group.column("vector").to_pylist())).reshape(len(host), -1)
-        hosts, guests = np.flatnonzero(host), np.flatnonzero(~host)
-        p, q = np.nonzero(vectors[hosts] @ vectors[guests].T >= cosine)
-        p, q = hosts[p], guests[q]
-        other = low[p] != low[q]
-        return pa.table({"a": low[p[other]], "b": low[q[other]], "weight": weight[q[other]]})
+        guests = np.flatnonzero(~host)
+        across = vectors[guests].T
+        hosts = np.flatnonzero(host)
+        for first in range(0, len(hosts), SLICE_ROWS):
+            p, q = np.nonzero(vectors[hosts[first:first + SLICE_ROWS]] @ across >= cosine)
+            p, q = hosts[first + p], guests[q]
+            other = low[p] != low[q]
+            yield pa.RecordBatch.from_arrays([pa.array(low[p[other]]), pa.array(low[q[other]]), pa.array(weight[q[other]])],
+                                             ["a", "b", "weight"])
 
     links = staged(meetings.groupBy("label", "cell", "x", "y").applyInArrow(compare, "a long, b long, weight long"), "vector-links")
     direct = links.groupBy(F.col("a").alias("low")).agg(F.sum("weight").alias("others"))
