@@ -13,7 +13,8 @@ from pesoflow.session import new_run_dir
 
 # Made-up texts: irregular spacing, special strings, other scripts, empty, null, repeated and long.
 TEXTS = ["İstanbul ΣΑΣ straße", "don't we'll 's x", "a  b\t c\n\n d \n", "<|endoftext|> a<|endoftext|>b </s>", "x² Ⅷ ½ 3rd",
-         "中文 текст, हिन्दी", "", "  ", "\n", None, "foo_bar (hello) \"q\"", "a▁b ▁ c▁", "same text", "same text", "word " * 9000]
+         "中文 текст, हिन्दी", "", "  ", "\n", None, "foo_bar (hello) \"q\"", "a▁b ▁ c▁", "same text", "same text",
+         "Haus, HAUS! haus É. élan; ŉ, Ǆa ªb cº, ſs. क़, IT'S (x)", "word " * 9000]
 
 
 def path(name: str) -> str:

@@ -47,6 +47,7 @@ def test_a_model_without_labels_scores_alike(spark, documents):
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_ROWS", 40)
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 15)
+    monkeypatch.setattr(vectors, "SLICE_ROWS", 4)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 8))
     rows = [(i, (centres[i % 30] + rng.normal(size=8) * 0.25).tolist(), i % 3) for i in range(300)]
