@@ -43,13 +43,18 @@ def canonical(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, number | unit | name
 
 
-def windows(found: Words, i: int, codes: np.ndarray, slots: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and codes of the windows of `length` words of text `i` of which half or more are no placeholders."""
+def windows(found: Words, i: int, codes: np.ndarray, slots: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and codes of the windows of `length` words of text `i`, and whether a code is of the real words.
+
+    Each window has a code of its real words, so that an exact copy is found whatever it is made of. A
+    window of which half or more are no placeholders also has the code of its template.
+    """
     a, b = found.bounds[i], found.bounds[i + 1]
-    grams = runs(codes[a:b], length)
+    real = mixed(runs(found.codes[a:b], length) ^ NUMBER)
     filled = np.concatenate([[0], np.cumsum(slots[a:b])])
-    at = np.flatnonzero(filled[length:] - filled[:-length] <= length // 2) if len(grams) else np.zeros(0, np.int64)
-    return at, grams[at]
+    at = np.flatnonzero(filled[length:] - filled[:-length] <= length // 2) if len(real) else np.zeros(0, np.int64)
+    return (np.concatenate([at, np.arange(len(real))]), np.concatenate([runs(codes[a:b], length)[at], real]),
+            np.arange(len(at) + len(real)) >= len(at))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, length: int = 8, coverage: float = 0.3) -> DataFrame:
@@ -58,7 +63,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, length: int =
     number, name or unit differs from the item's).
 
     Both sides are reduced to templates: numbers, units and names become typed placeholders, and each
-    window of `length` consecutive words is hashed and joined. Windows count for an item only if they
+    window of `length` consecutive words is hashed and joined. Windows that are mostly placeholders
+    match by their real words only. Windows count for an item only if they
     lie in the document as they do in the item, and only if the document fills the item's placeholders
     consistently: one value of the item always has one value in the document. An item is held if
     `coverage` or more of its windows count.
@@ -69,16 +75,19 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, length: int =
     """
 
     def parts(texts: list[str | None], lengths) -> list[tuple]:
-        """(text's number, window's position, its code, the placeholders' values) of all windows."""
+        """(text's number, windows' length, positions and codes, the text's words, which of them fill
+        placeholders) of all texts, for templates and for real words, whose only placeholders are numbers."""
         rows = []
         for first, found in in_batches(texts):
             codes, slots = canonical(found)
             for i in range(len(found.bounds) - 1):
                 own = found.of(i)
-                filled = slots[found.bounds[i]:found.bounds[i + 1]]
+                span = slice(found.bounds[i], found.bounds[i + 1])
+                filled, numbers = slots[span], codes[span] == NUMBER
                 for k in lengths(len(own)):
-                    at, grams = windows(found, i, codes, slots, k)
-                    rows.append((first + i, k, at, grams, own, filled))
+                    at, grams, real = windows(found, i, codes, slots, k)
+                    rows.append((first + i, k, at[~real], grams[~real], own, filled))
+                    rows.append((first + i, k, at[real], grams[real], own, numbers))
         return rows
 
     def as_batch(ids, rows, name):
