@@ -67,7 +67,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, length: int =
     match by their real words only. Windows count for an item only if they
     lie in the document as they do in the item, and only if the document fills the item's placeholders
     consistently: one value of the item always has one value in the document. An item is held if
-    `coverage` or more of its windows count.
+    `coverage` or more of its windows count; one that a document repeats counts once.
 
     An item of fewer than `length` words is one window as long as itself. Items without words, null
     texts and rows without doc_id or item_id match nothing. Repeated rows give the rows of one; other
@@ -142,9 +142,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, length: int =
               .groupBy(*place, "s.item_slots").agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
               .groupBy(*place).agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
                                    F.bool_or(F.col("low") != F.col("item_slots")).alias("differs")))
-    return (matches.groupBy(*place).agg(F.countDistinct("item_at").alias("n")).join(values, place, "left")
-            .where(F.coalesce("consistent", F.lit(True)))
-            .groupBy("doc_id", "item_id").agg(F.sum("n").alias("n"), F.bool_or(F.coalesce("differs", F.lit(False))).alias("reworded"))
+    return (matches.join(values, place, "left").where(F.coalesce("consistent", F.lit(True)))
+            .groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n"), F.bool_or(F.coalesce("differs", F.lit(False))).alias("reworded"))
             .join(sized(staged(totals, "item-totals")), "item_id")
-            .select("doc_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType).alias("item_id"), F.least(F.lit(1.0), F.col("n") / F.col("windows")).alias("covered"), "reworded")
+            .select("doc_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType).alias("item_id"), (F.col("n") / F.col("windows")).alias("covered"), "reworded")
             .where(F.col("covered") >= coverage))
