@@ -7,10 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesoflow.llm import decontamination, line_templates, near_duplicates, packing, passages, token_counts, token_files, toxicity, vectors, warc
+from pesoflow.llm import (
+    collocations, decontamination, line_templates, near_duplicates, packing, passages, token_counts, token_files, toxicity,
+    url_filters, vectors, warc, whitening,
+)
 from pesoflow.session import new_run_dir
 from pesoflow.sources.tables import read_input
 
+#: Which hosts and paths are allowed or blocked whatever the classifier finds.
+URL_RULES = [
+    url_filters.Rule("allow", "com", "/"),
+    url_filters.Rule("block", "example.com", "/en/"),
+    url_filters.Rule("allow", "www.example.com", "/en/"),
+    url_filters.Rule("block", "net", "/es/"),
+    url_filters.Rule("block", "net", "/fr/"),
+]
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 
@@ -95,3 +106,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda uri: F.regexp_extract(uri, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language, of phrases that occur 100 times."""
+    return collocations.collocations(read_input(spark, data_dir, "documents"))
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed or blocked, and by which rule."""
+    model = url_filters.fit(url_filters.labelled_urls(spark))
+    return url_filters.judged_urls(read_input(spark, data_dir, "pages"), "page_id", URL_RULES, model)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding vector."""
+    return whitening.whitened(read_input(spark, data_dir, "embeddings"), "vec_id", "embedding")

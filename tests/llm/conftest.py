@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
 DOCUMENTS = "doc_id long, text string, lang string, check string, codes string, n_chars long"
 
 
-def prose(seed: int, words: int) -> list[str]:
-    """Invented words, the same for the same seed."""
-    rng = random.Random(seed)
-    return ["".join(rng.choice(("ta", "re", "mi", "lo", "sun", "ke", "dra")) for _ in range(rng.randint(2, 4))) for _ in range(words)]
-
-
 @pytest.fixture
 def documents(spark):
     """Builds documents from (doc_id, text) pairs, with further columns whose names operators use too."""

@@ -7,7 +7,7 @@ import hashlib
 import random
 
 import numpy as np
-from conftest import prose
+from invented import prose
 
 from pesoflow.llm import toxicity, vectors, warc
 from pesoflow.llm.disguises import Restorer, character_model
