@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
 import tempfile
 
@@ -36,32 +34,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def normalize(value):
-    """Comparable form of a result value from Spark or DuckDB."""
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, decimal.Decimal):
-        return value.normalize()
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if hasattr(value, "asDict"):
-        return normalize(tuple(value))
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
-
-
-def feed_lines(spark, files: dict[str, list[str]]):
-    """A feed table (file_name, line_no, line) from lines per file, numbered from 1."""
-    rows = [(name, i + 1, text) for name, lines in files.items() for i, text in enumerate(lines)]
-    return spark.createDataFrame(rows, "file_name string, line_no int, line string")

@@ -12,7 +12,7 @@ from pesoflow.operators import analytics as A
 from pesoflow.operators import cleansing as C
 from pesoflow.operators import quality as Q
 
-from conftest import feed_lines
+from comparing import feed_lines
 
 TXN_HEADER = "id,fecha,monto,tipo"
 ACC_HEADER = "cuenta_id,nombre,saldo,edad,tipo"

@@ -13,7 +13,7 @@ from pesoflow.plans import ledger as LG
 from pesoflow.plans import views as VW
 from pesoflow.streaming import jobs as SJ
 
-from conftest import normalize
+from comparing import normalize
 
 CASES = {
     "lenient_transactions": (FD.lenient_transactions, FD.LENIENT_TRANSACTIONS_SQL),

@@ -17,7 +17,7 @@ from pesoflow.plans import jobs as J
 from pesoflow.sources.tables import TableStore
 from pesoflow.streaming import jobs as SJ
 
-from conftest import feed_lines, rows_of
+from comparing import feed_lines, rows_of
 
 ACC = "account_id bigint, holder_name string, age int, account_type string, balance decimal(19,2)"
 MOV = "file_name string, line_no int, account_id bigint, date date, type string, amount decimal(19,2), description string"
