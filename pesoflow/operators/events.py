@@ -126,16 +126,16 @@ def _iso(ts: F.Column) -> F.Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
-def _event_id(transfer_id: F.Column, kind: str) -> F.Column:
-    """Stable event id derived from its cause (transfer and event type), shaped like a UUID."""
-    h = F.sha2(F.concat_ws("|", F.lit(kind), transfer_id), 256)
+def stable_id(cause: F.Column, kind: str) -> F.Column:
+    """An id derived from its cause, such as a transfer and the type of its event, shaped like a UUID."""
+    h = F.sha2(F.concat_ws("|", F.lit(kind), cause), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
 def encode_events(records: DataFrame) -> DataFrame:
     """Outbound messages for stored transfers: Requested for each, Closed for each finished one."""
-    req_id = _event_id(F.col("transfer_id"), REQUESTED)
+    req_id = stable_id(F.col("transfer_id"), REQUESTED)
     requested = records.select(
         "transfer_id", F.lit(REQUESTED).alias("type"), F.lit(TOPICS[REQUESTED]).alias("topic"),
         req_id.alias("event_id"),
@@ -146,7 +146,7 @@ def encode_events(records: DataFrame) -> DataFrame:
         ), {"ignoreNullFields": "false"}).alias("payload"),
     )
     done = records.where(F.col("state").isin("COMPLETADA", "RECHAZADA"))
-    close_id = _event_id(F.col("transfer_id"), CLOSED)
+    close_id = stable_id(F.col("transfer_id"), CLOSED)
     closed = done.select(
         "transfer_id", F.lit(CLOSED).alias("type"), F.lit(TOPICS[CLOSED]).alias("topic"),
         close_id.alias("event_id"),

@@ -1,8 +1,8 @@
 """Ledger decisions: ATM withdrawals, transfer admission under a daily cap, settlement and the saga.
 
-Static rules are column expressions. Order-dependent rules run as folds (see `folds`): per account
-for withdrawals, per (origin, local day) for the cap, and a fixed point across accounts when a
-transfer's credit can fund a later debit. Requests are read once per `seq`.
+Static rules are column expressions. Rules that depend on earlier requests (funds, the daily cap, keys and sessions
+that work once) are decided together, for all accounts and both channels, by `decisions.decide`. Requests are read once
+per `seq`.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pesoflow.operators import folds as FO
+from pesoflow.functions.text import MONEY
+from pesoflow.operators.decisions import OPERATION, Decided, decide
 from pesoflow.operators.events import APPLIED, REJECTED, REQUESTED, TOPICS
+from pesoflow.sources.tables import staged
 
 NOTE_SIZE = 10000
 ATM_CEILING = 200000
@@ -52,15 +54,41 @@ def _balance_rule(amount: F.Column) -> F.Column:
     )
 
 
+def _operations(df: DataFrame, **columns: F.Column) -> DataFrame:
+    """Operations for `decide`. Columns not given are null; `op_id` tells withdrawals from transfers of the same seq."""
+    types = {"other": "bigint", "opening": MONEY, "once": "string", "refusal": "string", "cap_day": "date", "cap": MONEY, "unsettled": "string"}
+    op_id = F.col("seq") * 2 + columns["rank"]
+    return df.select(*[columns.get(c, op_id if c == "op_id" else F.col(c) if c == "seq" else F.lit(None).cast(types.get(c, "string"))).alias(c)
+                       for c in OPERATION]).where("refusal is null or once is not null")
+
+
+def withdrawal_operations(screened: DataFrame) -> DataFrame:
+    """Withdrawals with their account, opening balance, static refusal and the session that a success closes."""
+    return _operations(screened, t=F.col("ts"), rank=F.lit(0), account=F.col("account"), amount=F.col("amount"), opening=F.col("opening"),
+                       once=F.concat(F.lit("session "), F.col("once")), refusal=F.col("refusal"), binding=F.lit(True))
+
+
+def withdrawal_outcomes(screened: DataFrame, decided: Decided) -> DataFrame:
+    """The screened withdrawals with outcome and balance_after, which is set where the balance decided."""
+    own = decided.operations.withColumnRenamed("op_id", "_op")
+    found = screened.join(own, F.col("_op") == F.col("seq") * 2, "left")
+    outcome = (F.when(F.col("taken"), "SESION_CERRADA").when(F.col("refusal").isNotNull(), F.col("refusal"))
+               .when(F.col("accepted"), "AUTORIZADO").otherwise("SALDO_INSUFICIENTE"))
+    after = F.when(F.col("accepted"), F.col("balance") - F.col("amount")).when(outcome == "SALDO_INSUFICIENTE", F.col("balance"))
+    return found.select(*screened.columns, outcome.alias("outcome"), after.cast(MONEY).alias("balance_after"))
+
+
+def plain_withdrawals(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Withdrawal requests under the core rule alone, without sessions and channel limits."""
+    return _with_opening(requests, accounts, "account_id").select(
+        "seq", "ts", "account_id", F.col("account_id").alias("account"), "amount", "opening", F.lit(None).cast("string").alias("once"),
+        _balance_rule(F.col("amount")).alias("refusal"))
+
+
 def apply_withdrawals(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Core rule in (ts, seq) order per account; refusals change nothing. Channel rules not applied."""
-    joined = _with_opening(requests, accounts, "account_id").select(
-        "seq", "ts", "account_id", "amount", "opening", _balance_rule(F.col("amount")).alias("static_reason"),
-        F.lit(None).cast("string").alias("session_id"), F.lit(False).alias("check_session"),
-        F.lit(None).cast("timestamp").alias("expires_at"),
-    )
-    decided = FO.fold_withdrawals(joined)
-    return requests.select("seq", "account_id").join(decided, "seq")
+    screened = plain_withdrawals(requests, accounts)
+    return withdrawal_outcomes(screened, decide(withdrawal_operations(screened))).select("seq", "account_id", "outcome", "balance_after")
 
 
 def session_checks(requests: DataFrame, sessions: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS) -> DataFrame:
@@ -80,45 +108,33 @@ def session_checks(requests: DataFrame, sessions: DataFrame, ttl_seconds: int =
     return j.withColumn("expires_at", expires).withColumn("session_static", static).drop("_sid", "_s_terminal", "_opened")
 
 
-def atm_withdrawals(requests: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every ATM request in (ts, seq) order: session check (a session closes after an authorised
-    withdrawal), channel amount rules, then the core rule against the session's account.
+def screened_withdrawals(requests: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """ATM requests with what can be said without looking at earlier ones: session, amount and account."""
+    checked = _with_opening(session_checks(requests, sessions), accounts, "session_account")
+    amount, session = F.col("amount"), F.col("session_static")
+    return checked.select(
+        "seq", "ts", F.coalesce("session_account", "account_id").alias("account_id"), "session_account", "session_id", "session_static",
+        F.col("session_account").alias("account"), "amount", "opening", F.when(session.isNull(), F.col("session_id")).alias("once"),
+        F.coalesce(session, screen_withdrawal_amount(amount), _balance_rule(amount)).alias("refusal"))
 
-    Returns seq, account_id (the session's account when there is one), session_account,
-    session_outcome (VALIDA or why not), outcome and balance_after.
-    """
-    checked = session_checks(requests, sessions)
-    with_acct = _with_opening(checked, accounts, "session_account")
-    amount = F.col("amount")
-    static = F.coalesce(screen_withdrawal_amount(amount), _balance_rule(amount))
-    foldable = with_acct.where(F.col("session_static").isNull()).select(
-        "seq", "ts", F.col("session_account").alias("account_id"), "amount", "opening",
-        static.alias("static_reason"), "session_id", F.lit(True).alias("check_session"), "expires_at",
-    )
-    decided = FO.fold_withdrawals(foldable)
-    out = checked.select("seq", "account_id", "session_account", "session_static").join(decided, "seq", "left")
-    session_outcome = F.coalesce(
-        F.col("session_static"), F.when(F.col("outcome") == "SESION_CERRADA", F.lit("SESION_CERRADA")), F.lit("VALIDA")
-    )
-    final = (
-        F.when(F.col("session_static").isNotNull() | (F.col("outcome") == "SESION_CERRADA"), F.lit("SESION_INVALIDA"))
-        .otherwise(F.col("outcome"))
-    )
+
+def atm_outcomes(screened: DataFrame, decided: Decided) -> DataFrame:
+    """seq, ts, account_id (the session's account when there is one), session_id, session_account, session_outcome
+    (VALIDA or why not), amount, outcome and balance_after."""
+    out = withdrawal_outcomes(screened, decided)
+    closed = F.col("outcome") == "SESION_CERRADA"
+    invalid = F.col("session_static").isNotNull() | closed
     return out.select(
-        "seq", F.coalesce(F.col("session_account"), F.col("account_id")).alias("account_id"), "session_account",
-        session_outcome.alias("session_outcome"), final.alias("outcome"),
-        F.when(final.isin("AUTORIZADO", "SALDO_INSUFICIENTE"), F.col("balance_after")).alias("balance_after"),
-    )
+        "seq", "ts", "account_id", "session_id", "session_account", "amount",
+        F.coalesce("session_static", F.when(closed, "SESION_CERRADA"), F.lit("VALIDA")).alias("session_outcome"),
+        F.when(invalid, "SESION_INVALIDA").otherwise(F.col("outcome")).alias("outcome"), "balance_after")
 
 
-def balances_after_withdrawals(accounts: DataFrame, decided: DataFrame) -> DataFrame:
-    """New account balances: opening minus authorised withdrawals (accounts untouched stay as they were)."""
-    debits = decided.where(F.col("outcome") == "AUTORIZADO").groupBy("account_id").agg(
-        F.min("balance_after").alias("_last")
-    )
-    return accounts.join(debits, "account_id", "left").select(
-        *[F.coalesce(F.col("_last"), F.col("balance")).alias("balance") if c == "balance" else F.col(c) for c in accounts.columns]
-    )
+def atm_withdrawals(requests: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every ATM request in (ts, seq) order: session check (a session closes after an authorised
+    withdrawal), channel amount rules, then the core rule against the session's account."""
+    screened = screened_withdrawals(requests, sessions, accounts)
+    return atm_outcomes(screened, decide(withdrawal_operations(screened)))
 
 
 # ------------------------------------------------------------------- transfers
@@ -149,48 +165,14 @@ def local_day(ts: F.Column, zone: str = LOCAL_ZONE) -> F.Column:
     return F.to_date(F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz")))
 
 
-def prepared_requests(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    req = distinct_requests(requests)
-    return req.select(
-        "seq", "ts", "origin", "destination", "amount", "idempotency_key",
-        screen_transfer(F.col("amount"), F.col("origin"), F.col("destination")).alias("screen"),
-        local_day(F.col("ts"), zone).alias("cap_day"),
-    )
-
-
-def replays(req: DataFrame, accepted: DataFrame, prior_keys: DataFrame | None = None) -> DataFrame:
-    """Requests whose key (exact, non-null) belongs to an earlier accepted request: seq, original_seq.
-
-    `prior_keys` (idempotency_key, original_seq) holds keys accepted before these requests, e.g. in
-    earlier micro-batches; every request carrying one of them is a replay of that original.
-    """
-    keyed = req.where(F.col("idempotency_key").isNotNull())
-    firsts = keyed.join(accepted.select("seq"), "seq", "left_semi").groupBy("idempotency_key").agg(
-        F.min(F.struct("ts", "seq")).alias("_first")
-    )
-    later = keyed.join(firsts, "idempotency_key").where(F.struct("ts", "seq") > F.col("_first"))
-    found = later.select("seq", F.col("_first.seq").alias("original_seq"))
-    if prior_keys is None:
-        return found
-    earlier = keyed.join(
-        prior_keys.select("idempotency_key", F.col("original_seq").alias("_orig")), "idempotency_key"
-    ).select("seq", F.col("_orig").alias("original_seq"))
-    return found.join(earlier.select("seq"), "seq", "left_anti").unionByName(earlier)
-
-
-def _changed(new: DataFrame, old: DataFrame, cols: list[str]) -> int:
-    a = new.select("seq", *[F.col(c).alias(f"_n_{c}") for c in cols])
-    b = old.select("seq", *[F.col(c).alias(f"_o_{c}") for c in cols])
-    j = a.join(b, "seq", "full_outer")
-    diff = None
-    for c in cols:
-        d = ~F.col(f"_n_{c}").eqNullSafe(F.col(f"_o_{c}"))
-        diff = d if diff is None else diff | d
-    return j.where(diff).count()
+def replay_key(origin: F.Column, key: F.Column) -> F.Column:
+    """The key under which a request can be repeated: null without an origin and for keys of white space only."""
+    return F.when(origin.isNotNull() & key.rlike(r"\S"), key)
 
 
 def _settlement_static(ops: DataFrame, accounts: DataFrame) -> DataFrame:
-    """ORIGEN_INEXISTENTE, DESTINO_INEXISTENTE (null or not on file), SIN_SALDO (either balance null)."""
+    """Adds opening, the balance of account `src`, and settle_static: ORIGEN_INEXISTENTE, DESTINO_INEXISTENTE (null or not
+    on file), SIN_SALDO (either balance null) or null."""
     acc = accounts.select("account_id", "balance")
     o = acc.select(F.col("account_id").alias("_o"), F.col("balance").alias("_ob"), F.lit(True).alias("_ok"))
     d = acc.select(F.col("account_id").alias("_d"), F.col("balance").alias("_db"), F.lit(True).alias("_dk"))
@@ -200,141 +182,109 @@ def _settlement_static(ops: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(F.col("_dk").isNull(), F.lit("DESTINO_INEXISTENTE"))
         .when(F.col("_ob").isNull() | F.col("_db").isNull(), F.lit("SIN_SALDO"))
     )
-    return j.withColumn("settle_static", reason).drop("_o", "_ob", "_ok", "_d", "_db", "_dk")
+    return j.withColumn("settle_static", reason).withColumn("opening", F.col("_ob")).drop("_o", "_ob", "_ok", "_d", "_db", "_dk")
 
 
-def run_saga(
-    requests: DataFrame, accounts: DataFrame | None, cap: str = DAILY_CAP, zone: str = LOCAL_ZONE,
-    prior_keys: DataFrame | None = None,
-    prior_reserved: DataFrame | None = None,
-) -> tuple[DataFrame, int, DataFrame | None]:
-    """Admission (replays, screening, daily cap) and, when `accounts` is given, immediate settlement
-    with cap compensation, decided together as one fixed point over the request order.
-
-    State left by earlier requests can be carried in: `accounts` balances, `prior_keys`
-    (idempotency_key, original_seq) and `prior_reserved` (origin, cap_day, reserved).
-
-    Returns (one row per seq: seq, origin, admission, original_seq, cap_day, reserved_after,
-    applied, settle_reason, src_after, dst_after; rounds used; final balances of accounts that
-    moved money, or None without accounts).
+def screened_transfers(
+    requests: DataFrame, accounts: DataFrame | None = None, cap: str = DAILY_CAP, zone: str = LOCAL_ZONE,
+    prior_keys: DataFrame | None = None, prior_reserved: DataFrame | None = None,
+) -> DataFrame:
+    """Transfer requests, once per seq, with what can be said without looking at earlier ones of the same run.
+
+    Without `accounts` nothing is settled. What runs before this one have left is given by `prior_keys` (origin,
+    idempotency_key, original_seq) and `prior_reserved` (origin, cap_day, reserved).
     """
-    spark = requests.sparkSession
-    req = FO._checkpoint(prepared_requests(requests, zone))
-    empty = spark.createDataFrame([], "seq bigint, accepted boolean, applied boolean")
-    state = FO._checkpoint(empty)
-    static_ops = None
-    if accounts is not None:
-        ops = req.where(F.col("screen") == "OK").select(
-            F.col("seq").alias("op_id"), F.lit("T").alias("kind"), F.col("origin").alias("src"),
-            F.col("destination").alias("dst"), "amount", "ts", "seq",
-        )
-        static_ops = FO._checkpoint(_settlement_static(ops, accounts))
-        opening = accounts.where(F.col("balance").isNotNull()).select(
-            "account_id", FO.to_cents(F.col("balance")).alias("opening_c")
-        )
-        legs_base = static_ops.where(F.col("settle_static").isNull()).select(
-            "op_id", "src", "dst", FO.to_cents(F.col("amount")).alias("amount_c"), "ts", "seq"
-        )
-        debit_all = FO._checkpoint(legs_base.join(opening.withColumnRenamed("account_id", "src"), "src").select(
-            F.col("src").alias("account_id"), F.lit(0).alias("leg"), "op_id", "amount_c", "opening_c", "ts", "seq"))
-        credit_all = FO._checkpoint(legs_base.join(opening.withColumnRenamed("account_id", "dst"), "dst").select(
-            F.col("dst").alias("account_id"), F.lit(1).alias("leg"), "op_id", "amount_c", "opening_c", "ts", "seq"))
-    rounds = 0
-    while True:
-        rounds += 1
-        accepted_prev = state.where("accepted").select("seq")
-        rep = replays(req, accepted_prev, prior_keys)
-        eligible = req.where(F.col("screen") == "OK").join(rep, "seq", "left_anti").join(
-            state.select("seq", F.col("applied").alias("holds")), "seq", "left"
-        )
-        if prior_reserved is not None:
-            eligible = eligible.join(
-                prior_reserved.select("origin", "cap_day", F.col("reserved").alias("reserved0")),
-                ["origin", "cap_day"], "left",
-            )
-        else:
-            eligible = eligible.withColumn("reserved0", F.lit(None).cast("decimal(19,2)"))
-        capped = FO.fold_caps(eligible.select("seq", "ts", "origin", "cap_day", "amount", "holds", "reserved0"), cap)
-        accepted_now = capped.where("accepted").select("seq")
-        if accounts is None:
-            new_state = capped.select("seq", "accepted", F.lit(True).alias("applied"))
-        else:
-            debit = debit_all.join(accepted_now.withColumnRenamed("seq", "op_id"), "op_id", "left_semi")
-            live = state.where(F.col("accepted") & F.col("applied")).select(F.col("seq").alias("op_id"))
-            credit = credit_all.join(accepted_now.withColumnRenamed("seq", "op_id"), "op_id", "left_semi").join(
-                live, "op_id", "left_semi")
-            folded = FO.fold_legs(debit.unionByName(credit), ["ts", "seq"])
-            debit_verdict = folded.where(F.col("leg") == 0).select(F.col("op_id").alias("seq"), F.col("applied").alias("_fold_ok"))
-            new_state = capped.select("seq", "accepted").join(debit_verdict, "seq", "left").select(
-                "seq", "accepted", (F.col("accepted") & F.coalesce(F.col("_fold_ok"), F.lit(False))).alias("applied")
-            )
-        new_state = FO._checkpoint(new_state)
-        changed = _changed(new_state, state, ["accepted", "applied"])
-        state = new_state
-        if changed == 0:
-            break
-    rep = FO._checkpoint(replays(req, state.where("accepted").select("seq"), prior_keys))
-    capped_final = FO._checkpoint(capped)
-    out = req.join(rep, "seq", "left").join(capped_final, "seq", "left")
-    admission = (
-        F.when(F.col("original_seq").isNotNull(), F.lit("REPETIDA"))
-        .when(F.col("screen") != "OK", F.col("screen"))
-        .when(F.col("accepted"), F.lit("ACEPTADA"))
-        .otherwise(F.lit("CUPO_EXCEDIDO"))
-    )
-    out = out.withColumn("admission", admission)
-    cols = [
-        "seq", "ts", "origin", "destination", "amount", "idempotency_key", "admission", "original_seq",
-        F.when(F.col("admission").isin("ACEPTADA", "CUPO_EXCEDIDO"), F.col("cap_day")).alias("cap_day"),
-        F.when(F.col("admission").isin("ACEPTADA", "CUPO_EXCEDIDO"), F.col("reserved_after")).alias("reserved_after"),
-    ]
+    key = replay_key(F.col("origin"), F.col("idempotency_key"))
+    screen = screen_transfer(F.col("amount"), F.col("origin"), F.col("destination"))
+    req = distinct_requests(requests).select(
+        "seq", "ts", "origin", "destination", "amount", "idempotency_key", key.alias("once"),
+        F.when(screen != "OK", screen).alias("refusal"), local_day(F.col("ts"), zone).alias("cap_day"),
+        F.lit(cap).cast(MONEY).alias("cap"))
+    if prior_keys is not None:
+        known = prior_keys.select("origin", F.col("idempotency_key").alias("once"), "original_seq")
+        req = req.join(known, ["origin", "once"], "left")
+    else:
+        req = req.withColumn("original_seq", F.lit(None).cast("bigint"))
+    if prior_reserved is not None:
+        req = req.join(prior_reserved.select("origin", "cap_day", "reserved"), ["origin", "cap_day"], "left").withColumn(
+            "cap", (F.col("cap") - F.coalesce("reserved", F.lit(0))).cast(MONEY)).drop("reserved")
     if accounts is None:
-        return out.select(*cols), rounds, None
-    legs = debit_all.join(state.where("accepted").select(F.col("seq").alias("op_id")), "op_id", "left_semi").unionByName(
-        credit_all.join(state.where("applied").select(F.col("seq").alias("op_id")), "op_id", "left_semi"))
-    folded = FO._checkpoint(FO.fold_legs(legs, ["ts", "seq"]))
-    src_side = folded.where(F.col("leg") == 0).select(F.col("op_id").alias("seq"), F.col("applied").alias("_dok"), F.col("balance_after").alias("_src_c"))
-    dst_side = folded.where(F.col("leg") == 1).select(F.col("op_id").alias("seq"), F.col("balance_after").alias("_dst_c"))
-    settle = static_ops.select(F.col("op_id").alias("seq"), "settle_static")
-    full = out.join(settle, "seq", "left").join(src_side, "seq", "left").join(dst_side, "seq", "left")
-    applied = (F.col("admission") == "ACEPTADA") & F.col("settle_static").isNull() & F.coalesce(F.col("_dok"), F.lit(False))
-    settle_reason = F.when(F.col("admission") == "ACEPTADA", F.when(~applied, F.coalesce(F.col("settle_static"), F.lit("SALDO_INSUFICIENTE"))))
-    moved = folded.where("applied").join(legs.select("op_id", "leg", "ts", "seq"), ["op_id", "leg"])
-    final = moved.groupBy("account_id").agg(
-        FO.from_cents(F.max_by(F.col("balance_after"), F.struct("ts", "seq", "leg"))).alias("balance")
-    )
-    return full.select(
-        *cols, applied.alias("applied"), settle_reason.alias("settle_reason"),
-        F.when(applied, FO.from_cents(F.col("_src_c"))).alias("src_after"),
-        F.when(applied, FO.from_cents(F.col("_dst_c"))).alias("dst_after"),
-    ), rounds, final
+        return req.select("*", F.lit(None).cast(MONEY).alias("opening"), F.lit(None).cast("string").alias("unsettled"))
+    ops = _settlement_static(req.withColumn("src", F.col("origin")).withColumn("dst", F.col("destination")), accounts)
+    return ops.withColumnRenamed("settle_static", "unsettled").drop("src", "dst")
+
+
+def transfer_operations(screened: DataFrame) -> DataFrame:
+    """Transfer requests as operations: replays by key, the daily cap, then the origin's funds."""
+    # A request that repeats one of an earlier run is no operation of this one.
+    new = screened.where("origin is not null and original_seq is null")
+    return _operations(new, t=F.col("ts"), rank=F.lit(1), **{"account": F.col("origin"), "other": F.col("destination"), "binding": F.lit(False),
+                          "once": F.concat(F.lit("transfer "), F.col("once"))} | {
+        c: F.col(c) for c in ("amount", "opening", "refusal", "cap_day", "cap", "unsettled")})
+
+
+def transfer_outcomes(screened: DataFrame, decided: Decided, accounts: DataFrame | None = None, cap: str = DAILY_CAP) -> DataFrame:
+    """One row per seq: the request, admission, original_seq, cap_day and reserved_after, and for accepted ones applied,
+    settle_reason, src_after and dst_after."""
+    own = decided.operations.where("op_id % 2 = 1").withColumn("_seq", F.expr("(op_id - 1) div 2")).drop("op_id")
+    out = screened.join(own, F.col("_seq") == F.col("seq"), "left").drop("_seq")
+    accepted = out.where("accepted and once is not null").groupBy("origin", "once").agg(F.min(F.struct("ts", "seq")).alias("_first"))
+    repeats = out.where("taken").select("seq", "origin", "once").join(accepted, ["origin", "once"]).select("seq", F.col("_first.seq").alias("_original"))
+    out = out.join(repeats, "seq", "left").withColumn("original_seq", F.coalesce("original_seq", "_original"))
+    admission = (F.when(F.col("original_seq").isNotNull(), "REPETIDA").when(F.col("refusal").isNotNull(), F.col("refusal"))
+                 .when(F.col("accepted"), "ACEPTADA").otherwise("CUPO_EXCEDIDO"))
+    capped = admission.isin("ACEPTADA", "CUPO_EXCEDIDO")
+    before = F.lit(cap).cast(MONEY) - F.col("cap") + F.col("reserved")
+    reserved = F.when(F.col("moved"), before + F.col("amount")).otherwise(before)
+    request = ["seq", "ts", "origin", "destination", "amount", "idempotency_key"]
+    out = out.select(*request, "moved", "unsettled", (F.col("balance") - F.col("amount")).cast(MONEY).alias("_src"), admission.alias("admission"),
+                     "original_seq", F.when(capped, F.col("cap_day")).alias("cap_day"), F.when(capped, reserved).cast(MONEY).alias("reserved_after"))
+    if accounts is None:
+        return out.drop("moved", "unsettled", "_src")
+    credited = with_balances(decided.moves.where("change > 0"), accounts).select(F.expr("(op_id - 1) div 2").alias("seq"), F.col("balance").alias("_dst"))
+    applied = F.coalesce("moved", F.lit(False))
+    return out.join(credited, "seq", "left").select(
+        *request, "admission", "original_seq", "cap_day", "reserved_after", applied.alias("applied"),
+        F.when((F.col("admission") == "ACEPTADA") & ~applied, F.coalesce("unsettled", F.lit("SALDO_INSUFICIENTE"))).alias("settle_reason"),
+        F.when(applied, F.col("_src")).alias("src_after"), F.when(applied, F.col("_dst")).alias("dst_after"))
 
 
-def admit_transfers(requests: DataFrame, cap: str = DAILY_CAP, zone: str = LOCAL_ZONE) -> DataFrame:
+def with_balances(moves: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The moves with the account's balance right after each."""
+    opening = accounts.select(F.col("account_id").alias("account"), F.col("balance").alias("_opening"))
+    return moves.join(opening, "account").withColumn("balance", (F.col("_opening") + F.col("net")).cast(MONEY)).drop("_opening")
+
+
+def run_saga(
+    requests: DataFrame, accounts: DataFrame, prior_keys: DataFrame | None = None, prior_reserved: DataFrame | None = None,
+    blocks: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Admission and immediate settlement of every request, each finished before the next: the rows of
+    `transfer_outcomes`, and the moves of money."""
+    screened = staged(screened_transfers(requests, accounts, prior_keys=prior_keys, prior_reserved=prior_reserved), "screened")
+    decided = decide(transfer_operations(screened), blocks)
+    return transfer_outcomes(screened, decided, accounts), decided.moves
+
+
+def admit_transfers(requests: DataFrame, blocks: int | None = None) -> DataFrame:
     """Admission only: replay by key, static screen, then the per-origin local-day cap (no freeing)."""
-    out, _, _ = run_saga(requests, None, cap, zone)
-    return out
+    screened = staged(screened_transfers(requests), "screened")
+    return transfer_outcomes(screened, decide(transfer_operations(screened), blocks))
 
 
 def saga_outcomes(decided: DataFrame, prior_keys: DataFrame | None = None) -> DataFrame:
     """Final state per request: accepted ones by their settlement, replays by their original
     (looked up in `prior_keys` (original_seq, final_state, reason) when decided earlier)."""
     own = decided.select(
-        "seq",
-        F.when(F.col("admission") == "ACEPTADA", F.when(F.col("applied"), F.lit("COMPLETADA")).otherwise(F.lit("RECHAZADA"))).alias("_state"),
-        F.col("settle_reason").alias("_reason"),
-    )
-    orig = own.select(F.col("seq").alias("original_seq"), F.col("_state").alias("_o_state"), F.col("_reason").alias("_o_reason"))
+        "seq", "admission", "original_seq", F.col("settle_reason").alias("reason"),
+        F.when(F.col("admission") == "ACEPTADA", F.when(F.col("applied"), "COMPLETADA").otherwise("RECHAZADA")).alias("final_state"))
+    originals = own.where("final_state is not null").select(F.col("seq").alias("original_seq"), "final_state", "reason")
     if prior_keys is not None:
-        orig = orig.unionByName(prior_keys.select(
-            "original_seq", F.col("final_state").alias("_o_state"), F.col("reason").alias("_o_reason")
-        ))
-    j = decided.join(own, "seq").join(orig, "original_seq", "left")
-    return j.select(
-        "seq", "admission",
-        F.when(F.col("admission") == "REPETIDA", F.col("_o_state")).otherwise(F.col("_state")).alias("final_state"),
-        F.when(F.col("admission") == "REPETIDA", F.col("_o_reason")).otherwise(F.col("_reason")).alias("reason"),
-    )
+        originals = originals.unionByName(prior_keys.select("original_seq", "final_state", "reason"))
+    # Only replays look up another request, and those are few.
+    repeated = own.where("original_seq is not null").select("seq", "admission", "original_seq").join(originals, "original_seq", "left")
+    columns = ["seq", "admission", "final_state", "reason"]
+    return own.where("original_seq is null").select(*columns).unionByName(repeated.select(*columns))
 
 
 # ------------------------------------------------------------------ settlement
@@ -343,16 +293,15 @@ def saga_outcomes(decided: DataFrame, prior_keys: DataFrame | None = None) -> Da
 def requested_events(events: DataFrame) -> DataFrame:
     """First delivery of each Requested event id (the order of settlement is that delivery's seq)."""
     req = events.where(F.col("type") == REQUESTED)
+    columns = [c for c in ("seq", "transfer_id", "origin", "destination", "amount", "received_at") if c in events.columns]
     return req.groupBy("event_id").agg(
-        F.min_by(F.struct("seq", "transfer_id", "origin", "destination", "amount"), F.col("seq")).alias("_r")
+        F.min_by(F.struct(*columns), F.col("seq")).alias("_r")
     ).select("event_id", "_r.*")
 
 
-def settlement_ops(first: DataFrame, accounts: DataFrame, order: list[str]) -> DataFrame:
-    """Requested events as ledger ops with their static settlement reason."""
-    ops = first.select(
-        "*", F.col("origin").alias("src"), F.col("destination").alias("dst"), F.lit("T").alias("kind"),
-    )
+def settlement_ops(first: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Requested events with the origin's opening balance and their static settlement reason."""
+    ops = first.select("*", F.col("origin").alias("src"), F.col("destination").alias("dst"))
     ops = _settlement_static(ops, accounts)
     amount = F.col("amount")
     static = (
@@ -360,27 +309,38 @@ def settlement_ops(first: DataFrame, accounts: DataFrame, order: list[str]) -> D
         .when(F.col("src").isNull() | (F.col("src") == F.col("dst")), F.lit("MISMA_CUENTA"))
         .otherwise(F.col("settle_static"))
     )
-    return ops.withColumn("static_reason", static).drop("settle_static")
+    return ops.withColumn("static_reason", static).drop("settle_static", "src", "dst")
 
 
-def settle_first(first: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def settle_first(first: DataFrame, accounts: DataFrame, blocks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Settle first deliveries of Requested events in seq order against carried-forward balances.
 
-    Returns (event_id, transfer_id, applied, reason, origin_balance, destination_balance, plus origin,
-    destination, amount and seq; final balances of accounts that moved; rounds).
+    Returns event_id, transfer_id, applied, reason, origin_balance, destination_balance, origin, destination, amount and seq;
+    and the moves of money.
     """
-    ops = settlement_ops(first.withColumn("op_id", F.col("seq")), accounts, ["seq"])
-    decided, final, rounds = FO.settle_in_order(ops, accounts.select("account_id", "balance"), ["seq"])
-    out = decided.select(
-        "event_id", "transfer_id", "applied", "reason",
-        F.when(F.col("applied"), F.col("src_after")).alias("origin_balance"),
-        F.when(F.col("applied"), F.col("dst_after")).alias("destination_balance"),
-        "origin", "destination", "amount", "seq",
-    )
-    return out, final, rounds
+    screened = staged(settlement_ops(first, accounts), "screened")
+    decided = decide(settlement_operations(screened, F.timestamp_seconds(F.lit(0))), blocks)
+    return settlement_outcomes(screened, decided, accounts), decided.moves
+
+
+def settlement_operations(screened: DataFrame, t: F.Column) -> DataFrame:
+    """Requested events as operations at the times `t`: the origin's funds are all that is left to check."""
+    return _operations(screened, t=t, rank=F.lit(1), account=F.col("origin"), other=F.col("destination"), amount=F.col("amount"),
+                       opening=F.col("opening"), refusal=F.col("static_reason"), binding=F.lit(True))
 
 
-def settle_transfers(events: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def settlement_outcomes(screened: DataFrame, decided: Decided, accounts: DataFrame) -> DataFrame:
+    own = decided.operations.select(F.expr("(op_id - 1) div 2").alias("seq"), "moved", "balance")
+    credited = with_balances(decided.moves.where("change > 0"), accounts).select(F.expr("(op_id - 1) div 2").alias("seq"), F.col("balance").alias("_dst"))
+    applied = F.coalesce("moved", F.lit(False))
+    return screened.join(own, "seq", "left").join(credited, "seq", "left").select(
+        "event_id", "transfer_id", applied.alias("applied"),
+        F.when(~applied, F.coalesce("static_reason", F.lit("SALDO_INSUFICIENTE"))).alias("reason"),
+        F.when(applied, F.col("balance") - F.col("amount")).cast(MONEY).alias("origin_balance"),
+        F.when(applied, F.col("_dst")).alias("destination_balance"), "origin", "destination", "amount", "seq")
+
+
+def settle_transfers(events: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Settle decoded Requested events: first delivery per event id, in order of that delivery."""
     return settle_first(requested_events(events), accounts)
 
@@ -410,13 +370,11 @@ def result_events(settlements: DataFrame, processor: str = "pesoflow-ledger") ->
 
 
 def accepted_keys(decided: DataFrame) -> DataFrame:
-    """Keys of accepted requests with the request that owns each and its final state."""
-    acc = saga_outcomes(decided).join(decided.select("seq", "ts", "idempotency_key"), "seq").where(
-        (F.col("admission") == "ACEPTADA") & F.col("idempotency_key").isNotNull()
-    )
-    return acc.groupBy("idempotency_key").agg(
-        F.min_by(F.struct(F.col("seq").alias("original_seq"), "final_state", "reason"), F.struct("ts", "seq")).alias("_k")
-    ).select("idempotency_key", "_k.*")
+    """Keys of accepted requests, by origin, with the request that owns each and its final state."""
+    keyed = decided.where(F.col("admission") == "ACEPTADA").select(
+        "origin", replay_key(F.col("origin"), F.col("idempotency_key")).alias("idempotency_key"), F.col("seq").alias("original_seq"),
+        F.when(F.col("applied"), "COMPLETADA").otherwise("RECHAZADA").alias("final_state"), F.col("settle_reason").alias("reason"))
+    return keyed.where("idempotency_key is not null")
 
 
 def reserved_by_day(decided: DataFrame, prior_reserved: DataFrame | None = None) -> DataFrame:
@@ -427,9 +385,36 @@ def reserved_by_day(decided: DataFrame, prior_reserved: DataFrame | None = None)
     return held.groupBy("origin", "cap_day").agg(F.sum("reserved").cast("decimal(19,2)").alias("reserved"))
 
 
-def balances_after(accounts: DataFrame, final: DataFrame) -> DataFrame:
-    """Accounts with balances replaced by the final ones where money moved."""
-    f = final.select("account_id", F.col("balance").alias("_final"))
-    return accounts.join(f, "account_id", "left").select(
-        *[F.coalesce(F.col("_final"), F.col("balance")).alias("balance") if c == "balance" else F.col(c) for c in accounts.columns]
-    )
+def balances_after(accounts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Accounts with the balance that the moves of money leave."""
+    changes = moves.groupBy(F.col("account").alias("account_id")).agg(F.sum("change").alias("_change"))
+    balance = (F.col("balance") + F.coalesce("_change", F.lit(0))).cast(MONEY).alias("balance")
+    return accounts.join(changes, "account_id", "left").select(*[balance if c == "balance" else c for c in accounts.columns])
+
+
+# --------------------------------------------------------------- both together
+
+
+def account_history(withdrawals: DataFrame, requested: DataFrame, accounts: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Every change of a balance by withdrawals and by settled transfers (first deliveries of Requested events), which
+    share one balance per account and are taken by time; withdrawals come first at the same time, then the lower seq.
+
+    Returns account_id, ordinal (from 1 within the account), happened_at, kind, operation_seq, change and the balance after it.
+    """
+    operations = withdrawal_operations(plain_withdrawals(withdrawals, accounts)).unionByName(
+        settlement_operations(settlement_ops(requested, accounts), F.col("received_at")))
+    kind = (F.when(F.col("rank") == 0, "RETIRO").when(F.col("change") < 0, "TRANSFERENCIA_ENVIADA").otherwise("TRANSFERENCIA_RECIBIDA"))
+    return with_balances(decide(operations, blocks).moves, accounts).select(
+        F.col("account").alias("account_id"), "ordinal", F.col("t").alias("happened_at"), kind.alias("kind"), F.col("seq").alias("operation_seq"),
+        "change", "balance")
+
+
+def closing_balances(accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per account: opening balance, what was withdrawn, sent and received, and the closing balance."""
+    total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.abs("change")))
+    sums = history.groupBy("account_id").agg(
+        total("RETIRO").alias("withdrawn"), total("TRANSFERENCIA_ENVIADA").alias("sent"), total("TRANSFERENCIA_RECIBIDA").alias("received"))
+    none = lambda c: F.coalesce(c, F.lit(0)).cast(MONEY)
+    closing = F.col("opening") - none("withdrawn") - none("sent") + none("received")
+    return accounts.select("account_id", F.col("balance").alias("opening")).join(sums, "account_id", "left").select(
+        "account_id", "opening", *[none(c).alias(c) for c in ("withdrawn", "sent", "received")], closing.cast(MONEY).alias("closing"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoflow.operators import audit as AU
-from pesoflow.operators import folds as FO
 from pesoflow.operators import ledger as L
+from pesoflow.operators import saga as SG
+from pesoflow.operators.decisions import decide
 from pesoflow.plans.events import events
 from pesoflow.session import new_run_dir
-from pesoflow.sources.tables import TableStore, read_input
+from pesoflow.sources.tables import TableStore, read_input, staged
 
 ACCOUNTS = "bank_accounts"
 WITHDRAWALS = "withdrawal_requests"
@@ -45,14 +46,19 @@ def apply_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_withdrawals(store: TableStore, decided: DataFrame) -> None:
+    """Record the sessions that an authorised withdrawal has closed."""
+    store.publish("closed_sessions", decided.where(F.col("outcome") == "AUTORIZADO").select(
+        "session_id", F.col("ts").alias("closed_at"), F.col("seq").alias("closed_by")))
+
+
 def run_atm_job(store: TableStore, requests: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Decide all requests, then publish new balances and the sessions closed by a withdrawal."""
-    decided = store.publish("atm_decisions", L.atm_withdrawals(requests, sessions, accounts))
-    store.publish("accounts", L.balances_after_withdrawals(accounts, decided.where(F.col("outcome") == "AUTORIZADO")))
-    closed = decided.where(F.col("outcome") == "AUTORIZADO").join(
-        requests.select("seq", "session_id", F.col("ts").alias("closed_at")), "seq"
-    ).select("session_id", "closed_at", F.col("seq").alias("closed_by"))
-    store.publish("closed_sessions", closed)
+    screened = staged(L.screened_withdrawals(requests, sessions, accounts), "screened")
+    outcome = decide(L.withdrawal_operations(screened))
+    decided = store.publish("atm_decisions", L.atm_outcomes(screened, outcome))
+    store.publish("accounts", L.balances_after(accounts, outcome.moves))
+    publish_withdrawals(store, decided)
     return decided.select("seq", "account_id", "outcome", "balance_after")
 
 
@@ -74,8 +80,18 @@ def admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.admit_transfers(_read(spark, data_dir, TRANSFERS))
 
 
+def run_admission(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Decide all requests; store a pending transfer and queue a Requested event for each accepted one, and the caps in use."""
+    decided = store.publish("admissions", L.admit_transfers(requests))
+    store.append_new("outbox", SG.saga_events(decided, settled=False), "event_id")
+    store.append_new("transfers", SG.stored_transfers(decided, settled=False), "transfer_id")
+    store.publish("cap_usage", SG.daily_usage(decided.withColumn("applied", F.lit(True))))
+    return decided
+
+
 def admit_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return admitted(spark, data_dir).select(
+    store = TableStore(spark, new_run_dir(spark, "admission"))
+    return run_admission(store, _read(spark, data_dir, TRANSFERS)).select(
         "seq", "origin", F.col("admission").alias("outcome"), "original_seq", "cap_day", "reserved_after"
     )
 
@@ -95,13 +111,23 @@ def admission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- settlement
 
 
-def settled(spark: SparkSession, data_dir: str):
+def settled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return L.settle_transfers(events(spark, data_dir), _read(spark, data_dir, ACCOUNTS))
 
 
+def run_settlement(store: TableStore, delivered: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Settle Requested events; publish balances, the settlement of each event id and its Applied or Rejected event."""
+    out, moves = L.settle_transfers(delivered, accounts)
+    out = store.append_new("settlements", out.withColumn("response_id", response_id(F.col("event_id"))), "event_id")
+    store.append_new("result_events", L.result_events(out), "event_id")
+    store.publish("accounts", L.balances_after(accounts, moves))
+    return out
+
+
 def settle_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _, _ = settled(spark, data_dir)
-    return out.select("event_id", "transfer_id", "applied", "reason", "origin_balance", "destination_balance")
+    store = TableStore(spark, new_run_dir(spark, "settlement"))
+    return run_settlement(store, events(spark, data_dir), _read(spark, data_dir, ACCOUNTS)).select(
+        "event_id", "transfer_id", "applied", "reason", "origin_balance", "destination_balance")
 
 
 def response_id(event_id: F.Column) -> F.Column:
@@ -110,7 +136,7 @@ def response_id(event_id: F.Column) -> F.Column:
 
 
 def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _, _ = settled(spark, data_dir)
+    out, _ = settled(spark, data_dir)
     deliveries = events(spark, data_dir).where(F.col("type") == L.REQUESTED).select("seq", "event_id")
     first = deliveries.groupBy("event_id").agg(F.min("seq").alias("_first"))
     return deliveries.join(first, "event_id").join(out.select("event_id", "applied", "reason"), "event_id", "left").select(
@@ -121,75 +147,95 @@ def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = _read(spark, data_dir, ACCOUNTS)
-    out, final, _ = settled(spark, data_dir)
-    after = L.balances_after(accounts, final)
+    out, moves = settled(spark, data_dir)
+    after = L.balances_after(accounts, moves)
     return AU.reconcile_balances(accounts, after, out)
 
 
-def _money0(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast("decimal(19,2)")
+def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's balance after each withdrawal and settled transfer, in time order."""
+    return L.account_history(_read(spark, data_dir, WITHDRAWALS), L.requested_events(events(spark, data_dir)), _read(spark, data_dir, ACCOUNTS))
 
 
 def ledger_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals and transfer settlements on one running balance per account, in time order."""
-    accounts = _read(spark, data_dir, ACCOUNTS)
-    wd = _read(spark, data_dir, WITHDRAWALS)
-    acc = accounts.select(F.col("account_id").alias("_a"), F.col("balance").alias("_b"), F.lit(True).alias("_k"))
-    w = wd.join(acc, wd["account_id"] == acc["_a"], "left")
-    w_static = (
-        F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("MONTO_INVALIDO"))
-        .when(F.col("_k").isNull(), F.lit("CUENTA_INEXISTENTE"))
-        .when(F.col("_b").isNull(), F.lit("SIN_SALDO"))
-    )
-    w_ops = w.select(
-        (F.col("seq") * 2).alias("op_id"), F.lit("W").alias("kind"), F.col("account_id").alias("src"),
-        F.lit(None).cast("bigint").alias("dst"), "amount", w_static.alias("static_reason"),
-        F.col("ts").alias("t"), F.lit(0).alias("kr"), "seq",
-    )
-    first = L.requested_events(events(spark, data_dir))
-    arrival = events(spark, data_dir).select("seq", F.col("received_at").alias("t"))
-    t_ops = L.settlement_ops(first.join(arrival, "seq").withColumn("op_id", F.col("seq") * 2 + 1), accounts, ["seq"]).select(
-        "op_id", "kind", "src", "dst", "amount", "static_reason", "t", F.lit(1).alias("kr"), "seq"
-    )
-    decided, final, _ = FO.settle_in_order(w_ops.unionByName(t_ops), accounts.select("account_id", "balance"), ["t", "kr", "seq"])
-    applied = decided.where("applied")
-    legs = applied.select(
-        F.explode(F.array(
-            F.struct(F.col("src").alias("account_id"), F.when(F.col("kind") == "W", F.col("amount")).alias("w"),
-                     F.when(F.col("kind") == "T", F.col("amount")).alias("s"), F.lit(None).cast("decimal(19,2)").alias("r")),
-            F.struct(F.col("dst").alias("account_id"), F.lit(None).cast("decimal(19,2)").alias("w"),
-                     F.lit(None).cast("decimal(19,2)").alias("s"), F.col("amount").alias("r")),
-        )).alias("l")
-    ).where(F.col("l.account_id").isNotNull()).select("l.*")
-    sums = legs.groupBy("account_id").agg(
-        F.sum("w").alias("_w"), F.sum("s").alias("_s"), F.sum("r").alias("_r")
-    )
-    j = accounts.select("account_id", F.col("balance").alias("opening")).join(sums, "account_id", "left")
-    return j.select(
-        "account_id", "opening", _money0("_w").alias("withdrawn"), _money0("_s").alias("sent"), _money0("_r").alias("received"),
-        (F.col("opening") - _money0("_w") - _money0("_s") + _money0("_r")).cast("decimal(19,2)").alias("closing"),
-    )
+    return L.closing_balances(_read(spark, data_dir, ACCOUNTS), account_balance_history(spark, data_dir))
 
 
 # ----------------------------------------------------------------------- saga
 
 
-def run_transfer_saga(store: TableStore, requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The whole saga; publishes transfers, cap usage, balances, events and the audit log."""
-    decided, _, final = L.run_saga(requests, accounts)
+def publish_saga(store: TableStore, decided: DataFrame) -> DataFrame:
+    """Append the saga's events to the audit log, by event date, and store its transfers and the caps in use; returns the log.
+
+    Events and transfers that a run before this one has stored are not stored again.
+    """
+    dated = SG.saga_events(decided).withColumn("event_date", F.to_date("occurred_at"))
+    log = store.append_new("audit_log", dated, "event_id", partition_by=("event_date",))
+    store.append_new("transfers", SG.stored_transfers(decided), "transfer_id")
+    store.publish("cap_usage", SG.daily_usage(decided))
+    return log.select(*SG.EVENT_COLUMNS)
+
+
+def run_transfer_saga(store: TableStore, requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole saga: every request is admitted, settled and closed before the next one.
+
+    Publishes transfers, cap usage, balances and the audit log. Returns the decisions and the log.
+    """
+    decided, moves = L.run_saga(requests, accounts)
     decided = store.publish("saga_decisions", decided)
-    outcomes = L.saga_outcomes(decided)
-    store.publish("saga_outcomes", outcomes)
-    store.publish("accounts", L.balances_after(accounts, final))
-    store.publish("cap_usage", L.reserved_by_day(decided))
-    return outcomes
+    store.publish("accounts", L.balances_after(accounts, moves))
+    return decided, publish_saga(store, decided)
 
 
-def transfer_saga_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def _saga(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     store = TableStore(spark, new_run_dir(spark, "saga"))
     return run_transfer_saga(store, _read(spark, data_dir, TRANSFERS), _read(spark, data_dir, ACCOUNTS))
 
 
+def transfer_saga_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.saga_outcomes(_saga(spark, data_dir)[0])
+
+
+def saga_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of a run of the saga, as stored in the audit log."""
+    return _saga(spark, data_dir)[1]
+
+
+def saga_cap_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cap per origin as the saga leaves it: reserved, freed by rejections, and available."""
+    decided, _ = L.run_saga(_read(spark, data_dir, TRANSFERS), _read(spark, data_dir, ACCOUNTS))
+    return SG.daily_usage(decided)
+
+
+def run_bank_operations(
+    store: TableStore, withdrawals: DataFrame, sessions: DataFrame, transfers: DataFrame, accounts: DataFrame, blocks: int | None = None,
+) -> DataFrame:
+    """Both channels together: every cash request and every transfer request by time, on one balance per account.
+
+    Publishes balances, closed sessions, transfers, cap usage and the audit log. Returns one row per request.
+    """
+    cash = staged(L.screened_withdrawals(withdrawals, sessions, accounts), "cash")
+    requests = staged(L.screened_transfers(transfers, accounts), "transfers")
+    outcome = decide(L.withdrawal_operations(cash).unionByName(L.transfer_operations(requests)), blocks)
+    withdrawn = store.publish("atm_decisions", L.atm_outcomes(cash, outcome))
+    decided = store.publish("saga_decisions", L.transfer_outcomes(requests, outcome, accounts))
+    store.publish("accounts", L.balances_after(accounts, outcome.moves))
+    publish_withdrawals(store, withdrawn)
+    publish_saga(store, decided)
+    none = F.lit(None).cast("string").alias("reason")
+    authorised = F.when(F.col("outcome") == "AUTORIZADO", F.col("balance_after"))
+    state = F.when(F.col("admission") == "ACEPTADA", SG.final_state(F.col("applied"))).otherwise(F.col("admission"))
+    return withdrawn.select(F.lit("CAJERO").alias("channel"), "seq", "outcome", none, authorised.alias("balance_after")).unionByName(
+        decided.select(F.lit("TRANSFERENCIA").alias("channel"), "seq", state.alias("outcome"), F.col("settle_reason").alias("reason"),
+                       F.col("src_after").alias("balance_after")))
+
+
+def bank_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "bank-operations"))
+    return run_bank_operations(store, *[_read(spark, data_dir, t) for t in (WITHDRAWALS, SESSIONS, TRANSFERS, ACCOUNTS)])
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 SCREEN_WITHDRAWALS_SQL = """

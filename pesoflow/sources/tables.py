@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pesoflow.session import new_run_dir
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -189,3 +191,13 @@ def top_n(df: DataFrame, n: int, order: Sequence, position: str = "position", of
     """
     limited = df.orderBy(*order).offset(offset).limit(n) if offset else df.orderBy(*order).limit(n)
     return limited.withColumn(position, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)))
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under the session's shared checkpoint folder and return it as read from there.
+
+    Cuts the lineage: a lost executor costs only the tasks it was running, and the plan behind `df` runs once.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pesoflow.operators import audit as AU
 from pesoflow.operators import events as E
 from pesoflow.operators import ledger as L
+from pesoflow.operators import saga as SG
 from pesoflow.plans import events as EV
 from pesoflow.session import new_run_dir
 from pesoflow.sources.tables import TableStore, read_input, read_input_stream
@@ -213,10 +214,10 @@ def settlement_batch(commits: BatchCommits, batch: DataFrame, accounts: DataFram
     balances = commits.read("balances")
     if balances is None:
         balances = accounts.select("account_id", "balance")
-    out, final, _ = L.settle_first(first, balances)
+    out, moves = L.settle_first(first, balances)
     written = commits.append("settlements", out)
     commits.append("result_events", L.result_events(written))
-    commits.replace("balances", L.balances_after(balances, final))
+    commits.replace("balances", L.balances_after(balances, moves))
 
 
 def settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,12 +249,14 @@ def saga_batch(commits: BatchCommits, batch: DataFrame, accounts: DataFrame) ->
         balances = accounts.select("account_id", "balance")
     keys = commits.read("accepted_keys")
     reserved = commits.read("reserved")
-    decided, _, final = L.run_saga(fresh, balances, prior_keys=keys, prior_reserved=reserved)
+    decided, moves = L.run_saga(fresh, balances, prior_keys=keys, prior_reserved=reserved)
     decided = commits.append("decisions", decided)
     commits.append("outcomes", L.saga_outcomes(decided, keys))
     commits.append("accepted_keys", L.accepted_keys(decided))
+    commits.append("transfers", SG.stored_transfers(decided))
+    commits.append("saga_events", SG.saga_events(decided))
     commits.replace("reserved", L.reserved_by_day(decided, reserved))
-    commits.replace("balances", L.balances_after(balances, final))
+    commits.replace("balances", L.balances_after(balances, moves))
 
 
 def transfer_saga_stream(spark: SparkSession, data_dir: str) -> DataFrame:

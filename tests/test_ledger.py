@@ -90,10 +90,14 @@ def test_keys_caps_and_local_day(spark):
         (5, dt.datetime(2024, 1, 2, 2, 0, tzinfo=UTC), 1, 2, 100000, None),
         (6, dt.datetime(2024, 1, 2, 12, 0, tzinfo=UTC), 1, 2, 100000, None),
         (7, T0 + dt.timedelta(minutes=4), 3, 3, 10, None),
-        (8, T0 + dt.timedelta(minutes=5), 3, None, 10, "k"),
+        (8, T0 + dt.timedelta(minutes=5), 1, None, 10, "k"),
+        (9, T0 + dt.timedelta(minutes=6), 3, 2, 10, "k"),
+        (10, T0 + dt.timedelta(minutes=7), None, 2, 10, "k"),
+        (11, T0 + dt.timedelta(minutes=8), 3, 2, 10, " "),
+        (12, T0 + dt.timedelta(minutes=9), 3, 2, 10, " "),
     ]
     out = {r["seq"]: r for r in L.admit_transfers(requests_df(spark, rows + rows[:1])).collect()}
-    assert len(out) == 8
+    assert len(out) == 12
     assert out[1]["admission"] == "CUPO_EXCEDIDO"
     assert out[2]["admission"] == "ACEPTADA" and out[2]["reserved_after"] == money(300000)
     assert out[3]["admission"] == "REPETIDA" and out[3]["original_seq"] == 2
@@ -102,6 +106,8 @@ def test_keys_caps_and_local_day(spark):
     assert out[6]["cap_day"] == dt.date(2024, 1, 2) and out[6]["reserved_after"] == money(100000)
     assert out[7]["admission"] == "MISMA_CUENTA"
     assert out[8]["admission"] == "REPETIDA", "a replay is recognised before the static checks"
+    assert out[9]["admission"] == "ACEPTADA", "the key of another origin is another key"
+    assert out[10]["admission"] == "CUENTA_REQUERIDA" and out[12]["admission"] == "ACEPTADA"
 
 
 def _first(spark, rows):
@@ -112,9 +118,9 @@ def _first(spark, rows):
 
 def test_credit_funds_a_later_debit(spark):
     acc = accounts_df(spark, {1: 100, 2: 0, 3: 0})
-    out, _, _ = L.settle_first(_first(spark, [(1, 1, 2, 100), (2, 2, 3, 100)]), acc)
+    out, _ = L.settle_first(_first(spark, [(1, 1, 2, 100), (2, 2, 3, 100)]), acc)
     assert all(r["applied"] for r in out.collect())
-    out, _, _ = L.settle_first(_first(spark, [(1, 2, 3, 100), (2, 1, 2, 100)]), acc)
+    out, _ = L.settle_first(_first(spark, [(1, 2, 3, 100), (2, 1, 2, 100)]), acc)
     got = {r["seq"]: (r["applied"], r["reason"]) for r in out.collect()}
     assert got == {1: (False, "SALDO_INSUFICIENTE"), 2: (True, None)}
 
@@ -144,7 +150,7 @@ def serial_settle(balances: dict, events: list):
 
 def test_settlement_equals_serial_replay_on_random_ledgers(spark):
     rng = random.Random(7)
-    for _ in range(3):
+    for blocks in (None, 1, 7):
         balances = {a: rng.choice([None, 0, 50, 100, 300]) for a in range(1, 9)}
         events = []
         for seq in rng.sample(range(1, 10_000), 150):
@@ -153,17 +159,14 @@ def test_settlement_equals_serial_replay_on_random_ledgers(spark):
             a = rng.choice([None, -5, 0, 10, 20, 40, 80, 150])
             events.append((seq, o, d, a))
         expected, final = serial_settle(balances, events)
-        out, fin, _ = L.settle_first(_first(spark, events), accounts_df(spark, balances))
+        out, moves = L.settle_first(_first(spark, events), accounts_df(spark, balances), blocks=blocks)
         for r in out.collect():
             e = expected[r["seq"]]
             assert (r["applied"], r["reason"]) == e[:2]
             if r["applied"]:
                 assert (r["origin_balance"], r["destination_balance"]) == (money(e[2]), money(e[3]))
-        for r in fin.collect():
-            assert r["balance"] == money(final[r["account_id"]])
-        total_before = sum(b for b in balances.values() if b is not None)
-        after = L.balances_after(accounts_df(spark, balances), fin).agg(F.sum("balance")).collect()[0][0]
-        assert after == money(total_before)
+        after = {r["account_id"]: r["balance"] for r in L.balances_after(accounts_df(spark, balances), moves).collect()}
+        assert after == {a: money(b) for a, b in final.items()}
 
 
 def serial_saga(balances, requests, cap=500000, settle=True):
@@ -171,8 +174,10 @@ def serial_saga(balances, requests, cap=500000, settle=True):
     bal = dict(balances)
     keys, reserved, out = {}, {}, {}
     for seq, ts, o, d, a, k in sorted(requests, key=lambda r: (r[1], r[0])):
-        if k is not None and k in keys:
-            out[seq] = ("REPETIDA", keys[k])
+        if o is None or not (k or "").strip():
+            k = None
+        if k is not None and (o, k) in keys:
+            out[seq] = ("REPETIDA", keys[(o, k)])
             continue
         if a is None or a <= 0:
             out[seq] = ("MONTO_INVALIDO",)
@@ -190,7 +195,7 @@ def serial_saga(balances, requests, cap=500000, settle=True):
             continue
         reserved[(o, day)] = used + a
         if k is not None:
-            keys[k] = seq
+            keys[(o, k)] = seq
         if not settle:
             out[seq] = ("ACEPTADA",)
             continue
@@ -220,7 +225,7 @@ def random_requests(rng, n):
         o = rng.choice([None, 1, 2, 3, 4, 5, 99])
         d = rng.choice([None, 1, 2, 3, 4, 5, 99])
         a = rng.choice([None, 0, 50000, 100000, 200000, 300000, 450000, 600000])
-        k = rng.choice([None, None, "a", "b", "c", "d", "A"])
+        k = rng.choice([None, "", " ", "a", "b", "c", "A"])
         rows.append((1000 + i, ts, o, d, a, k))
     return rows
 
@@ -229,20 +234,21 @@ def test_admission_equals_serial_replay(spark):
     rng = random.Random(11)
     rows = random_requests(rng, 120)
     expected = serial_saga({}, rows, settle=False)
-    out = {r["seq"]: r for r in L.admit_transfers(requests_df(spark, rows)).collect()}
-    for seq, e in expected.items():
-        assert out[seq]["admission"] == e[0], seq
-        if e[0] == "REPETIDA":
-            assert out[seq]["original_seq"] == e[1]
+    for blocks in (1, 9):
+        out = {r["seq"]: r for r in L.admit_transfers(requests_df(spark, rows), blocks).collect()}
+        for seq, e in expected.items():
+            assert out[seq]["admission"] == e[0], seq
+            if e[0] == "REPETIDA":
+                assert out[seq]["original_seq"] == e[1]
 
 
 def test_saga_equals_serial_replay(spark):
     rng = random.Random(5)
-    for _ in range(2):
+    for blocks in (1, 9):
         balances = {a: rng.choice([None, 0, 100000, 400000, 900000]) for a in range(1, 6)}
         rows = random_requests(rng, 120)
         expected = serial_saga(balances, rows)
-        decided, _, _ = L.run_saga(requests_df(spark, rows), accounts_df(spark, balances))
+        decided, _ = L.run_saga(requests_df(spark, rows), accounts_df(spark, balances), blocks=blocks)
         got = {r["seq"]: r for r in L.saga_outcomes(decided).collect()}
         for seq, e in expected.items():
             g = got[seq]
@@ -319,56 +325,39 @@ def test_saga_stream_in_batches_equals_the_batch_saga(spark, tmp_path):
     SJ.run_to_end(source, SJ._once(commits, lambda b, _: SJ.saga_batch(commits, b, accounts)), str(tmp_path / "ckpt"))
     assert commits.last()[0] == 2
     streamed = {r["seq"]: tuple(r) for r in commits.read("outcomes").select("seq", "admission", "final_state", "reason").collect()}
-    decided, _, _ = L.run_saga(requests, accounts)
+    decided, _ = L.run_saga(requests, accounts)
     batch = {r["seq"]: tuple(r) for r in L.saga_outcomes(decided).collect()}
     assert streamed == batch
 
 
-def test_withdrawals_and_transfers_share_balances_in_time_order(spark):
-    """Withdrawals and settlements on one running balance per account, against a serial replay."""
-    from pesoflow.operators import folds as FO
-
+def test_account_history_equals_a_serial_replay(spark):
+    """Withdrawals and settlements on one running balance per account, in time order."""
     rng = random.Random(3)
     balances = {a: rng.choice([None, 0, 50, 100, 300]) for a in range(1, 7)}
-    ops = []
-    for i in range(160):
-        t = T0 + dt.timedelta(minutes=rng.randrange(200))
-        if rng.random() < 0.4:
-            ops.append((2 * i, "W", rng.choice([1, 2, 3, 4, 5, 6, 99]), None, rng.choice([None, 0, 10, 30, 60]), t, 0, i))
-        else:
-            ops.append((2 * i + 1, "T", rng.choice([1, 2, 3, 4, 5, 6]), rng.choice([1, 2, 3, 4, 5, 6, 99]),
-                        rng.choice([10, 30, 60, 120]), t, 1, i))
-
-    def static(kind, src, dst, amount):
-        if amount is None or amount <= 0:
-            return "MONTO_INVALIDO"
-        if kind == "W":
-            return "CUENTA_INEXISTENTE" if src not in balances else ("SIN_SALDO" if balances[src] is None else None)
-        if src == dst:
-            return "MISMA_CUENTA"
-        if dst not in balances:
-            return "DESTINO_INEXISTENTE"
-        return "SIN_SALDO" if balances[src] is None or balances[dst] is None else None
-
-    bal = dict(balances)
-    expected = {}
-    for op_id, kind, src, dst, amount, t, kr, seq in sorted(ops, key=lambda o: (o[5], o[6], o[7])):
-        reason = static(kind, src, dst, amount)
-        if reason is None and bal[src] < amount:
-            reason = "SALDO_INSUFICIENTE"
-        if reason is None:
-            bal[src] -= amount
-            if kind == "T":
-                bal[dst] += amount
-        expected[op_id] = reason
-    rows = [(o, k, s, d, money(a), static(k, s, d, a), t, kr, q) for o, k, s, d, a, t, kr, q in ops]
-    frame = spark.createDataFrame(
-        rows, "op_id bigint, kind string, src bigint, dst bigint, amount decimal(19,2), static_reason string, "
-              "t timestamp, kr int, seq bigint")
-    decided, final, _ = FO.settle_in_order(frame, accounts_df(spark, balances), ["t", "kr", "seq"])
-    assert {r["op_id"]: r["reason"] for r in decided.collect()} == expected
-    for r in final.collect():
-        assert r["balance"] == money(bal[r["account_id"]])
+    withdrawals = [(i, T0 + dt.timedelta(minutes=rng.randrange(60)), rng.choice([1, 2, 3, 4, 5, 6, 99]), rng.choice([None, 0, 10, 30, 60]))
+                   for i in range(60)]
+    events = [(i, T0 + dt.timedelta(minutes=rng.randrange(60)), rng.choice([None, 1, 2, 3, 4, 5, 6]), rng.choice([None, 1, 2, 3, 4, 5, 99]),
+               rng.choice([None, 10, 30, 60, 120])) for i in range(100)]
+    operations = [(t, 0, i, a, None, m) for i, t, a, m in withdrawals] + [(t, 1, i, o, d, m) for i, t, o, d, m in events]
+    balance, expected = dict(balances), []
+    for t, rank, seq, source, target, amount in sorted(operations, key=lambda o: o[:3]):
+        touched = [source] if rank == 0 else [source, target]
+        if not amount or source == target or any(balance.get(a) is None for a in touched) or balance[source] < amount:
+            continue
+        for account, change in zip(touched, (-amount, amount)):
+            balance[account] += change
+            kind = "RETIRO" if rank == 0 else "TRANSFERENCIA_ENVIADA" if change < 0 else "TRANSFERENCIA_RECIBIDA"
+            nth = 1 + sum(e[0] == account for e in expected)
+            expected.append((account, nth, t.replace(tzinfo=None), kind, seq, money(change), money(balance[account])))
+    requests = spark.createDataFrame([(i, t, a, money(m)) for i, t, a, m in withdrawals], "seq bigint, ts timestamp, account_id bigint, amount decimal(19,2)")
+    first = spark.createDataFrame([(f"e{i}", i, f"t{i}", o, d, money(m), t) for i, t, o, d, m in events],
+                                  "event_id string, seq bigint, transfer_id string, origin bigint, destination bigint, amount decimal(19,2), received_at timestamp")
+    accounts = accounts_df(spark, balances)
+    for blocks in (1, 11):
+        history = L.account_history(requests, first, accounts, blocks)
+        assert sorted(tuple(r) for r in history.collect()) == sorted(expected)
+    closing = {r["account_id"]: r["closing"] for r in L.closing_balances(accounts, history).collect()}
+    assert closing == {a: money(b) for a, b in balance.items()}
 
 
 def test_atm_job_equals_serial_replay(spark):
@@ -409,3 +398,117 @@ def test_atm_job_equals_serial_replay(spark):
     ses = spark.createDataFrame(sessions, "session_id string, account_id bigint, terminal string, opened_at timestamp")
     got = {r["seq"]: r["outcome"] for r in L.atm_withdrawals(req, ses, accounts_df(spark, balances)).collect()}
     assert got == expected
+
+
+def serial_bank(balances, sessions, withdrawals, transfers, cap=500000):
+    """Both channels one request after another: outcome, reason and balance_after by channel and seq."""
+    zone, bal = ZoneInfo("America/Santiago"), dict(balances)
+    closed, keys, reserved, out = set(), set(), {}, {}
+    requests = [(w[1], 0, w[0], w) for w in withdrawals] + [(t[1], 1, t[0], t) for t in transfers]
+    for ts, rank, seq, request in sorted(requests, key=lambda r: r[:3]):
+        outcome, reason, after = None, None, None
+        if rank == 0:
+            _, _, _, amount, sid, terminal = request
+            session = sessions.get(sid)
+            if session is None or session[1] != terminal or not 0 <= (ts - session[2]).total_seconds() <= 120 or sid in closed:
+                outcome = "SESION_INVALIDA"
+            elif not amount or amount < 0:
+                outcome = "MONTO_INVALIDO"
+            elif amount % 10000:
+                outcome = "MONTO_NO_DISPENSABLE"
+            elif amount > 200000:
+                outcome = "SOBRE_TOPE"
+            elif session[0] not in bal:
+                outcome = "CUENTA_INEXISTENTE"
+            elif bal[session[0]] is None:
+                outcome = "SIN_SALDO"
+            elif bal[session[0]] < amount:
+                outcome = "SALDO_INSUFICIENTE"
+            else:
+                bal[session[0]] -= amount
+                closed.add(sid)
+                outcome, after = "AUTORIZADO", bal[session[0]]
+            out["CAJERO", seq] = (outcome, None, money(after))
+            continue
+        _, _, origin, target, amount, key = request
+        key = (origin, key) if origin is not None and (key or "").strip() else None
+        day = (origin, ts.astimezone(zone).date())
+        if key in keys:
+            outcome = "REPETIDA"
+        elif not amount or amount < 0:
+            outcome = "MONTO_INVALIDO"
+        elif origin is None or target is None:
+            outcome = "CUENTA_REQUERIDA"
+        elif origin == target:
+            outcome = "MISMA_CUENTA"
+        elif amount > cap - reserved.get(day, 0):
+            outcome = "CUPO_EXCEDIDO"
+        else:
+            keys |= {key} - {None}
+            reason = ("ORIGEN_INEXISTENTE" if origin not in bal else "DESTINO_INEXISTENTE" if target not in bal
+                      else "SIN_SALDO" if None in (bal[origin], bal[target]) else "SALDO_INSUFICIENTE" if bal[origin] < amount else None)
+            outcome = "RECHAZADA" if reason else "COMPLETADA"
+            if reason is None:
+                bal[origin] -= amount
+                bal[target] += amount
+                reserved[day] = reserved.get(day, 0) + amount
+                after = bal[origin]
+        out["TRANSFERENCIA", seq] = (outcome, reason, money(after))
+    return out, bal
+
+
+def test_bank_operations_equal_a_serial_replay(spark, tmp_path):
+    from pesoflow.plans import ledger as LG
+    from pesoflow.sources.tables import TableStore
+
+    rng = random.Random(31)
+    balances = {a: rng.choice([None, 0, 30000, 100000, 250000, 900000]) for a in range(1, 6)}
+    sessions = {f"s{i}": (rng.choice([1, 2, 3, 4, 5, 9]), f"ATM-{i % 3}", T0 + dt.timedelta(minutes=rng.randrange(60))) for i in range(25)}
+    withdrawals = []
+    for i in range(110):
+        sid = rng.choice([None, "nope", *sessions])
+        _, terminal, opened = sessions.get(sid, (0, "ATM-9", T0))
+        withdrawals.append((i, opened + dt.timedelta(seconds=rng.choice([0, 30, 60, 120, 121])), rng.choice([1, 2, 3]),
+                            rng.choice([None, 10000, 15000, 20000, 60000, 210000]), sid, terminal))
+    transfers = [(s, T0 + dt.timedelta(minutes=rng.randrange(60)), o, d, a, k) for s, _, o, d, a, k in random_requests(rng, 160)]
+    expected, after = serial_bank(balances, sessions, withdrawals, transfers)
+    cash = spark.createDataFrame([(i, t, a, money(m), s, x) for i, t, a, m, s, x in withdrawals],
+                                 "seq bigint, ts timestamp, account_id bigint, amount decimal(19,2), session_id string, terminal string")
+    opened = spark.createDataFrame([(s, *v) for s, v in sessions.items()], "session_id string, account_id bigint, terminal string, opened_at timestamp")
+    for blocks in (1, 13):
+        store = TableStore(spark, str(tmp_path / str(blocks)))
+        out = LG.run_bank_operations(store, cash, opened, requests_df(spark, transfers), accounts_df(spark, balances), blocks)
+        assert {(r["channel"], r["seq"]): (r["outcome"], r["reason"], r["balance_after"]) for r in out.collect()} == expected
+        assert {r["account_id"]: r["balance"] for r in store.read("accounts").collect()} == {a: money(b) for a, b in after.items()}
+
+
+def test_rounds_and_replays_decide_alike(spark):
+    """Totals alone, totals and then a replay, and a replay of nearly everything."""
+    from pesoflow.operators import decisions as D
+
+    rng = random.Random(8)
+    requests, accounts = requests_df(spark, random_requests(rng, 120)), accounts_df(spark, {a: rng.choice([0, 300000, 900000]) for a in range(1, 6)})
+    operations = L.transfer_operations(L.screened_transfers(requests, accounts))
+    found = [sorted(tuple(r) for r in D.decide(operations, 5, replayed).operations.collect()) for replayed in (0, 10, 10**6)]
+    assert found[0] == found[1] == found[2]
+
+
+def test_saga_events_are_stored_once(spark, tmp_path):
+    from pesoflow.plans import ledger as LG
+    from pesoflow.sources.tables import TableStore
+
+    store, accounts = TableStore(spark, str(tmp_path)), accounts_df(spark, {1: 100, 2: 0})
+    rows = [(1, T0, 1, 2, 60, "a"), (2, T0, 1, 2, 50, None), (3, T0, 1, 2, 60, "a"), (4, T0, 1, 1, 5, None)]
+    for _ in range(2):
+        _, log = LG.run_transfer_saga(store, requests_df(spark, rows), accounts)
+        got = {(r["seq"], r["step"]): r for r in log.collect()}
+        assert log.count() == len(got) == 6
+        assert got[1, 2]["type"] == E.APPLIED and (got[1, 2]["origin_balance"], got[1, 2]["destination_balance"]) == (money(40), money(60))
+        assert got[2, 2]["type"] == E.REJECTED and got[2, 2]["reason"] == "SALDO_INSUFICIENTE" and got[2, 2]["amount"] is None
+        assert got[1, 2]["cause_event_id"] == got[1, 1]["event_id"] and len({r["event_id"] for r in got.values()}) == 6
+        assert (got[1, 3]["final_state"], got[1, 3]["released"]) == ("COMPLETADA", money(0))
+        assert (got[2, 3]["final_state"], got[2, 3]["released"]) == ("RECHAZADA", money(50))
+        assert store.read("cap_usage").collect()[0].asDict() == {
+            "origin": 1, "day": dt.date(2024, 1, 1), "cap": money(500000), "reserved": money(60), "freed": money(50), "available": money(499940)}
+        stored = spark.read.parquet(str(tmp_path / "transfers" / "appended"))
+        assert sorted((r["amount"], r["state"]) for r in stored.collect()) == [(money(50), "RECHAZADA"), (money(60), "COMPLETADA")]
