@@ -38,6 +38,13 @@ def audit_log(events: DataFrame) -> DataFrame:
     )
 
 
+def log_rows(events: DataFrame) -> DataFrame:
+    """Decoded events in the columns of the audit log, every copy of them."""
+    return events.select(
+        "event_id", "seq", "type", "topic", step_of(F.col("type")).alias("step"), "transfer_id", "payload",
+        F.coalesce("occurred_at", "received_at").alias("occurred_at"), "received_at")
+
+
 def _timeline_key() -> F.Column:
     return F.struct("occurred_at", "step", "received_at", "seq")
 
@@ -85,6 +92,18 @@ def reconstruct_state(log: DataFrame) -> DataFrame:
     )
 
 
+def saga_durations(log: DataFrame) -> DataFrame:
+    """When each transfer was first requested, settled and closed, and the seconds from request to either.
+
+    A time is null without such an event. Events may be logged out of order, so a duration can be negative.
+    """
+    first = lambda step: F.min(F.when(F.col("step") == step, F.col("occurred_at")))
+    times = log.where("transfer_id is not null").groupBy("transfer_id").agg(
+        first(1).alias("requested_at"), first(2).alias("settled_at"), first(3).alias("closed_at"))
+    seconds = lambda end: (F.unix_micros(end) - F.unix_micros("requested_at")) / 1_000_000
+    return times.withColumn("settle_seconds", seconds("settled_at")).withColumn("total_seconds", seconds("closed_at"))
+
+
 def event_counts(log: DataFrame) -> DataFrame:
     t = F.col("type")
     return log.agg(

@@ -250,3 +250,16 @@ def transfer_backlog(outbox: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(F.col("state") == "RECHAZADA").alias("rejected"),
     )
     return o.crossJoin(r)
+
+
+def delivery_audit(outbox: DataFrame, events: DataFrame) -> DataFrame:
+    """Every outbox event with its deliveries on the bus and what they say about its mark.
+
+    ENTREGADO: marked as published and delivered; PERDIDO: marked, never delivered; SIN_MARCAR: delivered, never marked;
+    PENDIENTE: neither.
+    """
+    delivered = events.groupBy("event_id").agg(F.count("*").alias("deliveries"), F.min("received_at").alias("first_received_at"))
+    marked, arrived = F.col("published_at").isNotNull(), F.col("deliveries").isNotNull()
+    status = F.when(marked & arrived, "ENTREGADO").when(marked, "PERDIDO").when(arrived, "SIN_MARCAR").otherwise("PENDIENTE")
+    return outbox.join(delivered, "event_id", "left").select(
+        "event_id", "topic", "type", "transfer_id", F.coalesce("deliveries", F.lit(0)).alias("deliveries"), "first_received_at", status.alias("status"))

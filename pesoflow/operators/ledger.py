@@ -340,6 +340,41 @@ def settlement_outcomes(screened: DataFrame, decided: Decided, accounts: DataFra
         F.when(applied, F.col("_dst")).alias("destination_balance"), "origin", "destination", "amount", "seq")
 
 
+def finish_pending(answered: DataFrame, accounts: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Outcomes of pending transfers: those `changed` by a result keep it, the others are settled now, in the order of
+    (created_at, transfer_id).
+
+    Returns transfer_id, source, state, reason, released, applied (money moves now), closed_at, the request's columns and the
+    balances after an application.
+    """
+    screened = staged(settlement_ops(answered.where(~F.col("changed")), accounts), "screened")
+    decided = decide(_operations(
+        screened, t=F.col("created_at"), rank=F.lit(1), seq=F.col("transfer_id"), op_id=F.col("transfer_id"), account=F.col("origin"),
+        other=F.col("destination"), amount=F.col("amount"), opening=F.col("opening"), refusal=F.col("static_reason"), binding=F.lit(True)), blocks)
+    own = decided.operations.select(F.col("op_id").alias("transfer_id"), F.col("moved").alias("applied"), F.col("balance").alias("_before"))
+    credited = with_balances(decided.moves.where("change > 0"), accounts).select(F.col("op_id").alias("transfer_id"), F.col("balance").alias("_credited"))
+    applied = F.coalesce("applied", F.lit(False))
+    settled = screened.join(own, "transfer_id", "left").join(credited, "transfer_id", "left")
+    columns = ["transfer_id", "source", "origin", "destination", "amount", "requested_on"]
+    balance = lambda c: F.when(applied, c).cast(MONEY)
+    now = settled.select(
+        *columns, F.when(applied, "COMPLETADA").otherwise("RECHAZADA").alias("state"),
+        F.when(~applied, F.coalesce("static_reason", F.lit("SALDO_INSUFICIENTE"))).alias("reason"), applied.alias("applied"),
+        F.col("updated_at").alias("closed_at"), balance(F.col("_before") - F.col("amount")).alias("origin_balance"),
+        balance(F.col("_credited")).alias("destination_balance"))
+    none = F.lit(None).cast(MONEY)
+    before = answered.where("changed").select(
+        *columns, "state", "reason", F.lit(False).alias("applied"), "closed_at", none.alias("origin_balance"), none.alias("destination_balance"))
+    released = F.when(F.col("state") == "RECHAZADA", F.col("amount")).otherwise(F.lit(0)).cast(MONEY)
+    return before.unionByName(now).withColumn("released", released)
+
+
+def settled_changes(finished: DataFrame) -> DataFrame:
+    """What applied transfers change: account and change, one row for either side."""
+    side = lambda account, change: F.struct(F.col(account).alias("account"), change.alias("change"))
+    return finished.where("applied").select(F.explode(F.array(side("origin", -F.col("amount")), side("destination", F.col("amount")))).alias("m")).select("m.*")
+
+
 def settle_transfers(events: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Settle decoded Requested events: first delivery per event id, in order of that delivery."""
     return settle_first(requested_events(events), accounts)

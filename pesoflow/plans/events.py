@@ -58,6 +58,16 @@ def reconstruct_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.reconstruct_state(logged_events(spark, data_dir))
 
 
+def saga_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each transfer took to be settled and closed."""
+    return AU.saga_durations(logged_events(spark, data_dir))
+
+
+def outbox_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which outbox events reached the bus, and which were lost, never marked, or are still waiting."""
+    return E.delivery_audit(read_input(spark, data_dir, OUTBOX), events(spark, data_dir))
+
+
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.event_counts(logged_events(spark, data_dir))
 

@@ -136,12 +136,20 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_gate(load_metrics(spark, data_dir), tolerance=0.75, max_rejects=None)
 
 
+def all_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = checked_feeds(spark, data_dir)
+    return checked["transactions"].unionByName(checked["accounts"]).unionByName(checked["movements"])
+
+
+def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds degrade: rejects by day and reason over the three strict loads."""
+    return Q.reject_trend(all_checked(spark, data_dir))
+
+
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejects of all three strict loads, also written as fully quoted CSV."""
     store = TableStore(spark, new_run_dir(spark, "reject-log"))
-    checked = checked_feeds(spark, data_dir)
-    rows = checked["transactions"].unionByName(checked["accounts"]).unionByName(checked["movements"])
-    log = store.publish("rejects", Q.reject_log(rows))
+    log = store.publish("rejects", Q.reject_log(all_checked(spark, data_dir)))
     store.publish_csv("reject_log", log)
     return log
 

@@ -11,8 +11,6 @@ reads, and an attempt that dies midway leaves no visible version.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +26,8 @@ POSITION = ["file_name", "line_no"]
 SECOND_HALF_FILES = "movimientos_financieros_diarios_20240701"
 
 
-class AttemptStopped(RuntimeError):
-    """An attempt stopped on purpose after a named step (used to exercise relaunches)."""
-
-
-def _stop_if(stop_after: str | None, step: str) -> None:
-    if stop_after == step:
-        raise AttemptStopped(step)
-
-
 def _stage_and_gate(
     store: TableStore, step: str, parsed: DataFrame, tolerance: float, max_rejects: int | None,
-    stop_after: str | None = None,
 ) -> DataFrame:
     """Stage parsed rows; count outcomes (a handful of numbers reach the driver) and gate; only when
     the gate passes publish the reject log (fully quoted CSV) and the metrics. Returns staged rows."""
@@ -49,11 +37,8 @@ def _stage_and_gate(
     counted = Q.load_metrics([Q.step_metrics(step, checked)]).collect()
     metrics = spark.createDataFrame(counted, Q.METRICS_SCHEMA)
     Q.enforce_gate(Q.quality_gate(metrics, tolerance, max_rejects))
-    _stop_if(stop_after, "gate")
     store.publish_csv(f"reject_log_{step}", Q.reject_log(checked))
-    _stop_if(stop_after, "reject_log")
     store.publish(f"load_metrics_{step}", metrics)
-    _stop_if(stop_after, "metrics")
     return staged
 
 
@@ -77,12 +62,11 @@ def run_daily_transactions(
     store: TableStore, lines: DataFrame, tolerance: float = 0.75, max_rejects: int | None = None,
     threshold: float = A.HIGH_AMOUNT,
 ) -> DataFrame:
-    """Strict load, anomaly flags, gate, transactions upsert, daily summary upsert; returns the summary."""
+    """Strict load, anomaly flags, gate, transactions upsert, new daily summary; returns the summary."""
     staged = _stage_and_gate(store, "transactions", C.parse_transactions(lines), tolerance, max_rejects)
     stored = upsert_transactions(store, flagged_kept_transactions(staged, threshold))
-    summary = A.daily_summary(stored).withColumn("_order", F.lit(0))
-    merged = upsert_by_key(store.read("daily_summary"), summary, ["date"], ["_order"])
-    return store.publish("daily_summary", merged)
+    # Replaced as a whole: a correction may have moved the last transaction of a date to another one.
+    return store.publish("daily_summary", A.daily_summary(stored))
 
 
 def daily_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,16 +104,14 @@ def interest_rows(staged: DataFrame) -> DataFrame:
 
 def run_interest(
     store: TableStore, lines: DataFrame, tolerance: float = 0.75, max_rejects: int | None = None,
-    stop_after: str | None = None,
 ) -> DataFrame:
-    """Strict load, interest, notes, gate and upsert of the accounts table; returns the stored table."""
-    staged = _stage_and_gate(store, "accounts", C.parse_accounts(lines), tolerance, max_rejects, stop_after)
+    """Strict load, interest, notes, gate and upsert of the accounts table; returns the stored table.
+
+    After attempts that stopped anywhere, the next one leaves the tables as a single clean run would.
+    """
+    staged = _stage_and_gate(store, "accounts", C.parse_accounts(lines), tolerance, max_rejects)
     rows = interest_rows(staged)
     merged = upsert_by_key(store.read("accounts"), rows, ["account_id"], POSITION)
-    if stop_after == "accounts_partial":
-        # Die while writing: the files land without the commit marker, so readers never see them.
-        store.publish_uncommitted("accounts", merged.limit(1))
-        raise AttemptStopped("accounts_partial")
     return store.publish("accounts", merged)
 
 
@@ -138,27 +120,6 @@ def interest_accrual_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_interest(store, read_input(spark, data_dir, P.ACCOUNT_LINES))
 
 
-def relaunch(attempt: Callable[[int], DataFrame], max_attempts: int = 5) -> DataFrame:
-    """Run `attempt(n)` for n = 1, 2, ... until one returns; re-raise after `max_attempts` failures."""
-    last: Exception | None = None
-    for n in range(1, max_attempts + 1):
-        try:
-            return attempt(n)
-        except (AttemptStopped, Q.QualityGateFailed) as exc:
-            last = exc
-    raise RuntimeError(f"job failed after {max_attempts} attempts") from last
-
-
-def interest_job_relaunch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interest job relaunched after two attempts that stop midway (after the reject log,
-    and while writing the accounts table); the third attempt completes.
-    """
-    store = TableStore(spark, new_run_dir(spark, "interest-relaunch"))
-    lines = read_input(spark, data_dir, P.ACCOUNT_LINES)
-    plan = {1: "reject_log", 2: "accounts_partial"}
-    return relaunch(lambda n: run_interest(store, lines, stop_after=plan.get(n)))
-
-
 # ----------------------------------------------------------------------- annual
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoflow.operators import audit as AU
+from pesoflow.operators import events as EO
 from pesoflow.operators import ledger as L
 from pesoflow.operators import saga as SG
 from pesoflow.operators.decisions import decide
@@ -236,6 +237,47 @@ def bank_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bank_operations(store, *[_read(spark, data_dir, t) for t in (WITHDRAWALS, SESSIONS, TRANSFERS, ACCOUNTS)])
 
 
+# ------------------------------------------------------------- after an outage
+
+
+def run_pending_transfers(store: TableStore, records: DataFrame, delivered: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Finish every stored transfer that is pending: by its result on the bus, or else by settling it now.
+
+    Outcomes are recorded before anything else changes, and balances and transfers follow from the recorded ones. So a run
+    that died midway is completed by the next one, without moving money twice, and a further run finds nothing to do.
+    """
+    stored = store.read("transfers")
+    stored = records if stored is None else stored
+    pending = staged(stored.where(F.col("state") == "PENDIENTE"), "pending")
+    before = store.read_appended("finished")
+    new = pending if before is None else pending.join(before.select("transfer_id"), "transfer_id", "left_anti")
+    balances = accounts if before is None else L.balances_after(accounts, L.settled_changes(before))
+    answered = EO.close_transfers(new, delivered).withColumn("source", F.when(F.col("changed"), "BUS").otherwise("LIQUIDACION"))
+    finished = store.append_new("finished", L.finish_pending(staged(answered, "answered"), balances), "transfer_id")
+
+    done = finished.select("transfer_id", F.col("state").alias("_state"), F.col("reason").alias("_reason"), F.col("closed_at").alias("_at"))
+    found = F.col("_state").isNotNull() & (F.col("state") == "PENDIENTE")
+    replaced = {"state": F.col("_state"), "reason": F.col("_reason"), "updated_at": F.greatest("updated_at", "_at"), "version": F.col("version") + 1}
+    after = stored.join(done, "transfer_id", "left").select(
+        *[F.when(found, replaced[c]).otherwise(F.col(c)).alias(c) if c in replaced else c for c in stored.columns])
+    result = finished.join(pending.select("transfer_id"), "transfer_id", "left_semi")
+    request = EO.stable_id(F.col("transfer_id"), EO.REQUESTED)
+    store.append_new("result_events", L.result_events(result.where("source = 'LIQUIDACION'").withColumn("event_id", request)), "event_id")
+    closed = EO.encode_events(after.join(pending.select("transfer_id"), "transfer_id", "left_semi")).where(F.col("type") == EO.CLOSED)
+    store.append_new("closed_events", closed, "event_id")
+    store.publish("accounts", L.balances_after(accounts, L.settled_changes(finished)))
+    store.publish("released_caps", finished.where("released > 0").groupBy("origin", F.col("requested_on").alias("day")).agg(
+        F.sum("released").cast("decimal(19,2)").alias("released")))
+    store.publish("transfers", after)
+    return result.select("transfer_id", "source", "state", "reason", "released")
+
+
+def pending_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the transfers that an outage has left pending."""
+    store = TableStore(spark, new_run_dir(spark, "pending-transfers"))
+    return run_pending_transfers(store, _read(spark, data_dir, "transfer_records"), events(spark, data_dir), _read(spark, data_dir, ACCOUNTS))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 SCREEN_WITHDRAWALS_SQL = """

@@ -120,6 +120,12 @@ class TableStore:
             rows.write.mode("append").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_appended(self, name: str) -> DataFrame | None:
+        """A table written by `append_new`, or None before its first write."""
+        path = f"{self.root}/{name}/appended"
+        fs, folder = _fs(self.spark, path)
+        return self.spark.read.parquet(path) if fs.exists(folder) else None
+
     def publish_csv(self, name: str, df: DataFrame) -> str:
         """Write `df` as the next version of `name` in fully quoted CSV (inner quotes doubled)."""
         target = self._next_path(name)
@@ -135,11 +141,30 @@ class TableStore:
         return (self.spark.read.schema(schema).option("header", True).option("escape", '"')
                 .option("multiLine", True).csv(self.version_path(name, versions[-1])))
 
-    def publish_uncommitted(self, name: str, df: DataFrame) -> None:
-        """Write the next version's files without the commit marker, as a writer that dies before
-        committing would; readers keep seeing the previous version."""
-        target = self._next_path(name)
-        df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
+
+class BatchTables:
+    """Tables that a streaming job appends to once per micro-batch, partitioned by batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def read(self, name: str) -> DataFrame | None:
+        path = f"{self.root}/{name}"
+        fs, folder = _fs(self.spark, path)
+        return self.spark.read.parquet(path) if fs.exists(folder) and fs.listStatus(folder) else None
+
+    def before(self, name: str, batch: int) -> DataFrame | None:
+        """What earlier batches have written, or None for the first batch."""
+        stored = self.read(name) if batch else None
+        return None if stored is None else stored.where(F.col("batch") < batch).drop("batch")
+
+    def append(self, name: str, batch: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows that an earlier attempt at the same batch has not written; returns all rows of the batch."""
+        stored = self.read(name)
+        missing = rows if stored is None else rows.join(stored.where(F.col("batch") == batch).select(*key), list(key), "left_anti")
+        # The batch is part of the path, so a batch without rows leaves files with the schema too.
+        missing.select(*rows.columns).write.mode("append").parquet(f"{self.root}/{name}/batch={batch}")
+        return self.read(name).where(F.col("batch") == batch).drop("batch")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Structured Streaming forms of the audit log, state reconstruction, settlement statistics,
-settlement and the transfer saga.
-
-Every job reads its input table as a file stream and handles each micro-batch in `foreachBatch`.
-A batch writes new versions (or new appended segments) of its state tables and then switches to
-them in one step by publishing a commit row set tagged with the batch id (`BatchCommits`). On a
-restart Spark replays the last batch whose progress was not checkpointed; a batch whose commit is
-already published is skipped, and one that died before its commit starts again from the previous
-commit, so nothing is applied or logged twice. No watermark is used: duplicates are recognised for
-ever, as the audit rules require, by joining against the committed log.
+"""Structured Streaming forms of the audit log, state reconstruction, settlement statistics, settlement and the transfer saga.
+
+Spark's own keyed state remembers which events and requests have been seen. It has no time limit, as duplicates may come
+at any time. The audit log and the statistics go to Spark's file sink, which a restart from the checkpoint neither repeats
+nor skips. Settlement and saga decide each micro-batch on what earlier batches have left; their tables are partitioned by
+batch, so a batch that is run again after a stop completes its own rows and sees only those of earlier ones.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pesoflow.operators import audit as AU
 from pesoflow.operators import events as E
@@ -24,248 +21,133 @@ from pesoflow.operators import ledger as L
 from pesoflow.operators import saga as SG
 from pesoflow.plans import events as EV
 from pesoflow.session import new_run_dir
-from pesoflow.sources.tables import TableStore, read_input, read_input_stream
+from pesoflow.sources.tables import BatchTables, read_input, read_input_stream
 
 MESSAGES = "bus_messages"
 ACCOUNTS = "bank_accounts"
 TRANSFERS = "transfer_requests"
 
-_COMMIT_SCHEMA = "batch_id bigint, table string, path string"
-
-
-class BatchCommits:
-    """State tables of a streaming job, switched atomically once per micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self._pending: dict[str, list[str]] = {}
-        self._batch = -1
-
-    def last(self) -> tuple[int, dict[str, list[str]]]:
-        """Batch id of the last commit (-1 when none) and the files of each table in it."""
-        rows = self.store.read("_commits")
-        if rows is None:
-            return -1, {}
-        tables: dict[str, list[str]] = {}
-        batch = -1
-        for r in rows.collect():
-            batch = max(batch, r["batch_id"])
-            if r["path"] is not None:
-                tables.setdefault(r["table"], []).append(r["path"])
-        return batch, tables
-
-    def _load(self, paths: list[str] | None) -> DataFrame | None:
-        if not paths:
-            return None
-        if "/segment=" in paths[0]:
-            base = paths[0].rsplit("/segment=", 1)[0]
-            return self.spark.read.option("basePath", base).parquet(*paths).drop("segment")
-        return self.spark.read.parquet(*paths)
-
-    def read(self, table: str) -> DataFrame | None:
-        return self._load(self.last()[1].get(table))
-
-    def current(self, table: str) -> DataFrame | None:
-        """The table as this batch has left it so far (committed files plus this batch's writes)."""
-        return self._load(self._pending.get(table))
-
-    def begin(self, batch_id: int) -> None:
-        self._batch = batch_id
-        self._pending = dict(self.last()[1])
-
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        path = self.store.publish_path(table, df)
-        self._pending[table] = [path]
-        return self.spark.read.parquet(path)
-
-    def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write `df` as a new segment of an append-only table; segments of uncommitted attempts
-        stay invisible because only committed segment folders are read. Without rows there is no file
-        to read a schema from, so no segment is written."""
-        if df.isEmpty():
-            return df
-        path = f"{self.store.root}/{table}/segment={self._batch:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._pending[table] = [*self._pending.get(table, []), path]
-        return self._load([path])
-
-    def commit(self, batch_id: int) -> None:
-        rows = [(batch_id, t, p) for t, paths in self._pending.items() for p in paths] or [(batch_id, "", None)]
-        self.store.publish("_commits", self.spark.createDataFrame(rows, _COMMIT_SCHEMA))
-
-
-def run_to_end(source: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, checkpointing progress, then stop."""
-    query = (
-        source.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _once(commits: BatchCommits, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= commits.last()[0]:
-            return
-        commits.begin(batch_id)
-        work(batch, batch_id)
-        commits.commit(batch_id)
-
-    return handle
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The first copy of every event_id in a stream: of several in one micro-batch, the one with the lowest seq."""
+    def first(_key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(parts))
+        if not state.exists and len(rows):
+            state.update((True,))
+            yield rows.nsmallest(1, "seq")
+
+    return events.groupBy("event_id").applyInPandasWithState(first, events.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
-# ------------------------------------------------------------------ audit log
 
+def write_files(stream: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append everything that a stream has now to the files of `table`, then return the whole table."""
+    path = f"{root}/{table}"
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoints/{table}").trigger(availableNow=True)
+    writer.partitionBy(*partition_by).start(path).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
-def audit_batch(commits: BatchCommits, batch: DataFrame, with_states: bool = False) -> None:
-    """Append the batch's first-seen events to the log (partitioned by event date), quarantine dead
-    letters, and optionally recompute the saga state of the transfers the batch touched."""
-    events = E.decode_events(batch, keep=("topic", "payload", "received_at"))
-    commits.append("dead_letters", E.dead_letters(batch))
-    fresh = AU.audit_log(events)
-    logged = commits.read("audit_log")
-    if logged is not None:
-        fresh = fresh.join(logged.select("event_id"), "event_id", "left_anti")
-    segment = commits.append(
-        "audit_log", fresh.withColumn("event_date", F.to_date("occurred_at")), partition_by=("event_date",)
-    )
-    if not with_states:
-        return
-    touched = segment.where(F.col("transfer_id").isNotNull()).select("transfer_id").distinct()
-    log = commits.current("audit_log")
-    recomputed = AU.reconstruct_state(log.join(touched, "transfer_id", "left_semi"))
-    states = commits.read("transfer_states")
-    if states is not None:
-        recomputed = states.join(touched, "transfer_id", "left_anti").unionByName(recomputed)
-    commits.replace("transfer_states", recomputed)
 
+def for_each_batch(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Handle everything that a stream has now in micro-batches, then stop."""
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoints/batches")
+     .trigger(availableNow=True).start().awaitTermination())
 
-def _log_columns(log: DataFrame) -> DataFrame:
-    return log.select("event_id", "seq", "type", "topic", "transfer_id", "payload", "occurred_at", "received_at")
+
+# ------------------------------------------------------------------ audit log
 
 
-def run_audit_stream(spark: SparkSession, source: DataFrame, root: str, with_states: bool = False) -> BatchCommits:
-    commits = BatchCommits(spark, f"{root}/state")
-    run_to_end(source, _once(commits, lambda b, _: audit_batch(commits, b, with_states)), f"{root}/checkpoint")
-    return commits
+def run_audit_stream(messages: DataFrame, root: str) -> DataFrame:
+    """Bring the audit log, by event date, and the table of dead letters up to date; returns the log."""
+    rows = AU.log_rows(E.decode_events(messages, keep=("topic", "payload", "received_at")))
+    log = write_files(first_deliveries(rows).withColumn("event_date", F.to_date("occurred_at")), root, "audit_log", ("event_date",))
+    write_files(E.dead_letters(messages), root, "dead_letters")
+    return log.drop("event_date")
 
 
 def audit_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "audit-stream")
-    commits = run_audit_stream(spark, read_input_stream(spark, data_dir, MESSAGES), root)
-    return _log_columns(commits.read("audit_log"))
+    log = run_audit_stream(read_input_stream(spark, data_dir, MESSAGES), new_run_dir(spark, "audit-stream"))
+    return log.drop("step")
 
 
 def reconstruct_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "state-stream")
-    commits = run_audit_stream(spark, read_input_stream(spark, data_dir, MESSAGES), root, with_states=True)
-    return commits.read("transfer_states")
+    """The state of every transfer by the streamed log, which holds late events too."""
+    return AU.reconstruct_state(run_audit_stream(read_input_stream(spark, data_dir, MESSAGES), new_run_dir(spark, "state-stream")))
 
 
 # ------------------------------------------------------------ settlement stats
 
 
-def stats_batch(commits: BatchCommits, batch: DataFrame) -> None:
-    """Merge the batch's result deliveries into per-event counts, then recount per processor."""
-    results = E.decode_events(batch).where(F.col("type").isin(E.APPLIED, E.REJECTED))
-    per_event = results.groupBy("processed_by", "event_id").agg(
-        F.min_by(F.col("type"), F.col("seq")).alias("type"), F.min("seq").alias("first_seq"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    known = commits.read("result_events")
-    if known is not None:
-        per_event = known.unionByName(per_event).groupBy("processed_by", "event_id").agg(
-            F.min_by(F.col("type"), F.col("first_seq")).alias("type"), F.min("first_seq").alias("first_seq"),
-            F.sum("n").alias("n"),
-        )
-    merged = commits.replace("result_events", per_event)
-    stats = merged.groupBy("processed_by").agg(
-        F.count_if(F.col("type") == E.APPLIED).alias("applied"),
-        F.count_if(F.col("type") == E.REJECTED).alias("rejected"),
-        F.sum(F.col("n") - 1).cast("bigint").alias("duplicates"),
-    ).withColumn("total", F.col("applied") + F.col("rejected") + F.col("duplicates"))
-    commits.replace("settlement_stats", stats)
+def run_stats_stream(messages: DataFrame, root: str) -> DataFrame:
+    """Store what each batch of results adds to a processor's counts; returns their sums."""
+    def added(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(parts))
+        new = not state.exists
+        state.update((True,))
+        kind = rows.nsmallest(1, "seq")["type"].iloc[0]
+        yield pd.DataFrame({"processed_by": [key[0]], "applied": [int(new and kind == E.APPLIED)], "rejected": [int(new and kind == E.REJECTED)],
+                            "duplicates": [len(rows) - new]})
+
+    results = E.decode_events(messages).where(F.col("type").isin(E.APPLIED, E.REJECTED)).select("processed_by", "event_id", "type", "seq")
+    counts = results.groupBy("processed_by", "event_id").applyInPandasWithState(
+        added, "processed_by string, applied bigint, rejected bigint, duplicates bigint", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    kinds = ["applied", "rejected", "duplicates"]
+    return write_files(counts, root, "result_counts").groupBy("processed_by").agg(*[F.sum(c).alias(c) for c in kinds]).withColumn(
+        "total", F.col("applied") + F.col("rejected") + F.col("duplicates"))
 
 
 def settlement_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stats-stream")
-    commits = BatchCommits(spark, f"{root}/state")
-    source = read_input_stream(spark, data_dir, MESSAGES)
-    run_to_end(source, _once(commits, lambda b, _: stats_batch(commits, b)), f"{root}/checkpoint")
-    return commits.read("settlement_stats")
+    return run_stats_stream(read_input_stream(spark, data_dir, MESSAGES), new_run_dir(spark, "stats-stream"))
 
 
 # ------------------------------------------------------------------ settlement
 
 
-def settlement_batch(commits: BatchCommits, batch: DataFrame, accounts: DataFrame) -> None:
-    """Settle the batch's first deliveries of Requested events not settled before, in seq order,
-    against the committed balance snapshot; append settlements and result events, new snapshot."""
-    first = L.requested_events(E.decode_events(batch))
-    settled = commits.read("settlements")
-    if settled is not None:
-        first = first.join(settled.select("event_id"), "event_id", "left_anti")
-    balances = commits.read("balances")
-    if balances is None:
-        balances = accounts.select("account_id", "balance")
-    out, moves = L.settle_first(first, balances)
-    written = commits.append("settlements", out)
-    commits.append("result_events", L.result_events(written))
-    commits.replace("balances", L.balances_after(balances, moves))
+def run_settlement_stream(messages: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
+    """Settle the Requested events of a stream, in seq order within a batch, on the balances that earlier batches left."""
+    tables = BatchTables(messages.sparkSession, root)
+
+    def settle(batch: DataFrame, number: int) -> None:
+        moved = tables.before("moves", number)
+        out, moves = L.settle_first(batch, accounts if moved is None else L.balances_after(accounts, moved))
+        settled = tables.append("settlements", number, out, ["event_id"])
+        tables.append("result_events", number, L.result_events(settled), ["event_id"])
+        tables.append("moves", number, moves.select("op_id", "account", "change"), ["op_id", "account"])
+
+    requested = E.decode_events(messages).where(F.col("type") == E.REQUESTED)
+    for_each_batch(first_deliveries(requested), root, settle)
+    return tables.read("settlements")
 
 
 def settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "settlement-stream")
-    commits = BatchCommits(spark, f"{root}/state")
-    accounts = read_input(spark, data_dir, ACCOUNTS)
-    source = read_input_stream(spark, data_dir, MESSAGES)
-    run_to_end(source, _once(commits, lambda b, _: settlement_batch(commits, b, accounts)), f"{root}/checkpoint")
-    return commits.read("settlements").select(
-        "event_id", "transfer_id", "applied", "reason", "origin_balance", "destination_balance"
-    )
+    settled = run_settlement_stream(read_input_stream(spark, data_dir, MESSAGES), read_input(spark, data_dir, ACCOUNTS), new_run_dir(spark, "settlement-stream"))
+    return settled.select("event_id", "transfer_id", "applied", "reason", "origin_balance", "destination_balance")
 
 
 # ----------------------------------------------------------------------- saga
 
 
-def saga_batch(commits: BatchCommits, batch: DataFrame, accounts: DataFrame) -> None:
-    """Decide the batch's new requests against the state left by earlier batches: the balance
-    snapshot, the cap reserved per origin and day, and the idempotency keys already accepted.
+def run_saga_stream(requests: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
+    """Decide the requests of a stream on the balances, reserved caps and accepted keys that earlier batches left.
 
     Requests are expected in (ts, seq) order across batches; a decision is never revised.
     """
-    fresh = L.distinct_requests(batch)
-    decided_before = commits.read("outcomes")
-    if decided_before is not None:
-        fresh = fresh.join(decided_before.select("seq"), "seq", "left_anti")
-    balances = commits.read("balances")
-    if balances is None:
-        balances = accounts.select("account_id", "balance")
-    keys = commits.read("accepted_keys")
-    reserved = commits.read("reserved")
-    decided, moves = L.run_saga(fresh, balances, prior_keys=keys, prior_reserved=reserved)
-    decided = commits.append("decisions", decided)
-    commits.append("outcomes", L.saga_outcomes(decided, keys))
-    commits.append("accepted_keys", L.accepted_keys(decided))
-    commits.append("transfers", SG.stored_transfers(decided))
-    commits.append("saga_events", SG.saga_events(decided))
-    commits.replace("reserved", L.reserved_by_day(decided, reserved))
-    commits.replace("balances", L.balances_after(balances, moves))
+    tables = BatchTables(requests.sparkSession, root)
+
+    def decide(batch: DataFrame, number: int) -> None:
+        decided, moved = tables.before("decisions", number), tables.before("moves", number)
+        prior = {} if decided is None else {"prior_keys": L.accepted_keys(decided), "prior_reserved": L.reserved_by_day(decided)}
+        out, moves = L.run_saga(batch, accounts if moved is None else L.balances_after(accounts, moved), **prior)
+        new = tables.append("decisions", number, out, ["seq"])
+        tables.append("transfers", number, SG.stored_transfers(new), ["transfer_id"])
+        tables.append("saga_events", number, SG.saga_events(new), ["event_id"])
+        tables.append("moves", number, moves.select("op_id", "account", "change"), ["op_id", "account"])
+
+    for_each_batch(requests.dropDuplicates(["seq"]), root, decide)
+    return L.saga_outcomes(tables.read("decisions"))
 
 
 def transfer_saga_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "saga-stream")
-    commits = BatchCommits(spark, f"{root}/state")
-    accounts = read_input(spark, data_dir, ACCOUNTS)
-    source = read_input_stream(spark, data_dir, TRANSFERS)
-    run_to_end(source, _once(commits, lambda b, _: saga_batch(commits, b, accounts)), f"{root}/checkpoint")
-    return commits.read("outcomes").select("seq", "admission", "final_state", "reason")
+    return run_saga_stream(read_input_stream(spark, data_dir, TRANSFERS), read_input(spark, data_dir, ACCOUNTS), new_run_dir(spark, "saga-stream"))
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import pytest
 from pyspark.sql import functions as F
 
 from pesoflow.operators import audit as AU
@@ -321,10 +322,23 @@ def test_saga_stream_in_batches_equals_the_batch_saga(spark, tmp_path):
         feed.mkdir(exist_ok=True)
         staged[0].rename(feed / f"part-{i}.parquet")
     source = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(str(feed))
-    commits = SJ.BatchCommits(spark, str(tmp_path / "state"))
-    SJ.run_to_end(source, SJ._once(commits, lambda b, _: SJ.saga_batch(commits, b, accounts)), str(tmp_path / "ckpt"))
-    assert commits.last()[0] == 2
-    streamed = {r["seq"]: tuple(r) for r in commits.read("outcomes").select("seq", "admission", "final_state", "reason").collect()}
+    append, left = SJ.BatchTables.append, iter(range(6))
+
+    def stop_once(self, name, *rest):
+        """The seventh write, in the middle of the second batch, stops the stream."""
+        if next(left, None) is None and name == "saga_events":
+            SJ.BatchTables.append = append
+            raise InterruptedError
+        return append(self, name, *rest)
+
+    SJ.BatchTables.append = stop_once
+    with pytest.raises(Exception, match="InterruptedError"):
+        SJ.run_saga_stream(source, accounts, str(tmp_path / "saga"))
+    outcomes = SJ.run_saga_stream(source, accounts, str(tmp_path / "saga"))
+    assert SJ.BatchTables(spark, str(tmp_path / "saga")).read("decisions").select("batch").distinct().count() == 3
+    rows = outcomes.select("seq", "admission", "final_state", "reason").collect()
+    streamed = {r["seq"]: tuple(r) for r in rows}
+    assert len(rows) == len(streamed)
     decided, _ = L.run_saga(requests, accounts)
     batch = {r["seq"]: tuple(r) for r in L.saga_outcomes(decided).collect()}
     assert streamed == batch
@@ -512,3 +526,41 @@ def test_saga_events_are_stored_once(spark, tmp_path):
             "origin": 1, "day": dt.date(2024, 1, 1), "cap": money(500000), "reserved": money(60), "freed": money(50), "available": money(499940)}
         stored = spark.read.parquet(str(tmp_path / "transfers" / "appended"))
         assert sorted((r["amount"], r["state"]) for r in stored.collect()) == [(money(50), "RECHAZADA"), (money(60), "COMPLETADA")]
+
+
+def test_pending_transfers_are_finished_once(spark, tmp_path):
+    from pesoflow.plans import ledger as LG
+    from pesoflow.sources.tables import TableStore
+
+    day = dt.date(2024, 1, 1)
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    rows = [("t1", 1, 2, 60, "PENDIENTE", at(1)), ("t2", 1, 2, 60, "PENDIENTE", at(2)), ("t3", 2, 1, 90, "PENDIENTE", at(3)), ("t4", 1, 9, 5, "PENDIENTE", at(4)),
+            ("t5", 1, 2, 100, "PENDIENTE", at(0)), ("t6", 1, 2, 100, "PENDIENTE", at(0)), ("t7", 1, 2, 100, "COMPLETADA", at(0))]
+    records = spark.createDataFrame(
+        [(i, o, d, money(a), s, None, day, t, t, 1, None) for i, o, d, a, s, t in rows],
+        "transfer_id string, origin bigint, destination bigint, amount decimal(19,2), state string, reason string, "
+        "requested_on date, created_at timestamp, updated_at timestamp, version int, idempotency_key string")
+    results = spark.createDataFrame([(1, E.APPLIED, "r1", "t5", None, at(9)), (2, E.REJECTED, "r2", "t6", "SIN_FONDOS", at(9))],
+                                    "seq bigint, type string, event_id string, transfer_id string, reason string, received_at timestamp")
+    accounts = accounts_df(spark, {1: 100, 2: 40})
+    expected = {"t1": ("LIQUIDACION", "COMPLETADA", None, money(0)), "t2": ("LIQUIDACION", "RECHAZADA", "SALDO_INSUFICIENTE", money(60)),
+                "t3": ("LIQUIDACION", "COMPLETADA", None, money(0)), "t4": ("LIQUIDACION", "RECHAZADA", "DESTINO_INEXISTENTE", money(5)),
+                "t5": ("BUS", "COMPLETADA", None, money(0)), "t6": ("BUS", "RECHAZADA", "SIN_FONDOS", money(100))}
+    store = TableStore(spark, str(tmp_path))
+
+    # The first run dies once the outcomes are recorded and before balances change.
+    publish = store.publish
+    store.publish = lambda *a: (_ for _ in ()).throw(InterruptedError())
+    try:
+        LG.run_pending_transfers(store, records, results, accounts)
+    except InterruptedError:
+        store.publish = publish
+    got = {r["transfer_id"]: tuple(r)[1:] for r in LG.run_pending_transfers(store, records, results, accounts).collect()}
+    assert got == expected
+    for _ in range(2):
+        assert {r["account_id"]: r["balance"] for r in store.read("accounts").collect()} == {1: money(130), 2: money(10)}
+        states = store.read("transfers")
+        assert states.count() == 7 and states.where("state = 'PENDIENTE'").isEmpty()
+        assert spark.read.parquet(str(tmp_path / "closed_events" / "appended")).count() == 6
+        assert spark.read.parquet(str(tmp_path / "result_events" / "appended")).count() == 4
+        assert LG.run_pending_transfers(store, records, results, accounts).isEmpty()

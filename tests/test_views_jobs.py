@@ -93,8 +93,28 @@ def test_relaunch_after_partial_attempts_equals_a_clean_run(spark):
     clean = TableStore(spark, tempfile.mkdtemp(prefix="pesoflow-test-store-"))
     expected = rows_of(J.run_interest(clean, lines))
     store = TableStore(spark, tempfile.mkdtemp(prefix="pesoflow-test-store-"))
-    plan = {1: "reject_log", 2: "accounts_partial"}
-    got = rows_of(J.relaunch(lambda n: J.run_interest(store, lines, stop_after=plan.get(n))))
+    publish, stops = store._next_path, iter(range(1, 20))
+
+    def run_until(write):
+        """An attempt that dies when it begins its `write`-th write."""
+        left = iter(range(write - 1))
+
+        def begin(name):
+            if next(left, None) is None:
+                raise InterruptedError(name)
+            return publish(name)
+
+        store._next_path = begin
+        return J.run_interest(store, lines)
+
+    got = None
+    while got is None:
+        try:
+            got = rows_of(run_until(next(stops)))
+        except InterruptedError:
+            continue
+    assert next(stops) > 4
+    store._next_path = publish
     assert got == expected
     schema = J.Q.REJECT_LOG_SCHEMA
     assert rows_of(store.read_csv("reject_log_accounts", schema)) == rows_of(clean.read_csv("reject_log_accounts", schema))
@@ -142,14 +162,13 @@ def test_audit_stream_survives_a_restart(spark, sf001):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(stage, f), os.path.join(feed, f"part-{i}.parquet"))
 
-    schema = msgs.schema
+    source = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(feed)
     move(0)
-    SJ.run_audit_stream(spark, spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed), root, with_states=True)
+    SJ.run_audit_stream(source, root)
+    SJ.run_stats_stream(source, root)
     move(1)
     move(2)
-    commits = SJ.run_audit_stream(spark, spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed), root, with_states=True)
-    assert commits.last()[0] == 2
-    log = SJ._log_columns(commits.read("audit_log"))
-    batch = EV.audit_log(spark, sf001).select(*log.columns)
-    assert rows_of(log) == rows_of(batch)
-    assert rows_of(commits.read("transfer_states")) == rows_of(EV.reconstruct_state(spark, sf001))
+    log = SJ.run_audit_stream(source, root)
+    assert rows_of(log) == rows_of(EV.logged_events(spark, sf001))
+    assert rows_of(SJ.run_stats_stream(source, root)) == rows_of(EV.settlement_stats(spark, sf001))
+    assert rows_of(spark.read.parquet(f"{root}/dead_letters")) == rows_of(EV.dead_letters(spark, sf001))
