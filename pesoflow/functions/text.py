@@ -17,8 +17,9 @@ MONEY = "decimal(19,2)"
 
 _DECIMAL_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _INTEGER_RE = r"^[+-]?[0-9]+$"
-# Stands for a comma that separates cells while a line is being split.
-_SEPARATOR = "\x01"
+# A cell in double quotes, with inner ones doubled. Nothing is tried twice, so long cells take linear time.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_CELL = rf",([ \t]*+{_QUOTED}[ \t]*+(?=,|\z)|[^,]*+)"
 _YMD_RE = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})$"
 _DMY_RE = r"^([0-9]{2})([-/])([0-9]{2})\2([0-9]{4})$"
 
@@ -33,23 +34,18 @@ def blank_to_null(c: Column) -> Column:
 
 
 def split_quoted(line: Column) -> Column:
-    """Cells of a CSV line split at commas outside double quotes, that is after an even number of them.
+    """Cells of a CSV line split at commas, but for commas in a cell that is enclosed in double quotes.
 
-    Each cell is trimmed, loses one pair of enclosing quotes (a doubled quote inside is one quote)
-    and is trimmed again; empty gives null. The per-cell work runs in `transform` lambdas so the
-    split is evaluated once per line.
+    Each cell is trimmed, loses one pair of enclosing quotes (a doubled quote inside is one quote) and is trimmed
+    again; empty gives null. A quote anywhere else is text. The per-cell work runs in a `transform` lambda, so a line
+    is split once.
     """
-    marked = F.array_join(F.transform(
-        F.split(line, '"', -1),
-        lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _SEPARATOR)).otherwise(part)), '"')
-    trimmed = F.transform(F.split(marked, _SEPARATOR, -1), trim_ws)
-    return F.transform(trimmed, _unquote_trimmed)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1)), lambda cell: _unquoted(trim_ws(cell)))
 
 
-def _unquote_trimmed(t: Column) -> Column:
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
-    return F.nullif(trim_ws(F.when(quoted, inner).otherwise(t)), F.lit(""))
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_replace(F.substring(cell, F.lit(2), F.length(cell) - 2), '""', '"')
+    return F.nullif(trim_ws(F.when(cell.rlike(rf"^{_QUOTED}\z"), inner).otherwise(cell)), F.lit(""))
 
 
 def split_plain(line: Column) -> Column:

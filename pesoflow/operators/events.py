@@ -51,10 +51,19 @@ def payload_field(parsed: F.Column, name: str, kind: str) -> F.Column:
     return F.when(numeric, F.round(F.try_variant_get(parsed, path, "decimal(38,10)"), 2).try_cast(MONEY))
 
 
+def parsed_payload(df: DataFrame) -> F.Column:
+    """The JSON payload of a table, null where it can't be read. Of a repeated key the last value counts.
+
+    Spark refuses repeated keys unless the session allows them, so this sets `spark.sql.variant.allowDuplicateKeys`.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.col("payload"))
+
+
 def with_payload_fields(df: DataFrame, alias: str, fields: dict[str, str] = PAYLOAD_FIELDS) -> DataFrame:
     """Adds `alias`, a struct of the named payload fields each checked for its JSON kind. The payload
     is parsed once per row into a staged column, which the field extractions then read."""
-    staged = df.withColumn("_parsed", F.try_parse_json(F.col("payload")))
+    staged = df.withColumn("_parsed", parsed_payload(df))
     fields_col = F.struct(*[payload_field(F.col("_parsed"), n, k).alias(n) for n, k in fields.items()])
     return staged.withColumn(alias, fields_col).drop("_parsed")
 # Which decoded fields belong to which event type.
@@ -83,7 +92,7 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{
 
 def classify(messages: DataFrame) -> DataFrame:
     """Adds `_p` (parsed payload) and `cause`: null when the message decodes, else why it does not."""
-    staged = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
+    staged = messages.withColumn("_v", parsed_payload(messages))
     is_object = F.col("payload").rlike(r"^\s*\{") & F.col("_v").isNotNull()
     fields = F.struct(*[payload_field(F.col("_v"), n, k).alias(n) for n, k in PAYLOAD_FIELDS.items()])
     parsed = staged.withColumn("_obj", is_object).withColumn("_p", fields).drop("_v")

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pesoflow.operators import audit as AU
 from pesoflow.operators import events as E
 from pesoflow.plans import events as EV
 from pesoflow.session import new_run_dir
@@ -73,3 +74,26 @@ def test_messages_sent_before_a_crash_are_marked_by_the_next_run(spark):
     assert [r.event_id for r in EV.run_outbox_publish(store, outbox).collect()] == ["e2"]
     assert store.read("outbox").where("published_at is null").count() == 0
     assert store.read("outbound").count() == 2
+
+
+def test_a_repeated_json_key_counts_once(spark):
+    at = dt.datetime(2024, 1, 1, 12, 0)
+    messages = spark.createDataFrame(
+        [(1, E.TOPICS[E.REQUESTED], E.REQUESTED, '{"eventoId":"a","transferenciaId":"t","monto":1,"monto":2.5}', at),
+         (2, E.TOPICS[E.REQUESTED], E.REQUESTED, '{"eventoId":"b",', at)],
+        "seq bigint, topic string, type string, payload string, received_at timestamp")
+    assert [(r["event_id"], float(r["amount"])) for r in E.decode_events(messages).collect()] == [("a", 2.5)]
+    assert [r["seq"] for r in E.dead_letters(messages).collect()] == [2]
+
+
+def test_deliveries_and_durations(spark):
+    at = lambda seconds: dt.datetime(2024, 1, 1, 12, 0, seconds)
+    outbox = spark.createDataFrame([("a", at(0)), ("b", at(0)), ("c", None), ("d", None)], "event_id string, published_at timestamp").selectExpr(
+        "event_id", "'top' as topic", "'kind' as type", "'t' as transfer_id", "published_at")
+    events = spark.createDataFrame([("a", at(5)), ("a", at(3)), ("c", at(1)), ("z", at(1))], "event_id string, received_at timestamp")
+    got = {r["event_id"]: (r["deliveries"], r["first_received_at"], r["status"]) for r in E.delivery_audit(outbox, events).collect()}
+    assert got == {"a": (2, at(3), "ENTREGADO"), "b": (0, None, "PERDIDO"), "c": (1, at(1), "SIN_MARCAR"), "d": (0, None, "PENDIENTE")}
+    log = spark.createDataFrame([("t", 1, at(2)), ("t", 2, at(4)), ("t", 2, at(9)), ("t", 3, at(1)), ("u", 2, at(5)), (None, 1, at(1))],
+                                "transfer_id string, step int, occurred_at timestamp")
+    assert sorted(tuple(r) for r in AU.saga_durations(log).collect()) == [
+        ("t", at(2), at(4), at(1), 2.0, -1.0), ("u", None, at(5), None, None, None)]

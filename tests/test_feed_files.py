@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from comparing import feed_lines
+from pyspark.sql import functions as F
 
+from pesoflow.functions.text import split_quoted
 from pesoflow.operators import cleansing as C
 from pesoflow.operators import quality as Q
 from pesoflow.sources.lines import read_lines
@@ -49,3 +51,20 @@ def test_reject_trend_adds_up(spark):
     assert [v for k, v in got.items() if k[:2] == (day, "process")] == [(1, 6)]
     assert got[None, "read", "FECHA"] == (1, 3) and got[None, "read", "MONTO"] == (1, 3)
     assert sum(r for r, _ in got.values()) == Q.reject_log(checked).count()
+
+
+def test_only_enclosing_quotes_hide_commas(spark):
+    cases = {
+        'a,b "x" c,d': ["a", 'b "x" c', "d"],
+        '5" pipe,7" pipe,x': ['5" pipe', '7" pipe', "x"],
+        ' "a, ""b""" ,"",\t" c "': ['a, "b"', None, "c"],
+        '"open,b': ['"open', "b"],
+        '"a" b "c",d': ['"a" b "c"', "d"],
+        "x\x01y,z": ["x\x01y", "z"],
+        ",,": [None, None, None],
+        "": [None],
+        '"' + '""' * 50_000 + '",b': ['"' * 50_000, "b"],
+    }
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(cases)], "i int, line string")
+    got = {r["i"]: r["cells"] for r in frame.select("i", split_quoted(F.col("line")).alias("cells")).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
