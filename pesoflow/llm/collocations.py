@@ -16,6 +16,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,14 @@ SLACK = 4
 #: Text bytes handled in one go.
 GROUP_BYTES = 4 << 20
 #: Codes that a task or a summary gathers before it sorts them.
-GATHERED = 6_000_000
+GATHERED = 4_000_000
+#: Phrases that a task gathers, with repeats, before it adds up their counts.
+LISTED = 1_000_000
 #: Bits of the filter that every task of the second pass loads (32 MB).
 FILTER_BITS = 1 << 28
 
+#: Columns of counted phrases.
+COUNTED = ["part", "lang", "phrase", "n"]
 HALF, LOW = U64(32), U64(0xFFFFFFFF)
 
 #: What each byte is: 1 ends a piece, 2 stands between words, 0 belongs to a word.
@@ -194,29 +199,63 @@ def slot_of(codes: np.ndarray, partitions: int, bits: int) -> np.ndarray:
     return partition_of(codes, partitions) * U64(bits) + (codes & LOW) % U64(bits)
 
 
+def added_up(tables: list[pa.Table]) -> pa.Table:
+    """Counts of the same phrase and language added up."""
+    return pa.concat_tables(tables).group_by(["part", "lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(COUNTED)
+
+
 def exact_counts(marked, partitions: int, bits: int):
-    """Counts the phrases that pass the filter by language and text, for a few MB of texts at a time."""
+    """Counts the phrases that pass the filter by language and text; one row of lists for each hash partition and `LISTED` phrases."""
+    def passing(phrases: Phrases, names: pa.Array, length: int) -> pa.Table:
+        codes, at = phrases.codes(length)
+        slot = slot_of(codes, partitions, bits)
+        passed = np.flatnonzero((marked.value[slot >> U64(3)] << (slot & U64(7)).astype(np.uint8)) & np.uint8(128))
+        passed = passed[np.argsort(codes[passed], kind="stable")]
+        codes, at = codes[passed], at[passed]
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+        return pa.table([partition_of(codes[first], partitions).astype(np.int32), names.take(pa.array(phrases.lang[at[first]])),
+                         phrases.texts_of(at[first], length), np.diff(np.append(first, len(codes)))], names=COUNTED)
+
+    def lists(tables: list[pa.Table]) -> pa.RecordBatch:
+        table = added_up(tables).sort_by("part").combine_chunks()
+        parts, first = np.unique(table["part"].to_numpy(), return_index=True)
+        offsets = pa.array(np.append(first, len(table)).astype(np.int32))
+        column = lambda name: pa.ListArray.from_arrays(offsets, pa.concat_arrays(table[name].chunks))
+        return pa.record_batch([pa.array(parts), column("lang"), column("phrase"), column("n")], names=COUNTED)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = marked.value
+        tables, size = [], 0
         for batch in batches:
             for phrases, names in phrases_of(batch):
-                for length in range(1, LONGEST + 1):
-                    codes, at = phrases.codes(length)
-                    slot = slot_of(codes, partitions, bits)
-                    passed = (table[slot >> U64(3)] << (slot & U64(7)).astype(np.uint8)) & np.uint8(128) > 0
-                    codes, at = codes[passed], at[passed]
-                    order = np.argsort(codes, kind="stable")
-                    codes, at = codes[order], at[order]
-                    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else codes.astype(np.int64)
-                    begin = at[first]
-                    yield pa.record_batch(
-                        [names.take(pa.array(phrases.lang[begin])), phrases.texts_of(begin, length),
-                         pa.array(np.full(len(begin), length, np.int32)), pa.array(np.diff(np.append(first, len(codes))))],
-                        names=["lang", "phrase", "words", "n"])
+                tables += [passing(phrases, names, length) for length in range(1, LONGEST + 1)]
+                size += sum(map(len, tables[-LONGEST:]))
+                if size >= LISTED:
+                    yield lists(tables)
+                    tables, size = [], 0
+        if size:
+            yield lists(tables)
 
     return count
 
 
+def merged_counts(threshold: int):
+    """Adds up the lists of all tasks and returns the phrases that reach the threshold."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, size = [], 0
+        for batch in batches:
+            lists = [batch.column(name) for name in COUNTED[1:]]
+            part = batch.column("part").take(lists[0].value_parent_indices())
+            tables.append(pa.table([part, *(c.flatten() for c in lists)], names=COUNTED))
+            size += len(tables[-1])
+            if size >= LISTED:
+                tables, size = [added_up(tables)], 0
+        if tables:
+            total = added_up(tables)
+            yield from total.filter(pc.greater_equal(total["n"], threshold)).select(COUNTED[1:]).to_batches()
+
+    return merge
+
+
 def frequent_phrases(docs: DataFrame, threshold: int) -> DataFrame:
     """Every phrase of 1 to 5 words that occurs `threshold` times in its language: lang, phrase, words, n.
 
@@ -235,9 +274,10 @@ def frequent_phrases(docs: DataFrame, threshold: int) -> DataFrame:
     # One slice of the filter for each hash partition: `FILTER_BITS` bits in all, however large the corpus.
     for part, marked in merged.collect():
         table[part * bits // 8:(part + 1) * bits // 8] = np.frombuffer(marked, np.uint8)
-    exact = docs.mapInArrow(exact_counts(spark.sparkContext.broadcast(table), partitions, bits),
-                            "lang string, phrase string, words int, n long")
-    return exact.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+    lists = docs.mapInArrow(exact_counts(spark.sparkContext.broadcast(table), partitions, bits),
+                            "part int, lang array<string>, phrase array<string>, n array<long>")
+    exact = lists.repartition("part").mapInArrow(merged_counts(threshold), "lang string, phrase string, n long")
+    return exact.withColumn("words", F.regexp_count("phrase", F.lit(" ")) + 1)
 
 
 def collocations(docs: DataFrame, threshold: int = 100, top: int = 2000, covered: int = 100) -> DataFrame:
