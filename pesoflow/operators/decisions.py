@@ -28,6 +28,8 @@ from pesoflow.sources.tables import staged
 ORDER = ["t", "rank", "seq"]
 #: What an operation is made of; see `decide`.
 OPERATION = ["op_id", *ORDER, "account", "other", "amount", "opening", "once", "refusal", "cap_day", "cap", "unsettled", "binding"]
+#: Operations in a block.
+BLOCK = 500_000
 #: Open operations of one account that a task can replay. Beyond that, rounds of totals go on while each leaves at most half.
 REPLAYED = 100_000
 
@@ -48,7 +50,6 @@ class Decided(NamedTuple):
 class _Legs(NamedTuple):
     rows: DataFrame          # one per operation and account, with its block
     spread: DataFrame | None  # accounts in several blocks; fewer than there are blocks
-    keyed: DataFrame | None   # operations whose key another one of the account has too
 
 
 def decide(operations: DataFrame, blocks: int | None = None, replayed: int = REPLAYED) -> Decided:
@@ -66,11 +67,16 @@ def decide(operations: DataFrame, blocks: int | None = None, replayed: int = REP
     operations are dealt; by default their number follows the data. `replayed` is the number of open operations of an account
     up to which they are replayed.
     """
-    legs = _dealt(operations, blocks)
+    number = operations.count()
+    legs = _dealt(operations, blocks or 1 + number // BLOCK)
     possible = F.col("refusal").isNull()
     state = legs.rows.where("side = 0").select(
         "op_id", "account", F.lit(False).alias("sure_accept"), possible.alias("may_accept"), F.lit(False).alias("sure_move"),
         (possible & F.col("unsettled").isNull()).alias("may_move"))
+    if number <= replayed:
+        # Few enough to replay as they are: nothing is sure before the first one.
+        nothing = {c: F.lit(0).cast(MONEY) for c in ("net", "held")} | {"taken": F.lit(False)}
+        return _results(legs, _replayed(legs.rows.where(possible).withColumns(nothing), state))
     left = None
     while True:
         state = staged(_bounded(_with_totals(legs, state)), "open")
@@ -79,12 +85,12 @@ def decide(operations: DataFrame, blocks: int | None = None, replayed: int = REP
         if not left:
             break
         if most <= replayed or (before and 2 * left > before):
-            state = _replayed(legs, state)
+            state = _replayed(_with_totals(legs, state).where(_IS_OPEN), state)
             break
     return _results(legs, state)
 
 
-def _dealt(operations: DataFrame, blocks: int | None) -> _Legs:
+def _dealt(operations: DataFrame, blocks: int) -> _Legs:
     """Debits (side 0) and possible credits (side 1), dealt into blocks of consecutive operations of an account."""
     debits = operations.select(*OPERATION, F.lit(0).alias("side"))
     null = {c: F.lit(None).cast(operations.schema[c].dataType).alias(c) for c in ("other", "opening", "once", "cap_day", "cap")}
@@ -92,23 +98,20 @@ def _dealt(operations: DataFrame, blocks: int | None) -> _Legs:
         *[F.col("other").alias("account") if c == "account" else null.get(c, F.col(c)) for c in OPERATION], F.lit(1).alias("side"))
     order = ["account", *ORDER]
     both = debits.unionByName(credits)
-    ranged = both.repartitionByRange(blocks, *order) if blocks else both.repartitionByRange(*order)
-    rows = staged(ranged.withColumn("block", F.spark_partition_id()), "legs")
+    if blocks == 1:
+        return _Legs(staged(both.withColumn("block", F.lit(0)), "legs"), None)
+    rows = staged(both.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()), "legs")
     spread = staged(rows.groupBy("account").agg(F.min("block").alias("_a"), F.max("block").alias("_b")).where("_a < _b").select("account"), "spread")
-    with_key = rows.where("side = 0 and once is not null").select("op_id", "account", "once", F.struct(*ORDER).alias("place"))
-    shared = with_key.groupBy("account", "once").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    keyed = staged(with_key.join(shared, ["account", "once"]), "keyed")
-    return _Legs(rows, None if spread.isEmpty() else F.broadcast(spread), None if keyed.isEmpty() else keyed)
+    return _Legs(rows, None if spread.isEmpty() else F.broadcast(spread))
 
 
 def _with_keys(legs: _Legs, state: DataFrame) -> DataFrame:
     """The state with taken and taking: whether an earlier operation has used the key, and whether one may have."""
-    if legs.keyed is None:
-        return state.withColumn("taken", F.lit(False)).withColumn("taking", F.lit(False))
-    keyed = legs.keyed.join(state.drop("account"), "op_id")
-    firsts = keyed.groupBy("account", "once").agg(
-        F.min(F.when(F.col("sure_accept"), F.col("place"))).alias("used"), F.min(F.when(F.col("may_accept"), F.col("place"))).alias("maybe"))
-    later = legs.keyed.join(firsts, ["account", "once"]).where("maybe < place").select(
+    with_key = legs.rows.where("side = 0 and once is not null").select("op_id", "account", "once", F.struct(*ORDER).alias("place"))
+    firsts = with_key.join(state, "op_id").groupBy("account", "once").agg(
+        F.min(F.when(F.col("sure_accept"), F.col("place"))).alias("used"), F.min(F.when(F.col("may_accept"), F.col("place"))).alias("maybe"),
+        F.count("*").alias("n")).where("n > 1")
+    later = with_key.join(firsts, ["account", "once"]).where("maybe < place").select(
         "op_id", F.coalesce(F.col("used") < F.col("place"), F.lit(False)).alias("taken"), F.lit(True).alias("taking"))
     return state.join(later, "op_id", "left").select(
         *state.columns, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("taken", "taking")])
@@ -197,14 +200,14 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"op_id": ids, "accepted": accepted, "moved": moved})
 
 
-def _replayed(legs: _Legs, state: DataFrame) -> DataFrame:
+def _replayed(open_rows: DataFrame, state: DataFrame) -> DataFrame:
     """Decide the operations that are still open by replaying them account by account.
 
     A credit counts as it did in the replay before, so replays go on until no credit changes. The first open operation
     of all is right in the first replay, the second one in the second at the latest, and so on.
     """
-    id_type = legs.rows.schema["op_id"].dataType.simpleString()
-    rows = staged(_with_totals(legs, state).where(_IS_OPEN).select(
+    id_type = open_rows.schema["op_id"].dataType.simpleString()
+    rows = staged(open_rows.select(
         "account", *ORDER, "side", "op_id", "amount", "once", "binding", "taken", F.col("cap_day").cast("string").alias("cap_day"),
         F.col("unsettled").isNull().alias("settles"), (F.col("opening") + F.col("net")).alias("funds"),
         (F.col("cap") - F.col("held")).alias("allowed")), "replay")
@@ -228,7 +231,9 @@ def _replayed(legs: _Legs, state: DataFrame) -> DataFrame:
 
 
 def _results(legs: _Legs, state: DataFrame) -> Decided:
-    rows = staged(_with_totals(legs, state).withColumn("_before", (F.col("opening") + F.col("net")).cast(MONEY)), "decided")
+    rows = staged(_with_totals(legs, state).select(
+        "op_id", "account", *ORDER, "side", "amount", "taken", "sure_accept", "sure_move", "net", "times", "held",
+        (F.col("opening") + F.col("net")).cast(MONEY).alias("_before")), "decided")
     operations = rows.where("side = 0").select(
         "op_id", "taken", F.col("sure_accept").alias("accepted"), F.col("sure_move").alias("moved"),
         F.col("_before").alias("balance"), F.col("held").cast(MONEY).alias("reserved"))
