@@ -268,7 +268,7 @@ def frequent_phrases(docs: DataFrame, threshold: int) -> DataFrame:
     # A word takes two bytes at least, and begins one phrase of each length.
     capacity = 1 + SLACK * LONGEST * min(size, PARTITION_BYTES) // 2 // threshold
     counts = docs.mapInArrow(code_counts(partitions), "part int, entries binary")
-    merged = counts.repartition("part").sortWithinPartitions("part").mapInPandas(
+    merged = counts.repartition(partitions, "part").sortWithinPartitions("part").mapInPandas(
         frequent_bits(capacity, threshold, bits), "part int, bits binary")
     table = np.zeros(partitions * bits // 8, np.uint8)
     # One slice of the filter for each hash partition: `FILTER_BITS` bits in all, however large the corpus.
@@ -276,7 +276,7 @@ def frequent_phrases(docs: DataFrame, threshold: int) -> DataFrame:
         table[part * bits // 8:(part + 1) * bits // 8] = np.frombuffer(marked, np.uint8)
     lists = docs.mapInArrow(exact_counts(spark.sparkContext.broadcast(table), partitions, bits),
                             "part int, lang array<string>, phrase array<string>, n array<long>")
-    exact = lists.repartition("part").mapInArrow(merged_counts(threshold), "lang string, phrase string, n long")
+    exact = lists.repartition(partitions, "part").mapInArrow(merged_counts(threshold), "lang string, phrase string, n long")
     return exact.withColumn("words", F.regexp_count("phrase", F.lit(" ")) + 1)
 
 
