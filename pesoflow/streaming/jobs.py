@@ -1,19 +1,17 @@
 """Structured Streaming forms of the audit log, state reconstruction, settlement statistics, settlement and the transfer saga.
 
-Spark's own keyed state remembers which events and requests have been seen. It has no time limit, as duplicates may come
-at any time. The audit log and the statistics go to Spark's file sink, which a restart from the checkpoint neither repeats
-nor skips. Settlement and saga decide each micro-batch on what earlier batches have left; their tables are partitioned by
-batch, so a batch that is run again after a stop completes its own rows and sees only those of earlier ones.
+Each micro-batch is handled as a whole on what earlier batches have left: copies within it are reduced by an aggregate, and
+events that the tables hold already are dropped by a join. There is no time limit, as duplicates may come at any time. The
+tables are partitioned by batch, so a batch that is run again after a stop completes its own rows and sees only those of
+earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pesoflow.operators import audit as AU
 from pesoflow.operators import events as E
@@ -28,28 +26,15 @@ ACCOUNTS = "bank_accounts"
 TRANSFERS = "transfer_requests"
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """The first copy of every event_id in a stream: of several in one micro-batch, the one with the lowest seq."""
-    def first(_key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(parts))
-        if not state.exists and len(rows):
-            state.update((True,))
-            yield rows.nsmallest(1, "seq")
+def write_files(stream: DataFrame, root: str, table: str) -> None:
+    """Append everything that a stream has now to the files of `table`."""
+    (stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoints/{table}").trigger(availableNow=True)
+     .start(f"{root}/{table}").awaitTermination())
 
-    return events.groupBy("event_id").applyInPandasWithState(first, events.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
-
-def write_files(stream: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Append everything that a stream has now to the files of `table`, then return the whole table."""
-    path = f"{root}/{table}"
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoints/{table}").trigger(availableNow=True)
-    writer.partitionBy(*partition_by).start(path).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
-def for_each_batch(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], name: str = "batches") -> None:
     """Handle everything that a stream has now in micro-batches, then stop."""
-    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoints/batches")
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoints/{name}")
      .trigger(availableNow=True).start().awaitTermination())
 
 
@@ -58,10 +43,16 @@ def for_each_batch(stream: DataFrame, root: str, handle: Callable[[DataFrame, in
 
 def run_audit_stream(messages: DataFrame, root: str) -> DataFrame:
     """Bring the audit log, by event date, and the table of dead letters up to date; returns the log."""
-    rows = AU.log_rows(E.decode_events(messages, keep=("topic", "payload", "received_at")))
-    log = write_files(first_deliveries(rows).withColumn("event_date", F.to_date("occurred_at")), root, "audit_log", ("event_date",))
+    events = E.decode_events(messages, keep=("topic", "payload", "received_at"))
+    tables = BatchTables(messages.sparkSession, root, {"audit_log": AU.log_rows(events).schema})
+
+    def log(batch: DataFrame, number: int) -> None:
+        new = tables.unseen("audit_log", number, AU.audit_log(batch), "event_id").select(*AU.LOG_COLUMNS)
+        tables.append("audit_log", number, new.withColumn("event_date", F.to_date("occurred_at")), ["event_id"], "event_date")
+
+    for_each_batch(events, root, log, "audit_log")
     write_files(E.dead_letters(messages), root, "dead_letters")
-    return log.drop("event_date")
+    return tables.read("audit_log").select(*AU.LOG_COLUMNS)
 
 
 def audit_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +69,15 @@ def reconstruct_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stats_stream(messages: DataFrame, root: str) -> DataFrame:
-    """Store what each batch of results adds to a processor's counts; returns their sums."""
-    def added(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(parts))
-        new = not state.exists
-        state.update((True,))
-        kind = rows.nsmallest(1, "seq")["type"].iloc[0]
-        yield pd.DataFrame({"processed_by": [key[0]], "applied": [int(new and kind == E.APPLIED)], "rejected": [int(new and kind == E.REJECTED)],
-                            "duplicates": [len(rows) - new]})
+    """Store how often each batch delivers a result, by processor; returns the statistics over all batches."""
+    tables = BatchTables(messages.sparkSession, root)
+
+    def count(batch: DataFrame, number: int) -> None:
+        tables.append("result_counts", number, E.result_deliveries(batch), ["processed_by", "event_id"])
 
     results = E.decode_events(messages).where(F.col("type").isin(E.APPLIED, E.REJECTED)).select("processed_by", "event_id", "type", "seq")
-    counts = results.groupBy("processed_by", "event_id").applyInPandasWithState(
-        added, "processed_by string, applied bigint, rejected bigint, duplicates bigint", "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    kinds = ["applied", "rejected", "duplicates"]
-    return write_files(counts, root, "result_counts").groupBy("processed_by").agg(*[F.sum(c).alias(c) for c in kinds]).withColumn(
-        "total", F.col("applied") + F.col("rejected") + F.col("duplicates"))
+    for_each_batch(results, root, count, "result_counts")
+    return E.delivery_stats(tables.read("result_counts"))
 
 
 def settlement_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +92,15 @@ def run_settlement_stream(messages: DataFrame, accounts: DataFrame, root: str) -
     tables = BatchTables(messages.sparkSession, root)
 
     def settle(batch: DataFrame, number: int) -> None:
+        requested = tables.unseen("requested", number, L.requested_events(batch), "event_id")
+        first = tables.append("requested", number, requested, ["event_id"])
         moved = tables.before("moves", number)
-        out, moves = L.settle_first(batch, accounts if moved is None else L.balances_after(accounts, moved))
+        out, moves = L.settle_first(first, accounts if moved is None else L.balances_after(accounts, moved))
         settled = tables.append("settlements", number, out, ["event_id"])
         tables.append("result_events", number, L.result_events(settled), ["event_id"])
         tables.append("moves", number, moves.select("op_id", "account", "change"), ["op_id", "account"])
 
-    requested = E.decode_events(messages).where(F.col("type") == E.REQUESTED)
-    for_each_batch(first_deliveries(requested), root, settle)
+    for_each_batch(E.decode_events(messages).where(F.col("type") == E.REQUESTED), root, settle)
     return tables.read("settlements")
 
 
