@@ -21,6 +21,15 @@ def deliver(spark, folder, messages):
     spark.createDataFrame(messages, MESSAGE).repartition(4).write.mode("append").parquet(folder)
 
 
+def test_a_batch_leaves_one_file_for_each_day_of_the_log(spark, tmp_path):
+    folder, root = str(tmp_path / "bus"), str(tmp_path / "log")
+    rows = [message(i, E.APPLIED, eventoId=f"e{i % 300}", transferenciaId="t", ocurridoEn=f"2024-01-0{i % 3 + 1}T10:00:00Z") for i in range(1, 601)]
+    deliver(spark, folder, rows)
+    log = SJ.run_audit_stream(spark.readStream.schema(MESSAGE).parquet(folder), root)
+    assert sorted(r.seq for r in log.select("seq").collect()) == list(range(1, 301))
+    assert len(list((tmp_path / "log" / "audit_log").rglob("*.parquet"))) == 3
+
+
 def test_settlement_moves_money_once_across_restarts(spark, tmp_path):
     folder, root = str(tmp_path / "bus"), str(tmp_path / "settled")
     accounts = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(0))], "account_id bigint, balance decimal(19,2)")
