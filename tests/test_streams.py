@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pesoflow.operators import audit as AU
 from pesoflow.operators import events as E
 from pesoflow.streaming import jobs as SJ
 
@@ -30,6 +31,15 @@ def test_a_batch_leaves_one_file_for_each_day_of_the_log(spark, tmp_path):
     assert len(list((tmp_path / "log" / "audit_log").rglob("*.parquet"))) == 3
 
 
+def test_a_late_event_takes_its_place_in_the_state(spark, tmp_path):
+    folder, root = str(tmp_path / "bus"), str(tmp_path / "state")
+    deliver(spark, folder, [message(1, E.CLOSED, eventoId="c", transferenciaId="t", estadoFinal="COMPLETADA", ocurridoEn="2024-01-01T10:00:02Z")])
+    SJ.run_audit_stream(spark.readStream.schema(MESSAGE).parquet(folder), root)
+    deliver(spark, folder, [message(2, E.REQUESTED, eventoId="r", transferenciaId="t", monto=5, ocurridoEn="2024-01-01T10:00:00Z")])
+    state = AU.reconstruct_state(SJ.run_audit_stream(spark.readStream.schema(MESSAGE).parquet(folder), root)).collect()
+    assert [(r.state, r.amount, r.steps) for r in state] == [("COMPLETADA", 5, [E.REQUESTED, E.CLOSED])]
+
+
 def test_settlement_moves_money_once_across_restarts(spark, tmp_path):
     folder, root = str(tmp_path / "bus"), str(tmp_path / "settled")
     accounts = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(0))], "account_id bigint, balance decimal(19,2)")
