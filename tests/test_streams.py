@@ -50,3 +50,12 @@ def test_settlement_moves_money_once_across_restarts(spark, tmp_path):
     out = SJ.run_settlement_stream(spark.readStream.schema(MESSAGE).parquet(folder), accounts, root)
     assert sorted((r.event_id, r.applied, r.origin_balance) for r in out.collect()) == [
         ("a", True, 40), ("b", True, 10), ("c", False, None), ("d", True, 0)]
+
+
+def test_statistics_count_results_without_a_processor(spark, tmp_path):
+    folder, root = str(tmp_path / "bus"), str(tmp_path / "stats")
+    deliver(spark, folder, [message(1, E.APPLIED, eventoId="a"), message(2, E.APPLIED, eventoId="a"), message(3, E.REJECTED, eventoId="b", procesadoPor="p")])
+    SJ.run_stats_stream(spark.readStream.schema(MESSAGE).parquet(folder), root)
+    deliver(spark, folder, [message(4, E.APPLIED, eventoId="a"), message(5, E.APPLIED, eventoId="c", procesadoPor="p")])
+    out = SJ.run_stats_stream(spark.readStream.schema(MESSAGE).parquet(folder), root)
+    assert {r.processed_by: tuple(r)[1:] for r in out.collect()} == {None: (1, 0, 2, 3), "p": (1, 1, 0, 2)}
