@@ -507,6 +507,19 @@ def test_rounds_and_replays_decide_alike(spark):
     assert found[0] == found[1] == found[2]
 
 
+def test_accounts_with_few_operations_are_replayed_at_once(spark, monkeypatch):
+    """However many operations there are in all, rounds of totals are only for accounts with too many to replay."""
+    from pesoflow.operators import decisions as D
+
+    requests = requests_df(spark, random_requests(random.Random(9), 60))
+    operations = L.transfer_operations(L.screened_transfers(requests))
+    most = max(r["count"] for r in operations.groupBy("account").count().collect())
+    assert most < operations.count()
+    expected = sorted(tuple(r) for r in D.decide(operations).operations.collect())
+    monkeypatch.setattr(D, "_bounded", lambda rows: pytest.fail("a round of totals"))
+    assert sorted(tuple(r) for r in D.decide(operations, 3, most).operations.collect()) == expected
+
+
 def test_saga_events_are_stored_once(spark, tmp_path):
     from pesoflow.plans import ledger as LG
     from pesoflow.sources.tables import TableStore
