@@ -59,3 +59,10 @@ def test_statistics_count_results_without_a_processor(spark, tmp_path):
     deliver(spark, folder, [message(4, E.APPLIED, eventoId="a"), message(5, E.APPLIED, eventoId="c", procesadoPor="p")])
     out = SJ.run_stats_stream(spark.readStream.schema(MESSAGE).parquet(folder), root)
     assert {r.processed_by: tuple(r)[1:] for r in out.collect()} == {None: (1, 0, 2, 3), "p": (1, 1, 0, 2)}
+
+
+def test_decoding_parses_each_payload_once(spark, capsys):
+    messages = spark.createDataFrame([message(1, E.APPLIED, eventoId="a")], MESSAGE)
+    for rows in (E.decode_events(messages), E.dead_letters(messages)):
+        rows.explain()
+        assert capsys.readouterr().out.count("parseJson") == 1
