@@ -43,7 +43,9 @@ def for_each_batch(stream: DataFrame, root: str, handle: Callable[[DataFrame, in
 
 def run_audit_stream(messages: DataFrame, root: str) -> DataFrame:
     """Bring the audit log, by event date, and the table of dead letters up to date; returns the log."""
-    events = E.decode_events(messages, keep=("topic", "payload", "received_at"))
+    # A batch gets every column of its stream, used or not.
+    events = E.decode_events(messages, keep=("topic", "payload", "received_at")).select(
+        "event_id", "seq", "type", "topic", "transfer_id", "payload", "occurred_at", "received_at")
     tables = BatchTables(messages.sparkSession, root, {"audit_log": AU.log_rows(events).schema})
 
     def log(batch: DataFrame, number: int) -> None:
