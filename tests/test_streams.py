@@ -66,3 +66,10 @@ def test_decoding_parses_each_payload_once(spark, capsys):
     for rows in (E.decode_events(messages), E.dead_letters(messages)):
         rows.explain()
         assert capsys.readouterr().out.count("parseJson") == 1
+
+
+def test_only_the_payload_fields_in_use_are_read(spark, capsys):
+    messages = spark.createDataFrame([message(1, E.APPLIED, eventoId="a")], MESSAGE)
+    E.decode_events(messages).select("event_id", "processed_by").explain()
+    plan = capsys.readouterr().out
+    assert "$.procesadoPor" in plan and "$.monto" not in plan
