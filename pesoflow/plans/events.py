@@ -43,7 +43,7 @@ def logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_audit_log(store: TableStore, log: DataFrame) -> DataFrame:
     """Append the events that the stored log lacks, in one folder per event date; returns the whole log."""
     dated = log.withColumn("event_date", F.to_date("occurred_at"))
-    return store.append_new("audit_log", dated, "event_id", partition_by=("event_date",)).select(*log.columns)
+    return store.append_new("audit_log", dated.hint("rebalance", "event_date"), "event_id", partition_by=("event_date",)).select(*log.columns)
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

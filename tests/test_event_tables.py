@@ -97,3 +97,9 @@ def test_deliveries_and_durations(spark):
                                 "transfer_id string, step int, occurred_at timestamp")
     assert sorted(tuple(r) for r in AU.saga_durations(log).collect()) == [
         ("t", at(2), at(4), at(1), 2.0, -1.0), ("u", None, at(5), None, None, None)]
+
+
+def test_ids_take_little_more_room_than_their_bytes(spark, tmp_path):
+    ids = spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    TableStore(spark, str(tmp_path)).publish("ids", ids.coalesce(1))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 20000 * 45
