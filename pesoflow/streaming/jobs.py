@@ -124,13 +124,14 @@ def run_saga_stream(requests: DataFrame, accounts: DataFrame, root: str) -> Data
     def decide(batch: DataFrame, number: int) -> None:
         decided, moved = tables.before("decisions", number), tables.before("moves", number)
         prior = {} if decided is None else {"prior_keys": L.accepted_keys(decided), "prior_reserved": L.reserved_by_day(decided)}
-        out, moves = L.run_saga(batch, accounts if moved is None else L.balances_after(accounts, moved), **prior)
-        new = tables.append("decisions", number, out, ["seq"])
-        tables.append("transfers", number, SG.stored_transfers(new), ["transfer_id"])
-        tables.append("saga_events", number, SG.saga_events(new), ["event_id"])
+        new = tables.unseen("decisions", number, batch, "seq")
+        out, moves = L.run_saga(new, accounts if moved is None else L.balances_after(accounts, moved), **prior)
+        stored = tables.append("decisions", number, out, ["seq"])
+        tables.append("transfers", number, SG.stored_transfers(stored), ["transfer_id"])
+        tables.append("saga_events", number, SG.saga_events(stored), ["event_id"])
         tables.append("moves", number, moves.select("op_id", "account", "change"), ["op_id", "account"])
 
-    for_each_batch(requests.dropDuplicates(["seq"]), root, decide)
+    for_each_batch(requests, root, decide)
     return L.saga_outcomes(tables.read("decisions"))
 
 

@@ -73,3 +73,15 @@ def test_only_the_payload_fields_in_use_are_read(spark, capsys):
     E.decode_events(messages).select("event_id", "processed_by").explain()
     plan = capsys.readouterr().out
     assert "$.procesadoPor" in plan and "$.monto" not in plan
+
+
+def test_requests_read_again_later_are_decided_once_without_keyed_state(spark, tmp_path):
+    folder, root = str(tmp_path / "requests"), str(tmp_path / "saga")
+    columns = "seq bigint, ts timestamp, origin bigint, destination bigint, amount decimal(19,2), idempotency_key string"
+    accounts = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(0))], "account_id bigint, balance decimal(19,2)")
+    request = lambda seq, amount: (seq, NOON + dt.timedelta(minutes=seq), 1, 2, Decimal(amount), None)
+    for rows in ([request(1, 60), request(1, 60)], [request(1, 60), request(2, 40), request(3, 10)]):
+        spark.createDataFrame(rows, columns).write.mode("append").parquet(folder)
+        out = SJ.run_saga_stream(spark.readStream.schema(columns).parquet(folder), accounts, root)
+    assert sorted((r.seq, r.final_state) for r in out.collect()) == [(1, "COMPLETADA"), (2, "COMPLETADA"), (3, "RECHAZADA")]
+    assert not (tmp_path / "saga" / "checkpoints" / "batches" / "state").exists()
