@@ -10,7 +10,8 @@ import numpy as np
 from invented import prose
 
 from pesoflow.llm import toxicity, vectors, warc
-from pesoflow.llm.disguises import Restorer, character_model
+from pesoflow.llm.disguises import Restorer, character_model, suspects
+from pesoflow.llm.wordcodes import words_of
 from pesoflow.session import new_run_dir
 
 
@@ -37,6 +38,31 @@ def test_disguised_words_are_restored_and_scored(spark, documents):
     assert np.mean([(scores[i] >= 0.3) == (i % 4 == 0) for i in range(240)]) > 0.98
 
 
+def test_long_and_symbol_only_disguises_are_read(documents):
+    # Made-up text with mild insults.
+    docs = documents([(i, " ".join(prose(i, 60) + ["you", "worthless", "idiot", "moron"])) for i in range(60)])
+    restorer = Restorer(character_model(docs))
+    plain = "you worthless idiot you worthless moron you worthless idiot you worthless moron".replace(" ", "")
+    assert len(plain) > 48
+    assert restorer.restore(" ".join(plain)).replace(" ", "") == plain
+    assert restorer.restore(plain.replace("o", "0")) == plain
+    assert len(restorer.restore("ab1" * 100_000)) == 300_000
+    texts = ["a good text", "an i d ! o t", "m 0 r o n", "b ! t c h", "a b c dog", "1d!ot"]
+    assert suspects(words_of(texts)).tolist() == [1, 2, 3, 5]
+
+
+def test_all_labelled_documents_and_typical_words_are_learnt(spark, documents):
+    # Made-up marks: each of 1,000 words stands in four toxic documents and in no other.
+    rows = [(i, " ".join([f"q{chr(97 + i // 4 % 26)}x{chr(97 + i // 104 % 26)}k{chr(97 + i // 2704)}", "plain"])) for i in range(4000)]
+    rows += [(i, "plain text") for i in range(4000, 13_000)]
+    labels = spark.createDataFrame([(i, int(i < 4000)) for i, _ in rows], "doc_id long, toxic int")
+    docs = documents(rows)
+    model = toxicity.fit(docs, labels)
+    scores = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(docs, model).collect()}
+    assert len(model.features) >= 1000
+    assert min(scores[i] for i in range(4000)) > 0.5 > max(scores[i] for i in range(4000, 13_000))
+
+
 def test_a_model_without_labels_scores_alike(spark, documents):
     docs = documents([(1, "a text"), (2, None)])
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
