@@ -5,13 +5,17 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import subprocess
+import sys
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
 from invented import prose
 
 from pesoflow.llm import toxicity, vectors, warc
 from pesoflow.llm.disguises import Restorer, character_model, suspects
-from pesoflow.llm.wordcodes import words_of
+from pesoflow.llm.wordcodes import in_batches, words_of
 from pesoflow.session import new_run_dir
 
 
@@ -38,6 +42,19 @@ def test_disguised_words_are_restored_and_scored(spark, documents):
     assert np.mean([(scores[i] >= 0.3) == (i % 4 == 0) for i in range(240)]) > 0.98
 
 
+def test_scoring_takes_little_memory_beside_the_texts():
+    texts = [" ".join(prose(i, 600)) for i in range(800)]
+    tracemalloc.start()
+    for _, found in in_batches(texts):
+        toxicity.text_features(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+    # Every task imports the module, so it must not bring the machine learning library along.
+    loaded = "import sys, pesoflow.llm.toxicity; sys.exit('pyspark.ml' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", loaded], cwd=Path(__file__).parents[2], timeout=60).returncode == 0
+
+
 def test_long_and_symbol_only_disguises_are_read(documents):
     # Made-up text with mild insults.
     docs = documents([(i, " ".join(prose(i, 60) + ["you", "worthless", "idiot", "moron"])) for i in range(60)])
