@@ -520,6 +520,19 @@ def test_accounts_with_few_operations_are_replayed_at_once(spark, monkeypatch):
     assert sorted(tuple(r) for r in D.decide(operations, 3, most).operations.collect()) == expected
 
 
+def test_rounds_of_totals_begin_with_the_busy_accounts(spark, monkeypatch):
+    """One account with too many operations to replay doesn't put all the others through rounds."""
+    from pesoflow.operators import decisions as D
+
+    rows = [(s, T0 + dt.timedelta(minutes=s), 7 if s < 40 else s % 6 + 1, 99, 1000, f"k{s % 30}") for s in range(60)]
+    operations = L.transfer_operations(L.screened_transfers(requests_df(spark, rows)))
+    expected = sorted(tuple(r) for r in D.decide(operations).operations.collect())
+    seen, bounded = set(), D._bounded
+    monkeypatch.setattr(D, "_bounded", lambda legs: seen.update(r["account"] for r in legs.select("account").distinct().collect()) or bounded(legs))
+    assert sorted(tuple(r) for r in D.decide(operations, 3, 10).operations.collect()) == expected
+    assert seen == {7}
+
+
 def test_saga_events_are_stored_once(spark, tmp_path):
     from pesoflow.plans import ledger as LG
     from pesoflow.sources.tables import TableStore
